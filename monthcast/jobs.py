@@ -2,15 +2,22 @@
 
 Every job takes a SparkSession and the folder holding the landed Parquet tables
 (``rain_feed``, ``bank_feed``, ``price_feed``, ``landing_files``,
-``feed_columns`` and ``forecast_requests``) and returns a DataFrame.  Jobs that
-persist something (stored tables, coverage, settings, models, run history)
-write it under a fresh store in the session's shared checkpoint folder and
+``feed_columns`` and ``forecast_requests``) and returns a DataFrame.
+
+A job builds its inputs through a :class:`Context`, which computes each shared
+intermediate (validation, cleaned loads, stored tables, training matrix,
+models) once and cuts its lineage with a reliable checkpoint in the session's
+shared checkpoint folder.  Downstream plans then start from small, already
+materialised tables, and a lost executor never forces a recomputation from the
+raw feeds.  Jobs that persist something (stored tables, coverage, settings,
+models, run history) write it under a fresh store in the same shared folder and
 return rows read back from what they wrote.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,46 +26,104 @@ from monthcast.functions import epoch_seconds, from_epoch_seconds, month_label,
 from monthcast.operators import clean, features, model, quality, requests, validate
 from monthcast.operators.clean import INITIAL_LOAD
 from monthcast.plans import ingest, pooled
-from monthcast.plans.store import SETTINGS_SCHEMA, TableStore, append_history, metrics_to_history, save_settings
+from monthcast.plans.store import (
+    TableStore,
+    append_history,
+    metrics_to_history,
+    save_settings,
+    shared_root,
+)
 from monthcast.sources.columns import FEATURE_COLUMNS, IMACEC_COLUMNS, IVCM, PRICE
-from monthcast.sources.feeds import FeedContract, FeedSet, read_feed_set
+from monthcast.sources.feeds import read_feed_set
 from monthcast.sources.routing import route_files
 
+STORED_COLUMNS = {"features": ["series_id", "month", *FEATURE_COLUMNS, "batch_id"], "target": ["series_id", "month", PRICE, "batch_id"]}
+TRAIN_METRICS = ["test_rmse", "test_r2", "all_rmse", "all_r2"]
 
-# ---------------------------------------------------------------- shared pieces
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy."""
+    return df.checkpoint(eager=True)
 
-def _open(spark: SparkSession, folder: str) -> tuple[FeedSet, FeedContract]:
-    fs = read_feed_set(spark, folder)
-    return fs, fs.contract()
 
+class Context:
+    """The landed tables of one folder and the intermediates a job derives from them."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        shared_root(spark)
+        self.fs = read_feed_set(spark, folder)
+        self.contract = self.fs.contract()
+
+    # ------------------------------------------------------------ validation and loads
 
-def _initial_tables(fs: FeedSet, c: FeedContract) -> tuple[DataFrame, DataFrame]:
-    return clean.prepare_features(fs, c), clean.prepare_target(fs)
+    @cached_property
+    def validation(self) -> DataFrame:
+        return materialize(validate.validate_batches(self.fs, self.contract))
 
+    @cached_property
+    def accepted(self) -> DataFrame:
+        return self.validation.where("accepted")
 
-def _initial_joined(fs: FeedSet, c: FeedContract) -> DataFrame:
-    f, t = _initial_tables(fs, c)
-    return features.join_target(f, t)
+    @cached_property
+    def rows(self) -> ingest.LoadRows:
+        """Cleaned rows of the initial load of every series and of every accepted upload."""
+        loads = materialize(ingest.load_table(self.fs, self.contract, validation=self.validation))
+        raw = ingest.clean_loads(self.fs, self.contract, loads)
+        return ingest.LoadRows(materialize(raw.features), materialize(raw.target), loads)
 
+    @cached_property
+    def initial_rows(self) -> ingest.LoadRows:
+        """Cleaned rows of the initial loads only (no validation needed)."""
+        if "rows" in self.__dict__:
+            r = self.rows
+            keep = F.col("load_id") == INITIAL_LOAD
+            return ingest.LoadRows(r.features.where(keep), r.target.where(keep), r.loads.where(keep))
+        loads = ingest.load_table(self.fs, self.contract, accepted_only=False).where(F.col("load_id") == INITIAL_LOAD)
+        raw = ingest.clean_loads(self.fs, self.contract, loads)
+        return ingest.LoadRows(materialize(raw.features), materialize(raw.target), loads)
 
-def _initial_matrix(fs: FeedSet, c: FeedContract) -> DataFrame:
-    return features.training_matrix(_initial_joined(fs, c))
+    # ------------------------------------------------------------ tables
 
+    @cached_property
+    def initial(self) -> dict[str, DataFrame]:
+        """The tables as built from the initial files: (series_id, month, values..., batch_id)."""
+        r = self.initial_rows
+        return {
+            "features": r.features.select(*STORED_COLUMNS["features"]),
+            "target": r.target.select(*STORED_COLUMNS["target"]),
+        }
 
-def _stored(fs: FeedSet, c: FeedContract) -> tuple[ingest.LoadRows, dict[str, DataFrame]]:
-    rows = ingest.clean_loads(fs, c)
-    return rows, ingest.stored_tables(rows)
+    @cached_property
+    def stored(self) -> dict[str, DataFrame]:
+        """The stored tables after every accepted upload, with load provenance."""
+        return {name: materialize(t) for name, t in ingest.stored_tables(self.rows).items()}
 
+    @cached_property
+    def initial_joined(self) -> DataFrame:
+        return features.join_target(self.initial["features"], self.initial["target"])
 
-def _stored_joined(fs: FeedSet, c: FeedContract) -> DataFrame:
-    _, st = _stored(fs, c)
-    return features.join_target(st["features"], st["target"])
+    @cached_property
+    def stored_joined(self) -> DataFrame:
+        return features.join_target(self.stored["features"], self.stored["target"])
 
+    @cached_property
+    def matrix(self) -> DataFrame:
+        """The training matrix over the initially built tables."""
+        return materialize(features.training_matrix(self.initial_joined))
 
-def _models(fs: FeedSet, c: FeedContract, settings: DataFrame | None = None) -> DataFrame:
-    split = model.holdout_split(_initial_matrix(fs, c))
-    return model.train_models(split, settings)
+    @cached_property
+    def split(self) -> DataFrame:
+        return materialize(model.holdout_split(self.matrix))
+
+    def models(self, settings: DataFrame | None = None) -> DataFrame:
+        return materialize(model.train_models(self.split, settings))
+
+    @cached_property
+    def requests(self) -> DataFrame:
+        if self.fs.requests is None:
+            raise ValueError("the folder has no forecast_requests table")
+        return self.fs.requests
 
 
 # ---------------------------------------------------------------- sources and checks
@@ -66,138 +131,130 @@ def _models(fs: FeedSet, c: FeedContract, settings: DataFrame | None = None) ->
 
 def scan_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Every checked cell of the three feeds, NA tokens as NULL, with file order kept."""
-    fs, c = _open(spark, folder)
-    return quality.scan_feeds(fs, c)
+    ctx = Context(spark, folder)
+    return quality.scan_feeds(ctx.fs, ctx.contract)
 
 
 def source_routing(spark: SparkSession, folder: str) -> DataFrame:
     """Each landed file's feed by its header, whether it is CSV and its column count."""
-    fs, _ = _open(spark, folder)
-    return route_files(fs.landing)
+    return route_files(read_feed_set(spark, folder).landing)
 
 
 def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Required columns missing from each routed file's header."""
-    fs, c = _open(spark, folder)
-    return validate.check_required_columns(fs, c)
+    ctx = Context(spark, folder)
+    return validate.check_required_columns(ctx.fs, ctx.contract)
 
 
 def check_nulls(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values per file and required column."""
-    fs, c = _open(spark, folder)
-    return quality.check_nulls(fs, c)
+    ctx = Context(spark, folder)
+    return quality.check_nulls(ctx.fs, ctx.contract)
 
 
 def check_batch_complete(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each upload batch has three CSV files covering every feed."""
-    fs, _ = _open(spark, folder)
-    return validate.check_batch_complete(fs.landing)
+    return validate.check_batch_complete(read_feed_set(spark, folder).landing)
 
 
 def validate_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Accept or reject each upload batch as a whole, with the first reason."""
-    fs, c = _open(spark, folder)
-    return validate.validate_batches(fs, c)
+    ctx = Context(spark, folder)
+    return validate.validate_batches(ctx.fs, ctx.contract)
 
 
 def feed_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, repeats, missing and unreadable cells and repeated months per landed file."""
-    fs, c = _open(spark, folder)
-    return quality.feed_quality_summary(fs, c)
+    ctx = Context(spark, folder)
+    return quality.feed_quality_summary(ctx.fs, ctx.contract)
 
 
 def parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Non-missing cells that their column's parsing rule cannot read."""
-    fs, c = _open(spark, folder)
-    return quality.parse_rejects(fs, c)
+    ctx = Context(spark, folder)
+    return quality.parse_rejects(ctx.fs, ctx.contract)
 
 
 def duplicate_months(spark: SparkSession, folder: str) -> DataFrame:
     """Months written on several lines of one file, and whether the copies differ."""
-    fs, _ = _open(spark, folder)
-    return quality.duplicate_months(fs)
+    return quality.duplicate_months(read_feed_set(spark, folder))
 
 
 # ---------------------------------------------------------------- cleaning steps
 
 
 def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
-    fs, _ = _open(spark, folder)
-    return clean.drop_incomplete(fs.rain)
+    """Rain lines whose date and region cells are all present."""
+    return clean.drop_incomplete(read_feed_set(spark, folder).rain)
 
 
 def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
-    fs, _ = _open(spark, folder)
+    """The first price line per series and month in file order."""
+    fs = read_feed_set(spark, folder)
     return clean.dedup_keep_first(fs.price, fs.landing)
 
 
 def select_by_pattern(spark: SparkSession, folder: str) -> DataFrame:
-    fs, _ = _open(spark, folder)
-    return clean.select_by_pattern(fs.bank)
+    """The bank feed's period, GDP and index columns, chosen by name."""
+    return clean.select_by_pattern(read_feed_set(spark, folder).bank)
 
 
 def normalize_iso_dates(spark: SparkSession, folder: str) -> DataFrame:
-    fs, _ = _open(spark, folder)
-    return clean.normalize_iso_dates(fs.rain)
+    return clean.normalize_iso_dates(read_feed_set(spark, folder).rain)
 
 
 def normalize_period_dates(spark: SparkSession, folder: str) -> DataFrame:
-    fs, _ = _open(spark, folder)
-    return clean.normalize_period_dates(fs.bank)
+    return clean.normalize_period_dates(read_feed_set(spark, folder).bank)
 
 
 def normalize_named_months(spark: SparkSession, folder: str) -> DataFrame:
-    fs, _ = _open(spark, folder)
-    return clean.normalize_named_months(fs.price)
+    return clean.normalize_named_months(read_feed_set(spark, folder).price)
 
 
 def normalize_dotted_integers(spark: SparkSession, folder: str) -> DataFrame:
-    fs, _ = _open(spark, folder)
-    return clean.normalize_dotted_integers(fs.bank)
+    return clean.normalize_dotted_integers(read_feed_set(spark, folder).bank)
 
 
 def normalize_index_values(spark: SparkSession, folder: str) -> DataFrame:
-    fs, _ = _open(spark, folder)
-    return clean.normalize_index_values(fs.bank)
+    return clean.normalize_index_values(read_feed_set(spark, folder).bank)
 
 
 def prepare_features(spark: SparkSession, folder: str) -> DataFrame:
     """Typed feature rows per series and month from the initial rain and bank files."""
-    fs, c = _open(spark, folder)
-    return clean.prepare_features(fs, c)
+    ctx = Context(spark, folder)
+    return ctx.initial["features"].select("series_id", "month", *FEATURE_COLUMNS)
 
 
 def prepare_target(spark: SparkSession, folder: str) -> DataFrame:
     """One price per series and month from the initial price files."""
-    fs, _ = _open(spark, folder)
-    return clean.prepare_target(fs)
+    return clean.prepare_target(read_feed_set(spark, folder))
 
 
 def join_sources(spark: SparkSession, folder: str) -> DataFrame:
-    fs, c = _open(spark, folder)
-    return clean.join_sources(fs, c)
+    """Months both cleaned initial feeds hold, with the lines chosen from each."""
+    ctx = Context(spark, folder)
+    return clean.join_sources(ctx.fs, ctx.contract)
 
 
 def index_range_check(spark: SparkSession, folder: str) -> DataFrame:
     """Min and max of each index column per series against the plausible range of an index at 100."""
-    fs, c = _open(spark, folder)
-    f = clean.prepare_features(fs, c)
+    ctx = Context(spark, folder)
     cols = list(IMACEC_COLUMNS) + [IVCM]
-    long = f.select("series_id", *cols).unpivot(["series_id"], cols, "column_name", "v")
+    long = ctx.initial["features"].select("series_id", *cols).unpivot(["series_id"], cols, "column_name", "v")
     agg = long.groupBy("series_id", "column_name").agg(F.min("v").alias("min_value"), F.max("v").alias("max_value"))
     return agg.withColumn("passes", (F.col("max_value") > 100) & (F.col("min_value") > 30))
 
 
 def epoch_time_keys(spark: SparkSession, folder: str) -> DataFrame:
-    fs, _ = _open(spark, folder)
-    t = clean.prepare_target(fs)
+    """Stored month keys as epoch seconds and back."""
+    t = clean.prepare_target(read_feed_set(spark, folder))
     secs = epoch_seconds("month")
     return t.select("series_id", "month", secs.alias("epoch_seconds"), from_epoch_seconds(secs).alias("month_back"))
 
 
 def shift_months_job(spark: SparkSession, folder: str) -> DataFrame:
-    fs, _ = _open(spark, folder)
-    t = clean.prepare_target(fs)
+    """Stored month keys moved by whole calendar months."""
+    t = clean.prepare_target(read_feed_set(spark, folder))
     return t.select(
         "series_id",
         "month",
@@ -209,8 +266,8 @@ def shift_months_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def format_report(spark: SparkSession, folder: str) -> DataFrame:
-    fs, _ = _open(spark, folder)
-    t = clean.prepare_target(fs)
+    """Stored prices labelled 'YYYY-MM' and rounded to cents."""
+    t = clean.prepare_target(read_feed_set(spark, folder))
     return t.select("series_id", "month", month_label("month").alias("Fecha"), F.round(PRICE, 2).alias("Precio_real"))
 
 
@@ -218,33 +275,27 @@ def format_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_target(spark: SparkSession, folder: str) -> DataFrame:
-    fs, c = _open(spark, folder)
-    return _initial_joined(fs, c)
+    return Context(spark, folder).initial_joined
 
 
 def rolling_mean(spark: SparkSession, folder: str) -> DataFrame:
-    fs, c = _open(spark, folder)
-    return features.rolling_mean(_initial_joined(fs, c))
+    return features.rolling_mean(Context(spark, folder).initial_joined)
 
 
 def rolling_std(spark: SparkSession, folder: str) -> DataFrame:
-    fs, c = _open(spark, folder)
-    return features.rolling_std(_initial_joined(fs, c))
+    return features.rolling_std(Context(spark, folder).initial_joined)
 
 
 def lag_features(spark: SparkSession, folder: str) -> DataFrame:
-    fs, c = _open(spark, folder)
-    return features.lag_features(_initial_joined(fs, c))
+    return features.lag_features(Context(spark, folder).initial_joined)
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
-    fs, c = _open(spark, folder)
-    return features.assemble_features(_initial_matrix(fs, c))
+    return features.assemble_features(Context(spark, folder).matrix)
 
 
 def chronological_order(spark: SparkSession, folder: str) -> DataFrame:
-    fs, c = _open(spark, folder)
-    return features.chronological_order(_stored_joined(fs, c))
+    return features.chronological_order(Context(spark, folder).stored_joined)
 
 
 # ---------------------------------------------------------------- stored tables and ingest
@@ -252,143 +303,127 @@ def chronological_order(spark: SparkSession, folder: str) -> DataFrame:
 
 def rebuild_tables(spark: SparkSession, folder: str, store: TableStore | None = None, mode: str = "replace") -> DataFrame:
     """Reset the stored tables from the initial files, refresh coverage, summarise what is stored."""
-    fs, c = _open(spark, folder)
+    ctx = Context(spark, folder)
     store = store or TableStore.fresh(spark)
-    rows = ingest.clean_loads(fs, c, ingest.load_table(fs, c, accepted_only=False).where(F.col("load_id") == INITIAL_LOAD))
-    st = ingest.stored_tables(rows)
-    store.write(st["features"].select("series_id", "month", *FEATURE_COLUMNS, "batch_id"), "features", mode)
-    store.write(st["target"].select("series_id", "month", PRICE, "batch_id"), "target", mode)
+    store.write(ctx.initial["features"], "features", mode)
+    store.write(ctx.initial["target"], "target", mode)
     f, t = store.read("features"), store.read("target")
     store.write_json(ingest.coverage(f, t), "coverage")
     return ingest.summarize_tables(f, t)
 
 
-def incremental_ingest(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
-    """Rebuild from the initial files, then apply every accepted upload: new rows are staged,
-    appended, coverage is refreshed and the ingest report written.  Rerunning adds nothing."""
-    fs, c = _open(spark, folder)
-    store = store or TableStore.fresh(spark)
-    if not store.exists("features"):
-        rebuild_tables(spark, folder, store)
-    rows = ingest.clean_loads(fs, c)
-    stored_now = {"features": store.read("features"), "target": store.read("target")}
-    # Rows already stored always win: give them the earliest possible load order.
-    st = ingest.stored_tables(rows)
+def apply_uploads(ctx: Context, store: TableStore) -> str:
+    """Append every accepted upload's new rows to the stored tables in ``store``.
+
+    New rows are written to a staging folder first and appended from there, so
+    the ingest report describes exactly what was added.  Rows already stored are
+    never appended again, so a rerun after a stop adds nothing twice.  Returns the
+    run id naming the staging folder and the report.
+    """
     run = uuid.uuid4().hex[:12]
-    cols = {"features": ["series_id", "month", *FEATURE_COLUMNS, "batch_id"], "target": ["series_id", "month", PRICE, "batch_id"]}
     for name in ("features", "target"):
-        fresh = st[name].where(F.col("load_id") != INITIAL_LOAD).join(stored_now[name].select("series_id", "month"), ["series_id", "month"], "left_anti")
-        store.write(fresh.select(*cols[name]), f"staging/{run}/{name}", "replace")
+        stored_now = store.read(name).select("series_id", "month")
+        fresh = ctx.stored[name].where(F.col("load_id") != INITIAL_LOAD).join(stored_now, ["series_id", "month"], "left_anti")
+        store.write(fresh.select(*STORED_COLUMNS[name]), f"staging/{run}/{name}", "replace")
     for name in ("features", "target"):
-        staged = store.read(f"staging/{run}/{name}")
-        store.write(staged, name, "append")
+        store.write(store.read(f"staging/{run}/{name}"), name, "append")
     f, t = store.read("features"), store.read("target")
     store.write_json(ingest.coverage(f, t), "coverage")
-    accepted = validate.validate_batches(fs, c).where("accepted")
-    store.write(ingest.ingest_report(st, accepted), f"reports/{run}", "replace")
+    store.write(ingest.ingest_report(ctx.stored, ctx.accepted), f"reports/{run}", "replace")
+    return run
+
+
+def incremental_ingest(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Rebuild from the initial files, then apply every accepted upload batch."""
+    ctx = Context(spark, folder)
+    store = store or TableStore.fresh(spark)
+    if not store.exists("features"):
+        store.write(ctx.initial["features"], "features")
+        store.write(ctx.initial["target"], "target")
+    apply_uploads(ctx, store)
+    f, t = store.read("features"), store.read("target")
     out_f = f.select(F.lit("features").alias("table_name"), "series_id", "month", "batch_id", F.lit(None).cast("double").alias("price"))
     out_t = t.select(F.lit("target").alias("table_name"), "series_id", "month", "batch_id", F.col(PRICE).alias("price"))
     return out_f.unionByName(out_t)
 
 
 def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
-    fs, c = _open(spark, folder)
-    _, st = _stored(fs, c)
-    return ingest.ingest_report(st, validate.validate_batches(fs, c).where("accepted"))
+    """Per accepted batch and table, the months it appended."""
+    ctx = Context(spark, folder)
+    return ingest.ingest_report(ctx.stored, ctx.accepted)
 
 
 def new_rows(spark: SparkSession, folder: str) -> DataFrame:
-    fs, c = _open(spark, folder)
-    rows, _ = _stored(fs, c)
-    return ingest.new_rows(rows)
+    return ingest.new_rows(Context(spark, folder).rows)
 
 
 def ignored_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    fs, c = _open(spark, folder)
-    rows, st = _stored(fs, c)
-    return ingest.ignored_conflicts(rows, st)
+    ctx = Context(spark, folder)
+    return ingest.ignored_conflicts(ctx.rows, ctx.stored)
 
 
 def backfilled_months(spark: SparkSession, folder: str) -> DataFrame:
-    fs, c = _open(spark, folder)
-    _, st = _stored(fs, c)
-    return ingest.backfilled_months(st)
+    return ingest.backfilled_months(Context(spark, folder).stored)
 
 
 def coverage(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Months in both stored tables per series; the list is saved beside the tables."""
-    fs, c = _open(spark, folder)
-    _, st = _stored(fs, c)
-    cov = ingest.coverage(st["features"], st["target"])
+    ctx = Context(spark, folder)
+    cov = ingest.coverage(ctx.stored["features"], ctx.stored["target"])
     store = store or TableStore.fresh(spark)
     store.write_json(cov, "coverage")
     return store.read_json("coverage", cov.schema)
 
 
 def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    fs, c = _open(spark, folder)
-    _, st = _stored(fs, c)
-    return ingest.coverage_gaps(st)
+    return ingest.coverage_gaps(Context(spark, folder).stored)
 
 
 def forecastable_months(spark: SparkSession, folder: str) -> DataFrame:
-    fs, c = _open(spark, folder)
-    _, st = _stored(fs, c)
+    st = Context(spark, folder).stored
     return ingest.forecastable_months(st["features"], st["target"])
 
 
 def stored_as_of(spark: SparkSession, folder: str, as_of: str = "2021-12-31 23:59:59") -> DataFrame:
     """The stored target as it stood at ``as_of``, rebuilt from the loads that had arrived."""
-    fs, c = _open(spark, folder)
+    ctx = Context(spark, folder)
     cutoff = F.lit(as_of).cast("timestamp_ntz")
-    loads = ingest.load_table(fs, c).where(F.col("load_uploaded_at") <= cutoff)
-    rows = ingest.clean_loads(fs, c, loads)
-    st = ingest.stored_tables(rows)
-    return st["target"].select("series_id", "month", PRICE, "batch_id")
+    rows = ctx.rows
+    loads = rows.loads.where(F.col("load_uploaded_at") <= cutoff)
+    arrived = ingest.LoadRows(rows.features, rows.target, loads)
+    return ingest.stored_tables(arrived)["target"].select("series_id", "month", PRICE, "batch_id")
 
 
 # ---------------------------------------------------------------- requests
 
 
-def _requests(fs: FeedSet) -> DataFrame:
-    if fs.requests is None:
-        raise ValueError("the folder has no forecast_requests table")
-    return fs.requests
-
-
 def expand_requests(spark: SparkSession, folder: str) -> DataFrame:
-    fs, _ = _open(spark, folder)
-    return requests.expand_requests(_requests(fs))
+    return requests.expand_requests(read_feed_set(spark, folder).requests)
 
 
 def invalid_requests(spark: SparkSession, folder: str) -> DataFrame:
-    fs, _ = _open(spark, folder)
-    return requests.invalid_requests(_requests(fs))
+    return requests.invalid_requests(read_feed_set(spark, folder).requests)
 
 
 def lookback_months(spark: SparkSession, folder: str) -> DataFrame:
-    fs, _ = _open(spark, folder)
-    return requests.lookback_months(requests.expand_requests(_requests(fs)))
+    return requests.lookback_months(requests.expand_requests(read_feed_set(spark, folder).requests))
 
 
 def select_months(spark: SparkSession, folder: str) -> DataFrame:
-    fs, c = _open(spark, folder)
-    _, st = _stored(fs, c)
-    lb = requests.lookback_months(requests.expand_requests(_requests(fs)))
-    return requests.select_months(lb, st["target"])
+    ctx = Context(spark, folder)
+    lb = requests.lookback_months(requests.expand_requests(ctx.requests))
+    return requests.select_months(lb, ctx.stored["target"])
 
 
 def missing_history(spark: SparkSession, folder: str) -> DataFrame:
-    fs, c = _open(spark, folder)
-    _, st = _stored(fs, c)
-    lb = requests.lookback_months(requests.expand_requests(_requests(fs)))
-    return requests.missing_history(lb, st["features"], st["target"])
+    ctx = Context(spark, folder)
+    lb = requests.lookback_months(requests.expand_requests(ctx.requests))
+    return requests.missing_history(lb, ctx.stored["features"], ctx.stored["target"])
 
 
 def attach_actuals(spark: SparkSession, folder: str) -> DataFrame:
-    fs, c = _open(spark, folder)
-    _, st = _stored(fs, c)
-    return requests.attach_actuals(requests.expand_requests(_requests(fs)), st["target"])
+    ctx = Context(spark, folder)
+    return requests.attach_actuals(requests.expand_requests(ctx.requests), ctx.stored["target"])
 
 
 def answer_requests(reqs: DataFrame, stored: dict[str, DataFrame], models: DataFrame) -> DataFrame:
@@ -413,121 +448,103 @@ def answer_requests(reqs: DataFrame, stored: dict[str, DataFrame], models: DataF
 
 def forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Answer the forecast requests against the stored tables with each series' frozen model."""
-    fs, c = _open(spark, folder)
-    _, st = _stored(fs, c)
-    return answer_requests(_requests(fs), st, _models(fs, c))
+    ctx = Context(spark, folder)
+    return answer_requests(ctx.requests, ctx.stored, ctx.models())
 
 
 # ---------------------------------------------------------------- models
 
 
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
-    fs, c = _open(spark, folder)
-    return model.holdout_split(_initial_matrix(fs, c)).select("series_id", "month", "is_test", "fold")
+    return Context(spark, folder).split.select("series_id", "month", "is_test", "fold")
 
 
 def standardize(spark: SparkSession, folder: str) -> DataFrame:
-    fs, c = _open(spark, folder)
-    return model.standardize(_initial_matrix(fs, c))
+    return model.standardize(Context(spark, folder).matrix)
 
 
 def mutual_information(spark: SparkSession, folder: str) -> DataFrame:
-    fs, c = _open(spark, folder)
-    return model.mutual_information(_initial_matrix(fs, c))
+    return model.mutual_information(Context(spark, folder).matrix)
 
 
 def pooled_mutual_information(spark: SparkSession, folder: str) -> DataFrame:
-    fs, c = _open(spark, folder)
-    return pooled.pooled_mutual_information(_initial_matrix(fs, c))
+    return pooled.pooled_mutual_information(Context(spark, folder).matrix)
 
 
 def select_top_features(spark: SparkSession, folder: str, k: int = 7) -> DataFrame:
-    fs, c = _open(spark, folder)
-    return model.select_top_features(model.mutual_information(_initial_matrix(fs, c)), k)
+    return model.select_top_features(model.mutual_information(Context(spark, folder).matrix), k)
 
 
 def polynomial_features(spark: SparkSession, folder: str) -> DataFrame:
-    fs, c = _open(spark, folder)
     feats = ("Precio_leche_shift3_mean", "Precio_leche_shift3_std", "Precio_leche_mes_anterior")
-    return model.polynomial_features(_initial_matrix(fs, c), feats, 2)
+    return model.polynomial_features(Context(spark, folder).matrix, feats, 2)
 
 
 def ridge_fit(spark: SparkSession, folder: str, alpha: float = 0.1) -> DataFrame:
-    fs, c = _open(spark, folder)
-    return model.ridge_fit(_initial_matrix(fs, c), alpha)
+    return model.ridge_fit(Context(spark, folder).matrix, alpha)
 
 
 def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
-    fs, c = _open(spark, folder)
-    return model.cross_validate(model.holdout_split(_initial_matrix(fs, c)))
+    return model.cross_validate(Context(spark, folder).split)
 
 
 def grid_search(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Best three-fold setting per series; the settings are saved and the best refit is recorded."""
-    fs, c = _open(spark, folder)
-    split = model.holdout_split(_initial_matrix(fs, c))
-    best = model.grid_search(split)
+    ctx = Context(spark, folder)
     store = store or TableStore.fresh(spark)
-    store.write(best, "grid")
+    store.write(model.grid_search(ctx.split), "grid")
     best = store.read("grid")
-    save_settings(store, best)
-    refit = model.train_models(split, store.read_json("settings", SETTINGS_SCHEMA))
-    append_history(store, metrics_to_history(refit, "tune", ["test_rmse", "test_r2", "all_rmse", "all_r2"]))
+    settings = save_settings(store, best)
+    store.write(model.train_models(ctx.split, settings), "models")
+    append_history(store, metrics_to_history(store.read("models"), "tune", TRAIN_METRICS))
     return best
 
 
 def save_model_params(spark: SparkSession, folder: str) -> DataFrame:
     """Write each series' chosen settings with an explicit schema and read them back."""
-    fs, c = _open(spark, folder)
-    best = model.grid_search(model.holdout_split(_initial_matrix(fs, c)))
-    return save_settings(TableStore.fresh(spark), best)
+    ctx = Context(spark, folder)
+    return save_settings(TableStore.fresh(spark), model.grid_search(ctx.split))
 
 
 def train_models(spark: SparkSession, folder: str, store: TableStore | None = None, settings: DataFrame | None = None) -> DataFrame:
     """Fit and save one model per series; metrics go to the run history."""
-    fs, c = _open(spark, folder)
+    ctx = Context(spark, folder)
     store = store or TableStore.fresh(spark)
-    models = model.train_models(model.holdout_split(_initial_matrix(fs, c)), settings)
-    store.write(models, "models")
+    store.write(model.train_models(ctx.split, settings), "models")
     saved = store.read("models")
-    append_history(store, metrics_to_history(saved, "train", ["test_rmse", "test_r2", "all_rmse", "all_r2"]))
+    append_history(store, metrics_to_history(saved, "train", TRAIN_METRICS))
     return saved.select(*model.METRIC_COLUMNS)
 
 
 def score(spark: SparkSession, folder: str) -> DataFrame:
-    fs, c = _open(spark, folder)
-    return model.score(_models(fs, c), _initial_matrix(fs, c)).select("series_id", "month", "predicted")
+    ctx = Context(spark, folder)
+    return model.score(ctx.models(), ctx.matrix).select("series_id", "month", "predicted")
 
 
 def save_load_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions with the in-memory models and with the models reread from the model table."""
-    fs, c = _open(spark, folder)
+    ctx = Context(spark, folder)
     store = TableStore.fresh(spark)
-    matrix = _initial_matrix(fs, c)
-    models = model.train_models(model.holdout_split(matrix))
-    store.write(models, "models_fit")
-    in_memory = store.read("models_fit")
-    before = model.score(in_memory, matrix).select("series_id", "month", F.col("predicted").alias("predicted_before"))
+    in_memory = ctx.models()
+    before = model.score(in_memory, ctx.matrix).select("series_id", "month", F.col("predicted").alias("predicted_before"))
     store.write(in_memory, "models")
-    after = model.score(store.read("models"), matrix).select("series_id", "month", F.col("predicted").alias("predicted_after"))
+    after = model.score(store.read("models"), ctx.matrix).select("series_id", "month", F.col("predicted").alias("predicted_after"))
     return before.join(after, ["series_id", "month"], "inner")
 
 
 def rmse(spark: SparkSession, folder: str) -> DataFrame:
     """Error of the previous-month stand-in prediction per series."""
-    fs, c = _open(spark, folder)
-    m = _initial_matrix(fs, c).select("series_id", "month", "label", F.col("Precio_leche_mes_anterior").alias("predicted"))
+    m = Context(spark, folder).matrix.select("series_id", "month", "label", F.col("Precio_leche_mes_anterior").alias("predicted"))
     return model.error_by_series(m).select("series_id", "n_rows", "rmse")
 
 
-def monitor_error(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+def monitor_error(spark: SparkSession, folder: str, store: TableStore | None = None, ctx: Context | None = None) -> DataFrame:
     """Rescore every stored training row with the frozen models and record the error."""
-    fs, c = _open(spark, folder)
+    ctx = ctx or Context(spark, folder)
     store = store or TableStore.fresh(spark)
-    models = _models(fs, c)
-    matrix = features.training_matrix(_stored_joined(fs, c))
-    err = model.error_by_series(model.score(models, matrix))
-    store.write(err, "monitor")
+    models = store.read("models") if store.exists("models") else ctx.models()
+    matrix = features.training_matrix(ctx.stored_joined)
+    store.write(model.error_by_series(model.score(models, matrix)), "monitor")
     saved = store.read("monitor")
     append_history(store, metrics_to_history(saved, "monitor", ["rmse", "r2"]))
     return saved
@@ -535,39 +552,41 @@ def monitor_error(spark: SparkSession, folder: str, store: TableStore | None = N
 
 def run_history(spark: SparkSession, folder: str) -> DataFrame:
     """One training run and one monitoring run appended to a fresh history table."""
+    ctx = Context(spark, folder)
     store = TableStore.fresh(spark, "history")
-    train_models(spark, folder, store)
-    monitor_error(spark, folder, store)
+    store.write(ctx.models(), "models")
+    append_history(store, metrics_to_history(store.read("models"), "train", TRAIN_METRICS))
+    monitor_error(spark, folder, store, ctx)
     return store.read("history")
 
 
 def rebuild_and_train(spark: SparkSession, folder: str) -> DataFrame:
     """First build: rebuild the tables, tune per series, train with the chosen settings and save."""
+    ctx = Context(spark, folder)
     store = TableStore.fresh(spark, "build")
-    rebuild_tables(spark, folder, store)
-    fs, c = _open(spark, folder)
-    split = model.holdout_split(features.training_matrix(features.join_target(store.read("features"), store.read("target"))))
-    best = model.grid_search(split)
-    settings = save_settings(store, best)
-    models = model.train_models(split, settings)
-    store.write(models, "models")
+    store.write(ctx.initial["features"], "features")
+    store.write(ctx.initial["target"], "target")
+    f, t = store.read("features"), store.read("target")
+    store.write_json(ingest.coverage(f, t), "coverage")
+    split = materialize(model.holdout_split(features.training_matrix(features.join_target(f, t))))
+    settings = save_settings(store, model.grid_search(split))
+    store.write(model.train_models(split, settings), "models")
     saved = store.read("models")
-    append_history(store, metrics_to_history(saved, "train", ["test_rmse", "test_r2", "all_rmse", "all_r2"]))
+    append_history(store, metrics_to_history(saved, "train", TRAIN_METRICS))
     return saved.select(*model.METRIC_COLUMNS)
 
 
 def pooled_model(spark: SparkSession, folder: str) -> DataFrame:
-    fs, c = _open(spark, folder)
-    store = TableStore.fresh(spark, "pooled")
-    return pooled.pooled_model(_initial_matrix(fs, c), store)
+    """One shared model over all series, saved as a one-row model table."""
+    return pooled.pooled_model(Context(spark, folder).matrix, TableStore.fresh(spark, "pooled"))
 
 
 def wide_ridge_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Shared degree-7 ridge over ten lagged inputs; the final objective and the solver's
     iteration count are saved beside the coefficients."""
-    fs, c = _open(spark, folder)
+    ctx = Context(spark, folder)
     store = TableStore.fresh(spark, "wide")
-    coefs, objective, iterations = pooled.wide_ridge_fit(_initial_matrix(fs, c))
+    coefs, objective, iterations = pooled.wide_ridge_fit(ctx.matrix)
     store.write(coefs, "coefficients")
     summary = spark.createDataFrame([(float(objective), int(iterations))], "objective double, iterations int")
     store.write(summary, "summary")

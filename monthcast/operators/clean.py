@@ -14,8 +14,6 @@ gathers its copies in one task.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +30,7 @@ from monthcast.sources.columns import (
     BANK_PERIOD,
     FEATURE_COLUMNS,
     IMACEC_COLUMNS,
+    INDEX_RAW_COLUMNS,
     IVCM,
     IVCM_RAW,
     PIB_COLUMNS,
@@ -68,7 +67,8 @@ def tag_loads(feed: DataFrame, landing: DataFrame, origin: str | None = None) ->
 
 
 def all_present(cols: list[str] | tuple[str, ...]) -> Column:
-    return reduce(lambda a, b: a & b, [~is_missing(c) for c in cols])
+    """No cell among ``cols`` is missing (one NA test applied over an array of the cells)."""
+    return ~F.exists(F.array(*[F.col(c) for c in cols]), is_missing)
 
 
 def _first_in_file_order(payload: list[Column | str], where: Column | None = None) -> Column:
@@ -92,7 +92,8 @@ def clean_rain(tagged_rain: DataFrame) -> DataFrame:
     is not a real ``YYYY-M-D`` date yields no rows at all.
     """
     day = parse_iso_day(RAIN_DATE)
-    values = {c: parse_decimal(c) for c in RAIN_COLUMNS}
+    # One decimal rule applied over the eight regions keeps the plan small.
+    values = F.transform(F.array(*[F.col(c) for c in RAIN_COLUMNS]), parse_decimal)
     rows = tagged_rain.select(
         "series_id",
         "load_id",
@@ -100,22 +101,22 @@ def clean_rain(tagged_rain: DataFrame) -> DataFrame:
         *ORDER_FIELDS,
         F.trunc(day, "month").alias("month"),
         (~is_missing(RAIN_DATE) & day.isNull()).alias("invalid_date"),
-        *[v.alias(c) for c, v in values.items()],
+        values.alias("values"),
     )
-    valid = F.col("month").isNotNull() & reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in RAIN_COLUMNS])
+    valid = F.col("month").isNotNull() & F.forall("values", lambda v: v.isNotNull())
     per_month = rows.groupBy("series_id", "load_id", "month").agg(
-        _first_in_file_order(["batch_id", *RAIN_COLUMNS], valid).alias("first"),
+        _first_in_file_order(["batch_id", "values"], valid).alias("first"),
         F.max("invalid_date").alias("any_invalid"),
     )
     bad_loads = per_month.where(F.col("any_invalid")).select("series_id", "load_id").distinct()
     kept = per_month.where(F.col("month").isNotNull() & F.col("first").isNotNull())
-    return kept.join(bad_loads, ["series_id", "load_id"], "left_anti").select(
+    return kept.join(F.broadcast(bad_loads), ["series_id", "load_id"], "left_anti").select(
         "series_id",
         "load_id",
         "month",
         F.col("first.batch_id").alias("batch_id"),
         F.concat_ws(":", F.col("first.file_name"), F.col("first.line_no").cast("string")).alias("rain_line"),
-        *_unpack("first", list(RAIN_COLUMNS)),
+        *[F.get(F.col("first.values"), i).alias(c) for i, c in enumerate(RAIN_COLUMNS)],
     )
 
 
@@ -162,17 +163,20 @@ def clean_bank(tagged_bank: DataFrame, contract: FeedContract | None = None) ->
     dropped when a required cell is missing or a GDP or index cell is unreadable."""
     required = bank_required(contract)
     first = first_bank_rows(tagged_bank, required).where(all_present(required))
-    parsed = first.select(
+    # Each parsing rule appears once, as a lambda over an array of its columns.
+    pib = F.transform(F.array(*[F.col(c) for c in PIB_COLUMNS]), parse_dotted_integer)
+    idx = F.transform(F.array(*[F.col(c) for c in INDEX_RAW_COLUMNS]), parse_index_value)
+    parsed = first.select("series_id", "load_id", "month", "bank_line", pib.alias("pib"), idx.alias("idx"))
+    readable = F.forall("pib", lambda v: v.isNotNull()) & F.forall("idx", lambda v: v.isNotNull())
+    index_names = list(IMACEC_COLUMNS) + [IVCM]
+    return parsed.where(readable).select(
         "series_id",
         "load_id",
         "month",
         "bank_line",
-        *[parse_dotted_integer(c).alias(c) for c in PIB_COLUMNS],
-        *[parse_index_value(c).alias(c) for c in IMACEC_COLUMNS],
-        parse_index_value(IVCM_RAW).alias(IVCM),
+        *[F.get("pib", i).alias(c) for i, c in enumerate(PIB_COLUMNS)],
+        *[F.get("idx", i).alias(c) for i, c in enumerate(index_names)],
     )
-    readable = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in PIB_COLUMNS + IMACEC_COLUMNS + (IVCM,)])
-    return parsed.where(readable)
 
 
 # ---------------------------------------------------------------- features and target

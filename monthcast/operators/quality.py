@@ -76,15 +76,30 @@ def check_nulls(feeds: FeedSet, contract: FeedContract | None = None) -> DataFra
     return out.select("file_name", "feed", "column_name", F.col("n_missing").cast("bigint"), F.col("n_rows").cast("bigint"))
 
 
+def _fails(rule: str):
+    return lambda cell: ~rule_accepts(rule, cell["raw"])
+
+
+def _rejected_array(checked: list[tuple[str, str]]) -> Column:
+    """ARRAY<STRUCT<column_name, raw, rule>> of the cells of a row that fail their rule.
+
+    Columns are grouped by rule so that each rule's test appears once in the plan,
+    as a lambda over the array of that rule's cells.
+    """
+    by_rule: dict[str, list[str]] = {}
+    for c, rule in checked:
+        if rule != "unused":
+            by_rule.setdefault(rule, []).append(c)
+    parts = []
+    for rule, cols in by_rule.items():
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw"), F.lit(rule).alias("rule")) for c in cols])
+        parts.append(F.filter(cells, _fails(rule)))
+    return F.concat(*parts) if len(parts) > 1 else parts[0]
+
+
 def _rejected_cells(feed: str, lines: DataFrame, contract: FeedContract) -> DataFrame:
-    checked = [(c, r) for c, r in contract.checked(feed)]
-    flagged = lines.select(
-        *LINE_KEYS,
-        *[F.when(~rule_accepts(rule, c), F.struct(F.col(c).alias("raw"), F.lit(rule).alias("rule"))).alias(c) for c, rule in checked],
-    )
-    cols = [c for c, _ in checked]
-    long = flagged.unpivot(LINE_KEYS, cols, "column_name", "cell").where(F.col("cell").isNotNull())
-    return long.select(F.lit(feed).alias("feed"), *LINE_KEYS, "column_name", "cell.raw", "cell.rule")
+    bad = lines.select(*LINE_KEYS, F.explode(_rejected_array(contract.checked(feed))).alias("cell"))
+    return bad.select(F.lit(feed).alias("feed"), *LINE_KEYS, "cell.column_name", "cell.raw", "cell.rule")
 
 
 def parse_rejects(feeds: FeedSet, contract: FeedContract | None = None) -> DataFrame:
@@ -133,8 +148,8 @@ def feed_quality_summary(feeds: FeedSet, contract: FeedContract | None = None) -
         df = feeds.feed(feed)
         checked = contract.checked(feed)
         cols = [c for c, _ in checked]
-        n_missing = reduce(lambda a, b: a + b, [is_missing(c).cast("int") for c in cols])
-        n_rejected = reduce(lambda a, b: a + b, [(~rule_accepts(r, c)).cast("int") for c, r in checked])
+        n_missing = F.size(F.filter(F.array(*[F.col(c) for c in cols]), is_missing))
+        n_rejected = F.size(_rejected_array(checked))
         per_line = df.groupBy("file_name", "line_no").agg(
             F.count(F.lit(1)).alias("copies"),
             F.first(F.struct(*cols)).alias("cells"),

@@ -53,8 +53,13 @@ def load_order(df: DataFrame):
     )
 
 
-def load_table(feeds: FeedSet, contract: FeedContract, accepted_only: bool = True) -> DataFrame:
-    """One row per load: a series' initial files, or one (accepted) upload batch."""
+def load_table(
+    feeds: FeedSet, contract: FeedContract, accepted_only: bool = True, validation: DataFrame | None = None
+) -> DataFrame:
+    """One row per load: a series' initial files, or one (accepted) upload batch.
+
+    ``validation`` is a precomputed ``validate_batches`` result; without it the
+    batches are validated here."""
     files = file_info(feeds.landing)
     per = files.groupBy(F.col("file_series_id").alias("series_id"), "origin", "batch_id").agg(
         F.min("uploaded_at").alias("uploaded_at")
@@ -69,7 +74,8 @@ def load_table(feeds: FeedSet, contract: FeedContract, accepted_only: bool = Tru
         "series_id", F.col("batch_id").alias("load_id"), F.lit(True).alias("is_upload"), F.col("uploaded_at").alias("load_uploaded_at")
     )
     if accepted_only:
-        ok = validate_batches(feeds, contract).where("accepted").select(F.col("batch_id").alias("load_id"))
+        checked = validation if validation is not None else validate_batches(feeds, contract)
+        ok = checked.where("accepted").select(F.col("batch_id").alias("load_id"))
         uploads = uploads.join(ok, "load_id", "left_semi")
     return initial.unionByName(uploads)
 
