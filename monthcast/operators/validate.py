@@ -90,3 +90,22 @@ def validate_batches(feeds: FeedSet, contract: FeedContract | None = None, origi
     return per.select(
         "batch_id", "series_id", "uploaded_at", "n_files", reason.isNull().alias("accepted"), reason.alias("reason")
     )
+
+
+# Reference SQL (DuckDB) for check_batch_complete over landing_files.
+CHECK_BATCH_COMPLETE_SQL = """
+WITH routed AS (
+  SELECT batch_id, series_id, ends_with(file_name, '.csv') AS is_csv,
+         CASE WHEN list_contains(header, 'date') THEN 'rain'
+              WHEN list_contains(header, 'Periodo') THEN 'bank'
+              WHEN list_contains(header, 'Anio') AND list_contains(header, 'Mes') THEN 'price' END AS feed
+  FROM landing_files WHERE origin = 'upload'
+), per AS (
+  SELECT batch_id, any_value(series_id) AS series_id, CAST(count(*) AS INTEGER) AS n_files,
+         bool_and(is_csv) AS all_csv, list_sort(list_distinct(list(feed) FILTER (WHERE feed IS NOT NULL))) AS feeds
+  FROM routed GROUP BY batch_id
+)
+SELECT batch_id, series_id, n_files, all_csv, feeds,
+       n_files >= 3 AND all_csv AND list_has_all(feeds, ['bank', 'price', 'rain']) AS complete
+FROM per
+"""

@@ -22,7 +22,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
         for dirpath, _, files in os.walk(pkg_dir):
             for f in files:
-                if f.endswith(".py"):
+                if f.endswith((".py", ".sql")):
                     full = os.path.join(dirpath, f)
                     z.write(full, os.path.relpath(full, root))
     spark.sparkContext.addPyFile(out)

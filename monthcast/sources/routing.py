@@ -26,3 +26,15 @@ def route_files(landing: DataFrame) -> DataFrame:
         F.col("file_name").endswith(".csv").alias("is_csv"),
         F.size("header").cast("int").alias("n_columns"),
     )
+
+
+# Reference SQL (DuckDB) for route_files over landing_files.
+SOURCE_ROUTING_SQL = """
+SELECT file_name, batch_id, series_id,
+       CASE WHEN list_contains(header, 'date') THEN 'rain'
+            WHEN list_contains(header, 'Periodo') THEN 'bank'
+            WHEN list_contains(header, 'Anio') AND list_contains(header, 'Mes') THEN 'price' END AS feed,
+       ends_with(file_name, '.csv') AS is_csv,
+       CAST(len(header) AS INTEGER) AS n_columns
+FROM landing_files
+"""
