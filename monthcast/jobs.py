@@ -36,6 +36,9 @@ from monthcast.plans.store import (
 from monthcast.sources.columns import FEATURE_COLUMNS, IMACEC_COLUMNS, IVCM, PRICE
 from monthcast.sources.feeds import read_feed_set
 from monthcast.sources.routing import route_files
+from monthcast.streaming import ingest as stream_ingest_plan
+from monthcast.streaming import monitor as stream_monitor
+from monthcast.streaming import requests as stream_requests
 
 STORED_COLUMNS = {"features": ["series_id", "month", *FEATURE_COLUMNS, "batch_id"], "target": ["series_id", "month", PRICE, "batch_id"]}
 TRAIN_METRICS = ["test_rmse", "test_r2", "all_rmse", "all_r2"]
@@ -591,3 +594,54 @@ def wide_ridge_fit(spark: SparkSession, folder: str) -> DataFrame:
     summary = spark.createDataFrame([(float(objective), int(iterations))], "objective double, iterations int")
     store.write(summary, "summary")
     return store.read("coefficients")
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_store(spark: SparkSession, folder: str) -> TableStore:
+    store = TableStore.fresh(spark, "stream")
+    stream_ingest_plan.run_stream_ingest(spark, folder, store)
+    return store
+
+
+def _stream_tables(store: TableStore) -> dict[str, DataFrame]:
+    return {name: store.read(name) for name in ("features", "target")}
+
+
+def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply landed batches as their manifest rows arrive; the stored rows after the stream."""
+    return stream_ingest_plan.stored_rows(_stream_store(spark, folder))
+
+
+def stream_request_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request, read as a stream, judged against the history stored at its time."""
+    store = _stream_store(spark, folder)
+    tables = _stream_tables(store)
+    return stream_requests.run_request_stream(
+        spark, folder, store, lambda reqs: stream_requests.check_as_of(reqs, tables), "request_checks"
+    )
+
+
+def stream_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts for requests read as a stream, from the history stored at each request's time."""
+    ctx = Context(spark, folder)
+    store = _stream_store(spark, folder)
+    tables = _stream_tables(store)
+    models = ctx.models()
+    return stream_requests.run_request_stream(
+        spark, folder, store, lambda reqs: stream_requests.forecast_as_of(reqs, tables, models), "stream_forecasts"
+    )
+
+
+def stream_monitor_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of the frozen models over the history stored after each accepted upload batch."""
+    ctx = Context(spark, folder)
+    store = _stream_store(spark, folder)
+    accepted = ctx.accepted.select("batch_id", "series_id", F.col("uploaded_at").cast("timestamp_ntz").alias("uploaded_at"))
+    err = stream_monitor.error_after_each_batch(_stream_tables(store), accepted, ctx.models())
+    store.write(err, "monitor_by_batch")
+    saved = store.read("monitor_by_batch")
+    history = metrics_to_history(saved, "stream_monitor", ["rmse", "r2"])
+    append_history(store, history)
+    return saved

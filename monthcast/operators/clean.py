@@ -51,19 +51,19 @@ def distinct_lines(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["file_name", "line_no"])
 
 
-def tag_loads(feed: DataFrame, landing: DataFrame, origin: str | None = None) -> DataFrame:
+def tag_loads(feed: DataFrame, landing: DataFrame, origin: str | None = None, per_batch: bool = False) -> DataFrame:
     """Attach the file's batch, origin, arrival time and load to every feed row.
 
     ``origin`` restricts to 'initial' or 'upload' files; the filter reaches the
-    manifest side of the join.
+    manifest side of the join.  With ``per_batch`` every batch, initial ones
+    included, is its own load (as when batches are applied as they arrive).
     """
     files = file_info(landing)
     if origin is not None:
         files = files.where(F.col("origin") == origin)
     tagged = feed.join(files.drop("file_series_id"), "file_name", "inner")
-    return tagged.withColumn(
-        "load_id", F.when(F.col("origin") == "initial", F.lit(INITIAL_LOAD).cast("bigint")).otherwise(F.col("batch_id"))
-    )
+    load = F.col("batch_id") if per_batch else F.when(F.col("origin") == "initial", F.lit(INITIAL_LOAD).cast("bigint")).otherwise(F.col("batch_id"))
+    return tagged.withColumn("load_id", load)
 
 
 def all_present(cols: list[str] | tuple[str, ...]) -> Column:
@@ -120,12 +120,13 @@ def clean_rain(tagged_rain: DataFrame) -> DataFrame:
     )
 
 
-def invalid_rain_loads(tagged_rain: DataFrame) -> DataFrame:
+def invalid_rain_loads(tagged_rain: DataFrame, uploads_only: bool = False) -> DataFrame:
     """(series_id, load_id) of loads holding a non-missing rain date that is not a real date."""
     day = parse_iso_day(RAIN_DATE)
-    return (
-        tagged_rain.where(~is_missing(RAIN_DATE) & day.isNull()).select("series_id", "load_id").distinct()
-    )
+    bad = ~is_missing(RAIN_DATE) & day.isNull()
+    if uploads_only:
+        bad = bad & (F.col("origin") == "upload")
+    return tagged_rain.where(bad).select("series_id", "load_id").distinct()
 
 
 # ---------------------------------------------------------------- bank

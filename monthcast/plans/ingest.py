@@ -80,20 +80,23 @@ def load_table(
     return initial.unionByName(uploads)
 
 
-def clean_loads(feeds: FeedSet, contract: FeedContract | None = None, loads: DataFrame | None = None) -> LoadRows:
+def clean_loads(
+    feeds: FeedSet, contract: FeedContract | None = None, loads: DataFrame | None = None, per_batch: bool = False
+) -> LoadRows:
     """Clean every load on its own, all in one plan.
 
     An upload batch with an invalid rain date adds nothing to either table; the
-    initial load of such a series still supplies its prices.
+    initial load of such a series still supplies its prices.  With ``per_batch``
+    each batch (initial ones included) is its own load.
     """
     contract = contract or feeds.contract()
     loads = loads if loads is not None else load_table(feeds, contract)
     keys = loads.select("series_id", "load_id")
-    rain = tag_loads(feeds.rain, feeds.landing).join(keys, ["series_id", "load_id"], "left_semi")
-    bank = tag_loads(feeds.bank, feeds.landing).join(keys, ["series_id", "load_id"], "left_semi")
-    price = tag_loads(feeds.price, feeds.landing).join(keys, ["series_id", "load_id"], "left_semi")
+    rain = tag_loads(feeds.rain, feeds.landing, per_batch=per_batch).join(keys, ["series_id", "load_id"], "left_semi")
+    bank = tag_loads(feeds.bank, feeds.landing, per_batch=per_batch).join(keys, ["series_id", "load_id"], "left_semi")
+    price = tag_loads(feeds.price, feeds.landing, per_batch=per_batch).join(keys, ["series_id", "load_id"], "left_semi")
     features = clean_features(rain, bank, contract)
-    failed_uploads = invalid_rain_loads(rain).where(F.col("load_id") != INITIAL_LOAD)
+    failed_uploads = invalid_rain_loads(rain, uploads_only=True)
     target = clean_target(price).join(failed_uploads, ["series_id", "load_id"], "left_anti")
     return LoadRows(features, target, loads)
 
