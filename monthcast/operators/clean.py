@@ -259,9 +259,9 @@ def dedup_keep_first(price: DataFrame, landing: DataFrame) -> DataFrame:
 
 
 def select_by_pattern(bank: DataFrame, extra: tuple[str, ...] = (IVCM_RAW,)) -> DataFrame:
-    """Keep the period, every column whose name contains 'PIB' or 'Imacec' (case-sensitive)
-    and the named extra columns."""
-    keep = [c for c in bank.columns if "PIB" in c or "Imacec" in c]
+    """Keep the period, every column whose name contains 'PIB', then every one containing
+    'Imacec' (case-sensitive substrings), then the named extra columns."""
+    keep = [c for c in bank.columns if "PIB" in c] + [c for c in bank.columns if "Imacec" in c and "PIB" not in c]
     keep += [c for c in extra if c in bank.columns and c not in keep]
     return distinct_lines(bank).select("series_id", "file_name", "line_no", BANK_PERIOD, *keep)
 
