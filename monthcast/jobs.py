@@ -541,6 +541,23 @@ def rmse(spark: SparkSession, folder: str) -> DataFrame:
     return model.error_by_series(m).select("series_id", "n_rows", "rmse")
 
 
+def r2(spark: SparkSession, folder: str) -> DataFrame:
+    """R² of the previous-month stand-in prediction per series (1 - SSE/SST; a constant
+    label scores 1 for a perfect fit and 0 otherwise; NULL below two rows)."""
+    m = Context(spark, folder).matrix.select("series_id", "month", "label", F.col("Precio_leche_mes_anterior").alias("predicted"))
+    return model.error_by_series(m).select("series_id", "n_rows", "r2")
+
+
+def training_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Label and the 141 features of every month of the initially built tables that has two earlier rows."""
+    return Context(spark, folder).matrix
+
+
+def forecast_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The 141 features for each month that follows three consecutive stored months."""
+    return features.forecast_matrix(Context(spark, folder).stored_joined)
+
+
 def monitor_error(spark: SparkSession, folder: str, store: TableStore | None = None, ctx: Context | None = None) -> DataFrame:
     """Rescore every stored training row with the frozen models and record the error."""
     ctx = ctx or Context(spark, folder)
