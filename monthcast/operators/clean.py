@@ -110,7 +110,9 @@ def clean_rain(tagged_rain: DataFrame) -> DataFrame:
     )
     bad_loads = per_month.where(F.col("any_invalid")).select("series_id", "load_id").distinct()
     kept = per_month.where(F.col("month").isNotNull() & F.col("first").isNotNull())
-    return kept.join(F.broadcast(bad_loads), ["series_id", "load_id"], "left_anti").select(
+    # Adaptive execution broadcasts the failed loads when they are small and
+    # falls back to a sort-merge join otherwise.
+    return kept.join(bad_loads, ["series_id", "load_id"], "left_anti").select(
         "series_id",
         "load_id",
         "month",

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.operators.quality import check_nulls
+from monthcast.functions import is_missing
 from monthcast.sources.feeds import FEEDS, FeedContract, FeedSet
 from monthcast.sources.routing import feed_of_header, route_files
 
@@ -32,6 +32,7 @@ def check_required_columns(feeds: FeedSet, contract: FeedContract | None = None)
     spark = feeds.landing.sparkSession
     routed = feeds.landing.select("file_name", "batch_id", "header", feed_of_header(F.col("header")).alias("feed"))
     req = required_columns(spark, contract)
+    # One row per feed: a bounded table, safe to broadcast.
     lacking = routed.join(F.broadcast(req), "feed", "inner").select(
         "file_name", "batch_id", "feed", F.explode(F.array_except("required", "header")).alias("column_name")
     )
@@ -53,6 +54,22 @@ def check_batch_complete(landing: DataFrame) -> DataFrame:
     return per.select("batch_id", "series_id", "n_files", "all_csv", "feeds", complete.alias("complete"))
 
 
+def files_with_gaps(feeds: FeedSet, contract: FeedContract) -> DataFrame:
+    """(file_name, has_gap): whether any row of the file misses a required cell of its feed.
+
+    Copies of a line cannot change the answer, so no de-duplication is needed and
+    the aggregate combines on the map side.  A required column absent from the
+    header is NULL in every row and counts as a gap, which gives the same verdict
+    as the missing-column check.
+    """
+    frames = []
+    for feed in FEEDS:
+        req = contract.required(feed)
+        row_gap = F.exists(F.array(*[F.col(c) for c in req]), is_missing)
+        frames.append(feeds.feed(feed).groupBy("file_name").agg(F.bool_or(row_gap).alias("has_gap")))
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
 def validate_batches(feeds: FeedSet, contract: FeedContract | None = None, origin: str | None = "upload") -> DataFrame:
     """Accept or reject each batch with the first failing reason, in the order
     too_few_files, not_csv, bad_columns, missing_feed."""
@@ -63,7 +80,7 @@ def validate_batches(feeds: FeedSet, contract: FeedContract | None = None, origi
         .groupBy("file_name")
         .agg(F.count(F.lit(1)).alias("n_lacking"))
     )
-    gaps = check_nulls(feeds, contract).where(F.col("n_missing") > 0).groupBy("file_name").agg(F.count(F.lit(1)).alias("n_gaps"))
+    gaps = files_with_gaps(feeds, contract)
     files = (
         landing.select(
             "file_name", "batch_id", "series_id", "uploaded_at", feed_of_header(F.col("header")).alias("feed")
@@ -71,7 +88,7 @@ def validate_batches(feeds: FeedSet, contract: FeedContract | None = None, origi
         .join(lacking, "file_name", "left")
         .join(gaps, "file_name", "left")
     )
-    bad_file = F.col("feed").isNotNull() & ((F.coalesce("n_lacking", F.lit(0)) > 0) | (F.coalesce("n_gaps", F.lit(0)) > 0))
+    bad_file = F.col("feed").isNotNull() & ((F.coalesce("n_lacking", F.lit(0)) > 0) | F.coalesce("has_gap", F.lit(False)))
     per = files.groupBy("batch_id").agg(
         F.first("series_id").alias("series_id"),
         F.min(F.col("uploaded_at").cast("timestamp_ntz")).alias("uploaded_at"),
