@@ -33,6 +33,7 @@ from monthcast.plans.store import (
     save_settings,
     shared_root,
 )
+from monthcast.session import ship_package
 from monthcast.sources.columns import FEATURE_COLUMNS, IMACEC_COLUMNS, IVCM, PRICE
 from monthcast.sources.feeds import read_feed_set
 from monthcast.sources.routing import route_files
@@ -55,6 +56,7 @@ class Context:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         shared_root(spark)
+        ship_package(spark)
         self.fs = read_feed_set(spark, folder)
         self.contract = self.fs.contract()
 
