@@ -20,6 +20,10 @@ _FILES = (
     "prepare_target",
     "expand_requests",
     "invalid_requests",
+    "normalize_dotted_integers",
+    "check_required_columns",
+    "lookback_months",
+    "normalize_iso_dates",
 )
 
 
