@@ -41,3 +41,29 @@ def test_index_values_match_plain_rule(spark, values):
     for g, w, v in zip(got, want, values):
         assert (g is None and w is None) or (g is not None and w is not None and abs(g - w) < 1e-9), v
 
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.integers(min_value=0, max_value=11), st.floats(min_value=-1e3, max_value=1e3, allow_nan=False))
+def test_features_never_look_ahead(spark, t, bump):
+    import datetime as dt
+
+    from monthcast.operators import features
+    from monthcast.sources.columns import FEATURE_COLUMNS, MATRIX_FEATURES, PRICE
+
+    months = [dt.date(2000, m, 1) for m in range(1, 13)]
+    schema = "series_id long, month date, " + ", ".join(f"{c} double" for c in FEATURE_COLUMNS) + f", {PRICE} double"
+
+    def frame(delta):
+        rows = []
+        for i, m in enumerate(months):
+            vals = [float(i * (j + 1) % 7) for j in range(len(FEATURE_COLUMNS))]
+            price = float(100 + i * 3 % 5) + (delta if i == t else 0.0)
+            rows.append((1, m, *vals, price))
+        return spark.createDataFrame(rows, schema)
+
+    def feats(df):
+        out = features.training_matrix(df).where(f"month <= date'{months[t]}'").orderBy("month").collect()
+        return [[r[c] for c in MATRIX_FEATURES] for r in out]
+
+    assert feats(frame(0.0)) == feats(frame(bump))
