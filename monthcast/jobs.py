@@ -564,8 +564,9 @@ def monitor_error(spark: SparkSession, folder: str, store: TableStore | None = N
     """Rescore every stored training row with the frozen models and record the error."""
     ctx = ctx or Context(spark, folder)
     store = store or TableStore.fresh(spark)
-    models = store.read("models") if store.exists("models") else ctx.models()
+    # Clean every load first, so the initial tables behind the models are a filter of it.
     matrix = features.training_matrix(ctx.stored_joined)
+    models = store.read("models") if store.exists("models") else ctx.models()
     store.write(model.error_by_series(model.score(models, matrix)), "monitor")
     saved = store.read("monitor")
     append_history(store, metrics_to_history(saved, "monitor", ["rmse", "r2"]))
