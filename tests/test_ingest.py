@@ -88,3 +88,18 @@ def test_incremental_ingest_twice_adds_nothing(spark):
     second = sorted(tuple(r) for r in store.read("target").collect())
     assert first == second
     assert len(first) == len(MONTHS) + 2
+
+
+def test_stored_tables_ignore_partitioning(spark):
+    from conftest import data_dir
+    from monthcast.sources.feeds import FeedSet, read_feed_set
+
+    fs = read_feed_set(spark, data_dir("odd"))
+    shuffled = FeedSet(
+        fs.rain.repartition(7, "line_no"), fs.bank.repartition(5), fs.price.repartition(3, "file_name"), fs.landing.repartition(4), fs.feed_columns
+    )
+    outs = []
+    for feeds in (fs, shuffled):
+        stored = ingest.stored_tables(ingest.clean_loads(feeds, feeds.contract()))
+        outs.append(sorted(tuple(r) for r in ingest.stored_rows(stored).collect()))
+    assert outs[0] == outs[1] and len(outs[0]) > 0
