@@ -47,15 +47,14 @@ def scan_feeds(feeds: FeedSet, contract: FeedContract | None = None) -> DataFram
     contract = contract or feeds.contract()
     files = file_info(feeds.landing).select("file_name", "uploaded_at")
     frames = []
+    keys = [*LINE_KEYS, "uploaded_at"]
     for feed in FEEDS:
         cols = [c for c, _ in contract.checked(feed)]
-        lines = distinct_lines(feeds.feed(feed).select(*LINE_KEYS, *cols))
-        cells = lines.select(*LINE_KEYS, *[nullify_missing(c).alias(c) for c in cols]).unpivot(
-            LINE_KEYS, cols, "column_name", "value"
-        )
+        # Attach the arrival time per line, before the line fans out into cells.
+        lines = distinct_lines(feeds.feed(feed).select(*LINE_KEYS, *cols)).join(files, "file_name", "left")
+        cells = lines.select(*keys, *[nullify_missing(c).alias(c) for c in cols]).unpivot(keys, cols, "column_name", "value")
         frames.append(cells.withColumn("feed", F.lit(feed)))
-    cells = _union(frames).join(files, "file_name", "left")
-    return cells.select("feed", "series_id", "file_name", "line_no", "uploaded_at", "column_name", "value")
+    return _union(frames).select("feed", "series_id", "file_name", "line_no", "uploaded_at", "column_name", "value")
 
 
 def check_nulls(feeds: FeedSet, contract: FeedContract | None = None) -> DataFrame:
