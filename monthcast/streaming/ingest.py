@@ -65,9 +65,11 @@ def apply_arrivals(feeds: FeedSet, arrived: DataFrame, store: TableStore, micro_
     loads = loads.select("series_id", F.col("batch_id").alias("load_id"), F.lit(False).alias("is_upload"), "load_uploaded_at")
     rows = ingest.clean_loads(batch_feeds, contract, loads, per_batch=True)
     stored = ingest.stored_tables(rows)
+    arrived_series = landing.select("series_id").distinct()
     for name in ("features", "target"):
         values = ingest.TABLE_VALUES[name]
-        now = store.read(name).select("series_id", "month")
+        # Only the series that received files can conflict with the new rows.
+        now = store.read(name).select("series_id", "month").join(arrived_series, "series_id", "left_semi")
         fresh = stored[name].join(now, ["series_id", "month"], "left_anti").select(
             "series_id", "month", *values, "batch_id", F.col("load_order.o2").alias("arrived_at")
         )
