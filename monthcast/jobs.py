@@ -312,6 +312,8 @@ def rebuild_tables(spark: SparkSession, folder: str, store: TableStore | None =
     store = store or TableStore.fresh(spark)
     store.write(ctx.initial["features"], "features", mode)
     store.write(ctx.initial["target"], "target", mode)
+    # Unreadable cells are kept beside the typed tables for inspection.
+    store.write(quality.parse_rejects(ctx.fs, ctx.contract), "rejects", mode)
     f, t = store.read("features"), store.read("target")
     store.write_json(ingest.coverage(f, t), "coverage")
     return ingest.summarize_tables(f, t)
@@ -346,6 +348,7 @@ def incremental_ingest(spark: SparkSession, folder: str, store: TableStore | Non
         store.write(ctx.initial["features"], "features")
         store.write(ctx.initial["target"], "target")
     apply_uploads(ctx, store)
+    store.write(quality.parse_rejects(ctx.fs, ctx.contract), "rejects")
     f, t = store.read("features"), store.read("target")
     out_f = f.select(F.lit("features").alias("table_name"), "series_id", "month", "batch_id", F.lit(None).cast("double").alias("price"))
     out_t = t.select(F.lit("target").alias("table_name"), "series_id", "month", "batch_id", F.col(PRICE).alias("price"))
