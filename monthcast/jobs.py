@@ -454,10 +454,23 @@ def answer_requests(reqs: DataFrame, stored: dict[str, DataFrame], models: DataF
     return out.select("request_id", "series_id", "month", month_label("month").alias("label"), "predicted", "actual")
 
 
-def forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Answer the forecast requests against the stored tables with each series' frozen model."""
+def unanswered_requests(reqs: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
+    """Requests given no forecast, with the reason: unreadable text or missing history."""
+    invalid = requests.invalid_requests(reqs).select("request_id", "series_id", "reason", F.lit(0).alias("n_missing"))
+    lb = requests.lookback_months(requests.expand_requests(reqs))
+    missing = requests.missing_history(lb, stored["features"], stored["target"])
+    refused = missing.groupBy("request_id", "series_id").agg(F.count(F.lit(1)).cast("int").alias("n_missing"))
+    return invalid.unionByName(refused.select("request_id", "series_id", F.lit("missing_history").alias("reason"), "n_missing"))
+
+
+def forecast(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Answer the forecast requests against the stored tables with each series' frozen model;
+    requests given no forecast are written with their reason."""
     ctx = Context(spark, folder)
-    return answer_requests(ctx.requests, ctx.stored, ctx.models())
+    store = store or TableStore.fresh(spark, "forecast")
+    answers = answer_requests(ctx.requests, ctx.stored, ctx.models())
+    store.write(unanswered_requests(ctx.requests, ctx.stored), "unanswered_requests")
+    return answers
 
 
 # ---------------------------------------------------------------- models

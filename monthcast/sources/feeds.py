@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 FEEDS = ("rain", "bank", "price")
 FEED_TABLE = {"rain": "rain_feed", "bank": "bank_feed", "price": "price_feed"}
@@ -73,19 +74,37 @@ class FeedSet:
         return FeedContract.from_table(self.feed_columns)
 
 
+def feed_schema(contract: FeedContract, feed: str) -> T.StructType:
+    """Explicit schema of a landed feed: its keys, then every contract column as text."""
+    fields = [T.StructField("series_id", T.LongType()), T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())]
+    fields += [T.StructField(c, T.StringType()) for c, _, _ in contract.columns[feed]]
+    return T.StructType(fields)
+
+
 def read_feed_set(spark: SparkSession, folder: str) -> FeedSet:
-    """Read the landed feed tables stored as Parquet under ``folder``."""
+    """Read the landed tables stored as Parquet under ``folder``.
+
+    Feed rows are read with explicit all-text schemas built from the column
+    contract, never with inferred types; a contract column absent from the
+    landed table reads as NULL.
+    """
+
+    def path(name: str) -> str:
+        return f"{folder.rstrip('/')}/{name}.parquet"
+
+    feed_columns = spark.read.parquet(path("feed_columns"))
+    contract = FeedContract.from_table(feed_columns)
 
-    def read(name: str) -> DataFrame:
-        return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    def read_feed(feed: str) -> DataFrame:
+        return spark.read.schema(feed_schema(contract, feed)).parquet(path(FEED_TABLE[feed]))
 
     return FeedSet(
-        rain=read("rain_feed"),
-        bank=read("bank_feed"),
-        price=read("price_feed"),
-        landing=read("landing_files"),
-        feed_columns=read("feed_columns"),
-        requests=read("forecast_requests"),
+        rain=read_feed("rain"),
+        bank=read_feed("bank"),
+        price=read_feed("price"),
+        landing=spark.read.parquet(path("landing_files")),
+        feed_columns=feed_columns,
+        requests=spark.read.parquet(path("forecast_requests")),
     )
 
 
