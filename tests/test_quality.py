@@ -18,3 +18,11 @@ def test_summary_matches_its_parts(spark):
         assert r["n_repeated_months"] == repeated.get(name, 0)
         assert r["n_missing"] == missing.get(name, 0)
         assert 0 <= r["n_repeated"] < r["n_rows"]
+
+
+def test_missing_counts_match_the_cell_table(spark):
+    folder = data_dir("odd")
+    cells = jobs.scan_feeds(spark, folder).where("value IS NULL").groupBy("file_name", "column_name").count().collect()
+    from_cells = {(r["file_name"], r["column_name"]): r["count"] for r in cells}
+    for r in jobs.check_nulls(spark, folder).collect():
+        assert r["n_missing"] == from_cells.get((r["file_name"], r["column_name"]), 0)
