@@ -26,3 +26,17 @@ def test_missing_counts_match_the_cell_table(spark):
     from_cells = {(r["file_name"], r["column_name"]): r["count"] for r in cells}
     for r in jobs.check_nulls(spark, folder).collect():
         assert r["n_missing"] == from_cells.get((r["file_name"], r["column_name"]), 0)
+
+
+def test_ingest_views_agree(spark):
+    folder = data_dir("sf0.01")
+    ctx = jobs.Context(spark, folder)
+    stored = jobs.ingest.stored_rows(ctx.stored).collect()
+    accepted = {a["batch_id"] for a in ctx.accepted.collect()}
+    appended = {(r["batch_id"], r["table_name"], r["series_id"], r["month"]) for r in stored if r["batch_id"] in accepted}
+    fresh = {(r["batch_id"], r["table_name"], r["series_id"], r["month"]) for r in jobs.ingest.new_rows(ctx.rows).collect()}
+    report = {(r["batch_id"], r["table_name"]): r["n_added"] for r in jobs.ingest.ingest_report(ctx.stored, ctx.accepted).collect()}
+    assert appended <= fresh
+    assert sum(report.values()) == len(appended)
+    ignored = {(r["batch_id"], r["table_name"], r["series_id"], r["month"]) for r in jobs.ingest.ignored_conflicts(ctx.rows, ctx.stored).collect()}
+    assert not (ignored & appended)
