@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthcast.llm import bpe, fingerprints, mixing, pii, quality
+from monthcast.llm import archives, bpe, fingerprints, main_text, mixing, pii, quality
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +34,13 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document's quality, learning from the labelled ones."""
     return quality.classify(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives and read them back by byte ranges."""
+    return archives.round_trip(_table(spark, folder, "pages"))
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the article text of every page."""
+    return main_text.extract(_table(spark, folder, "pages"))
