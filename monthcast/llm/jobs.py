@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthcast.llm import archives, bpe, fingerprints, main_text, mixing, pii, quality
+from monthcast.llm import archives, bpe, fingerprints, main_text, mixing, near_texts, near_vectors, pii, quality
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +44,13 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the article text of every page."""
     return main_text.extract(_table(spark, folder, "pages"))
+
+
+def near_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that share most of their word shingles."""
+    return near_texts.near_copies(_table(spark, folder, "documents"))
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the embeddings that point in nearly the same direction."""
+    return near_vectors.near_vectors(_table(spark, folder, "embeddings"))
