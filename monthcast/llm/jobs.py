@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthcast.llm import archives, bpe, fingerprints, main_text, mixing, near_texts, near_vectors, pii, quality
+from monthcast.llm import archives, bpe, fingerprints, language_model, main_text, mixing, near_texts, near_vectors, pii, quality
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +54,8 @@ def near_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Group the embeddings that point in nearly the same direction."""
     return near_vectors.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a language model learned from most of them."""
+    return language_model.score(_table(spark, folder, "documents"))

@@ -197,3 +197,24 @@ def classify(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> Data
     samples = statistics.where(~held_out()).join(known, "doc_id")
     scored = score(statistics, fit(samples))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """The documents that score at least ``threshold``, with their own columns.
+
+    The model is fitted as in ``classify``; the documents are then read once more and scored
+    where they are, so no text is shuffled.
+    """
+    statistics = stored(with_statistics(docs), "statistics")
+    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("label"))
+    model = fit(statistics.where(~held_out()).join(known, "doc_id"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
+    kind = rows.schema["row"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch):
+                good = pa.array(model.scores(text_statistics(piece.column("text"))) >= threshold)
+                yield pa.RecordBatch.from_arrays([piece.column("row").filter(good)], names=["row"])
+
+    return rows.mapInArrow(run, f"row {kind}").select(*[F.col("row").getField(c).alias(c) for c in docs.columns])
