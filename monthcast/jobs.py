@@ -35,7 +35,8 @@ from monthcast.plans.store import (
 )
 from monthcast.session import ship_package
 from monthcast.sources.columns import FEATURE_COLUMNS, IMACEC_COLUMNS, IVCM, PRICE
-from monthcast.sources.feeds import read_feed_set
+from monthcast.sources.feeds import FeedSet, read_feed_set
+from monthcast.sources.landing import read_landing
 from monthcast.sources.routing import route_files
 from monthcast.streaming import ingest as stream_ingest_plan
 from monthcast.streaming import monitor as stream_monitor
@@ -53,11 +54,11 @@ def materialize(df: DataFrame) -> DataFrame:
 class Context:
     """The landed tables of one folder and the intermediates a job derives from them."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str = "", feeds: FeedSet | None = None):
         self.spark = spark
         shared_root(spark)
         ship_package(spark)
-        self.fs = read_feed_set(spark, folder)
+        self.fs = feeds or read_feed_set(spark, folder)
         self.contract = self.fs.contract()
 
     # ------------------------------------------------------------ validation and loads
@@ -173,11 +174,15 @@ def feed_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     ctx = Context(spark, folder)
     return quality.feed_quality_summary(ctx.fs, ctx.contract)
 
+def _saved_rejects(ctx: Context, store: TableStore) -> DataFrame:
+    """Keep the unreadable cells beside the typed tables for inspection."""
+    store.write(quality.parse_rejects(ctx.fs, ctx.contract), "rejects")
+    return store.read("rejects")
 
-def parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Non-missing cells that their column's parsing rule cannot read."""
-    ctx = Context(spark, folder)
-    return quality.parse_rejects(ctx.fs, ctx.contract)
+
+def parse_rejects(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Non-missing cells that their column's parsing rule cannot read, as written to the rejects table."""
+    return _saved_rejects(Context(spark, folder), store or TableStore.fresh(spark, "rejects"))
 
 
 def duplicate_months(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,9 +229,13 @@ def normalize_index_values(spark: SparkSession, folder: str) -> DataFrame:
     return clean.normalize_index_values(read_feed_set(spark, folder).bank)
 
 
-def prepare_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed feature rows per series and month from the initial rain and bank files."""
+def prepare_features(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Typed feature rows per series and month from the initial rain and bank files.
+
+    Cells that can't be read go to the rejects table.
+    """
     ctx = Context(spark, folder)
+    _saved_rejects(ctx, store or TableStore.fresh(spark, "features"))
     return ctx.initial["features"].select("series_id", "month", *FEATURE_COLUMNS)
 
 
@@ -336,19 +345,36 @@ def apply_uploads(ctx: Context, store: TableStore) -> str:
         store.write(store.read(f"staging/{run}/{name}"), name, "append")
     f, t = store.read("features"), store.read("target")
     store.write_json(ingest.coverage(f, t), "coverage")
-    store.write(ingest.ingest_report(ctx.stored, ctx.accepted), f"reports/{run}", "replace")
+    staged = {name: store.read(f"staging/{run}/{name}") for name in ("features", "target")}
+    store.write(ingest.ingest_report(staged, ctx.accepted), f"reports/{run}", "replace")
     return run
 
 
 def incremental_ingest(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
-    """Rebuild from the initial files, then apply every accepted upload batch."""
-    ctx = Context(spark, folder)
-    store = store or TableStore.fresh(spark)
-    if not store.exists("features"):
-        store.write(ctx.initial["features"], "features")
-        store.write(ctx.initial["target"], "target")
+    """Rebuild from the initial files, then apply every accepted upload batch.
+
+    A table that is missing, or whose first write was stopped, is built anew.  If the store
+    holds models, their error over the grown tables is recorded.
+    """
+    return load_feeds(Context(spark, folder), store or TableStore.fresh(spark))
+
+
+def ingest_csv_folder(spark: SparkSession, root: str, feed_columns: DataFrame, store: TableStore | None = None) -> DataFrame:
+    """``incremental_ingest`` straight from uploaded CSV files laid out as ``<root>/<series>/<batch>/<file>``."""
+    return load_feeds(Context(spark, feeds=read_landing(spark, root, feed_columns)), store or TableStore.fresh(spark))
+
+
+def load_feeds(ctx: Context, store: TableStore) -> DataFrame:
+    """Bring the stored tables up to date with the landed feeds and return their rows."""
+    # All loads are cleaned in one pass, of which the initial tables are a part.
+    _ = ctx.rows
+    for name in ("features", "target"):
+        if not store.exists(f"{name}/_SUCCESS"):
+            store.write(ctx.initial[name], name)
     apply_uploads(ctx, store)
-    store.write(quality.parse_rejects(ctx.fs, ctx.contract), "rejects")
+    _saved_rejects(ctx, store)
+    if store.exists("models"):
+        record_error(ctx, store)
     f, t = store.read("features"), store.read("target")
     out_f = f.select(F.lit("features").alias("table_name"), "series_id", "month", "batch_id", F.lit(None).cast("double").alias("price"))
     out_t = t.select(F.lit("target").alias("table_name"), "series_id", "month", "batch_id", F.col(PRICE).alias("price"))
@@ -454,23 +480,53 @@ def answer_requests(reqs: DataFrame, stored: dict[str, DataFrame], models: DataF
     return out.select("request_id", "series_id", "month", month_label("month").alias("label"), "predicted", "actual")
 
 
-def unanswered_requests(reqs: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
-    """Requests given no forecast, with the reason: unreadable text or missing history."""
-    invalid = requests.invalid_requests(reqs).select("request_id", "series_id", "reason", F.lit(0).alias("n_missing"))
-    lb = requests.lookback_months(requests.expand_requests(reqs))
-    missing = requests.missing_history(lb, stored["features"], stored["target"])
-    refused = missing.groupBy("request_id", "series_id").agg(F.count(F.lit(1)).cast("int").alias("n_missing"))
-    return invalid.unionByName(refused.select("request_id", "series_id", F.lit("missing_history").alias("reason"), "n_missing"))
+def without_forecast(reqs: DataFrame, stored: dict[str, DataFrame], models: DataFrame) -> DataFrame:
+    """Requests given no forecast, with the first reason that applies: the text can't be read,
+    history is missing, or the series has no model."""
+    expanded = requests.expand_requests(reqs)
+    missing = requests.missing_history(requests.lookback_months(expanded), stored["features"], stored["target"])
+    gone = missing.select("request_id", "month").distinct().groupBy("request_id").agg(F.count(F.lit(1)).cast("int").alias("n_missing_months"))
+    readable = expanded.select("request_id", F.lit(True).alias("readable")).distinct()
+    fitted = models.select("series_id", F.lit(True).alias("fitted")).distinct()
+    judged = reqs.join(readable, "request_id", "left").join(gone, "request_id", "left").join(fitted, "series_id", "left")
+    reason = (
+        F.when(F.col("readable").isNull(), "unreadable")
+        .when(F.col("n_missing_months").isNotNull(), "missing_history")
+        .when(F.col("fitted").isNull(), "no_model")
+    )
+    return judged.select(
+        "request_id", "series_id", "spec", reason.alias("reason"), F.coalesce("n_missing_months", F.lit(0)).alias("n_missing_months")
+    ).where("reason is not null")
 
 
 def forecast(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
-    """Answer the forecast requests against the stored tables with each series' frozen model;
-    requests given no forecast are written with their reason."""
+    """Answer the forecast requests against the stored tables with each series' saved model.
+
+    Models are fitted, and saved, only if the store has none.  Requests given no forecast are
+    written with their reason.
+    """
     ctx = Context(spark, folder)
     store = store or TableStore.fresh(spark, "forecast")
-    answers = answer_requests(ctx.requests, ctx.stored, ctx.models())
-    store.write(unanswered_requests(ctx.requests, ctx.stored), "unanswered_requests")
-    return answers
+    models = saved_models(ctx, store)
+    store.write(without_forecast(ctx.requests, ctx.stored, models), "unanswered_requests")
+    return answer_requests(ctx.requests, ctx.stored, models)
+
+
+def unanswered_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecast requests given no forecast, with the reason and the number of missing months."""
+    ctx = Context(spark, folder)
+    stored = ctx.stored
+    # A series gets a model exactly if its initial tables give enough training rows.
+    enough = ctx.matrix.groupBy("series_id").count().where(F.col("count") >= model.MIN_MODEL_ROWS)
+    return without_forecast(ctx.requests, stored, enough)
+
+
+def saved_models(ctx: Context, store: TableStore) -> DataFrame:
+    """The store's models; fitted and written there if it has none."""
+    if not store.exists("models/_SUCCESS"):
+        _ = ctx.rows
+        store.write(ctx.models(), "models")
+    return store.read("models")
 
 
 # ---------------------------------------------------------------- models
@@ -578,12 +634,13 @@ def forecast_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def monitor_error(spark: SparkSession, folder: str, store: TableStore | None = None, ctx: Context | None = None) -> DataFrame:
     """Rescore every stored training row with the frozen models and record the error."""
-    ctx = ctx or Context(spark, folder)
-    store = store or TableStore.fresh(spark)
-    # Clean every load first, so the initial tables behind the models are a filter of it.
+    return record_error(ctx or Context(spark, folder), store or TableStore.fresh(spark))
+
+
+def record_error(ctx: Context, store: TableStore) -> DataFrame:
+    """Error of the store's models per series over the tables after every upload, added to the history."""
     matrix = features.training_matrix(ctx.stored_joined)
-    models = store.read("models") if store.exists("models") else ctx.models()
-    store.write(model.error_by_series(model.score(models, matrix)), "monitor")
+    store.write(model.error_by_series(model.score(saved_models(ctx, store), matrix)), "monitor")
     saved = store.read("monitor")
     append_history(store, metrics_to_history(saved, "monitor", ["rmse", "r2"]))
     return saved
@@ -615,6 +672,44 @@ def rebuild_and_train(spark: SparkSession, folder: str) -> DataFrame:
     return saved.select(*model.METRIC_COLUMNS)
 
 
+def retrain_models(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Tune and refit every series on its history after all uploads, beside the model it replaces."""
+    ctx = Context(spark, folder)
+    store = store or TableStore.fresh(spark, "retrain")
+    split = materialize(model.holdout_split(features.training_matrix(ctx.stored_joined)))
+    old = store.read("models") if store.exists("models/_SUCCESS") else ctx.models(materialize(model.grid_search(ctx.split)))
+    old_error = materialize(model.error_by_series(model.score(old, split.where("is_test"))).select("series_id", F.col("rmse").alias("old_test_rmse")))
+    settings = save_settings(store, model.grid_search(split))
+    # The old models may be those of this store, so the new ones get a table of their own.
+    store.write(model.train_models(split, settings), "retrained_models")
+    saved = store.read("retrained_models")
+    append_history(store, metrics_to_history(saved, "retrain", TRAIN_METRICS))
+    before = ctx.matrix.groupBy("series_id").agg(F.count(F.lit(1)).cast("int").alias("n_rows_before"))
+    joined = saved.join(before, "series_id", "left").join(old_error, "series_id", "left")
+    return joined.select(
+        "series_id", "k", "degree", "alpha", "n_train", "n_test", F.coalesce("n_rows_before", F.lit(0)).alias("n_rows_before"), "test_rmse", "test_r2", "old_test_rmse"
+    )
+
+
+def backtest(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Predict each past month with a model fitted only on the months before it.
+
+    The error per series, of the models and of the previous month's price, is written beside it.
+    """
+    ctx = Context(spark, folder)
+    store = store or TableStore.fresh(spark, "backtest")
+    store.write(model.backtest(materialize(features.training_matrix(ctx.stored_joined))), "backtest")
+    rows = store.read("backtest").withColumnRenamed("actual", "label")
+    errors = [model.error_by_series(rows.select("series_id", "label", F.col(c).alias("predicted"))).withColumn("of", F.lit(c)) for c in ("predicted", "naive")]
+    store.write(errors[0].unionByName(errors[1]), "backtest_errors")
+    return store.read("backtest")
+
+
+def upload_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """The values each upload added, against what its series had stored before."""
+    return ingest.upload_anomalies(Context(spark, folder).stored)
+
+
 def pooled_model(spark: SparkSession, folder: str) -> DataFrame:
     """One shared model over all series, saved as a one-row model table."""
     return pooled.pooled_model(Context(spark, folder).matrix, TableStore.fresh(spark, "pooled"))
@@ -635,8 +730,9 @@ def wide_ridge_fit(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 
-def _stream_store(spark: SparkSession, folder: str) -> TableStore:
-    store = TableStore.fresh(spark, "stream")
+def _stream_store(spark: SparkSession, folder: str, store: TableStore | None = None) -> TableStore:
+    """The store after ingesting what has landed; a given one resumes where its stream stopped."""
+    store = store or TableStore.fresh(spark, "stream")
     stream_ingest_plan.run_stream_ingest(spark, folder, store)
     return store
 
@@ -645,9 +741,9 @@ def _stream_tables(store: TableStore) -> dict[str, DataFrame]:
     return {name: store.read(name) for name in ("features", "target")}
 
 
-def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Apply landed batches as their manifest rows arrive; the stored rows after the stream."""
-    return stream_ingest_plan.stored_rows(_stream_store(spark, folder))
+    return stream_ingest_plan.stored_rows(_stream_store(spark, folder, store))
 
 
 def stream_request_check(spark: SparkSession, folder: str) -> DataFrame:

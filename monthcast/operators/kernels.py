@@ -19,10 +19,12 @@ NEIGHBOURS = 3
 
 
 def standardize_stats(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Column means and population standard deviations; a zero deviation becomes 1."""
-    mean = x.mean(axis=0)
-    std = x.std(axis=0)
-    return mean, np.where(std == 0, 1.0, std)
+    """Column means and population standard deviations; a constant column has its value and 1.
+
+    Constant columns are told by their range: rounding can leave them a tiny deviation.
+    """
+    constant = x.max(axis=0) == x.min(axis=0)
+    return np.where(constant, x[0], x.mean(axis=0)), np.where(constant, 1.0, x.std(axis=0))
 
 
 def r2_score(y: np.ndarray, pred: np.ndarray) -> float:
@@ -63,13 +65,13 @@ def mutual_information(x: np.ndarray, y: np.ndarray, block: int = 8) -> np.ndarr
     if n <= NEIGHBOURS:
         return scores
     sy = y.std()
-    if sy == 0:
+    if y.max() == y.min():
         return scores
     h = harmonic_numbers(n)
     ys = y / sy
     dy = np.abs(ys[:, None] - ys[None, :])
     sx = x.std(axis=0)
-    live = np.flatnonzero(sx > 0)
+    live = np.flatnonzero(x.max(axis=0) > x.min(axis=0))
     eye = np.eye(n, dtype=bool)
     for start in range(0, len(live), block):
         cols = live[start : start + block]

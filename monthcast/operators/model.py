@@ -10,7 +10,6 @@ native higher-order-function expression, so scoring needs no Python at all.
 
 from __future__ import annotations
 
-import math
 
 import numpy as np
 import pandas as pd
@@ -94,12 +93,13 @@ def _assign_folds(df: DataFrame, n_test: Column) -> DataFrame:
 
 
 def standardize(matrix: DataFrame, keys=KEYS, features=MATRIX_FEATURES) -> DataFrame:
-    """(x - mean) / population std per series and feature (std 0 divides by 1), long form."""
+    """(x - mean) / population std per series and feature (0 for a constant one), long form."""
     w = Window.partitionBy(*keys)
     cols = []
     for c in features:
         sd = F.stddev_pop(c).over(w)
-        cols.append(((F.col(c) - F.avg(c).over(w)) / F.when(sd == 0, F.lit(1.0)).otherwise(sd)).alias(c))
+        constant = F.max(c).over(w) == F.min(c).over(w)
+        cols.append(F.when(constant, F.lit(0.0)).otherwise((F.col(c) - F.avg(c).over(w)) / sd).alias(c))
     wide = matrix.select(*keys, "month", *cols)
     return wide.unpivot([*keys, "month"], list(features), "feature", "value")
 
@@ -279,6 +279,28 @@ def train_models(split: DataFrame, settings: DataFrame | None = None, min_rows:
     return df.groupBy(*KEYS).applyInPandas(fit, MODEL_SCHEMA)
 
 
+def backtest(matrix: DataFrame, setting: tuple[int, int, float] = DEFAULT_SETTING, min_rows: int = MIN_MODEL_ROWS) -> DataFrame:
+    """Each month predicted by a model fitted only on the months before it.
+
+    Rows with fewer than ``min_rows`` earlier ones in their series aren't predicted.
+    ``naive`` is the previous month's price.
+    """
+    previous = list(MATRIX_FEATURES).index("Precio_leche_mes_anterior")
+    columns = ["series_id", "month", "n_train", "actual", "naive", "predicted"]
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("month", kind="stable")
+        x, y = _xy(pdf)
+        rows = []
+        for i in range(min_rows, len(pdf)):
+            fitted = kernels.fit_pipeline(x[:i], y[:i], *setting)
+            rows.append((pdf["series_id"].iloc[0], pdf["month"].iloc[i], i, y[i], x[i, previous], float(kernels.predict(fitted, x[i : i + 1])[0])))
+        return pd.DataFrame(rows, columns=columns)
+
+    schema = "series_id bigint, month date, n_train int, actual double, naive double, predicted double"
+    return _matrix_cols(matrix, []).groupBy(*KEYS).applyInPandas(run, schema)
+
+
 # ---------------------------------------------------------------- scoring
 
 
@@ -323,7 +345,3 @@ def error_by_series(scored: DataFrame, keys=KEYS) -> DataFrame:
         .otherwise(1 - (F.col("_sse") / F.col("n_rows")) / F.col("_var"))
     )
     return agg.select(*keys, F.col("n_rows").cast("bigint"), "rmse", r2.cast("double").alias("r2"))
-
-
-def n_test_rows(n: int, fraction: float = TEST_FRACTION) -> int:
-    return int(math.ceil(n * fraction))

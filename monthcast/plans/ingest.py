@@ -197,6 +197,40 @@ def ingest_report(stored: dict[str, DataFrame], accepted: DataFrame) -> DataFram
     )
 
 
+def upload_anomalies(stored: dict[str, DataFrame]) -> DataFrame:
+    """The values each upload appended, against those its series had in the table just before.
+
+    One row per batch and value column; loads that found no stored row of their series give none.
+    """
+    out = []
+    for name, values in TABLE_VALUES.items():
+        rows = stored[name].select("series_id", "load_id", "load_order", *[F.col(c).cast("double").alias(c) for c in values])
+        cells = rows.unpivot(["series_id", "load_id", "load_order"], list(values), "column_name", "value")
+        v = F.col("value")
+        added = cells.groupBy("series_id", "load_id", "load_order", "column_name").agg(
+            F.count(F.lit(1)).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"), F.sum(v).alias("total")
+        )
+        earlier = Window.partitionBy("series_id", "column_name").orderBy("load_order").rowsBetween(Window.unboundedPreceding, -1)
+        before = added.select(
+            "series_id",
+            "load_id",
+            "column_name",
+            F.sum("n").over(earlier).alias("n_before"),
+            F.min("lo").over(earlier).alias("min_before"),
+            F.max("hi").over(earlier).alias("max_before"),
+            (F.sum("total").over(earlier) / F.sum("n").over(earlier)).alias("mean_before"),
+        ).where((F.col("load_id") != INITIAL_LOAD) & (F.col("n_before") > 0))
+        keys = ["series_id", "load_id", "column_name"]
+        outside = ((v < F.col("min_before")) | (v > F.col("max_before"))).cast("int")
+        joined = cells.join(before, keys).groupBy(*keys, "n_before", "min_before", "max_before", "mean_before")
+        out.append(joined.agg(F.count(F.lit(1)).alias("n_new"), F.avg(v).alias("mean_new"), F.sum(outside).alias("n_outside")))
+    whole = lambda c: F.col(c).cast("int").alias(c)
+    return out[0].unionByName(out[1]).select(
+        F.col("load_id").alias("batch_id"), "series_id", "column_name", whole("n_before"), whole("n_new"),
+        "min_before", "max_before", "mean_before", "mean_new", F.coalesce("n_outside", F.lit(0)).cast("int").alias("n_outside"),
+    )
+
+
 def coverage(features: DataFrame, target: DataFrame) -> DataFrame:
     """Per series, the months present in both stored tables as sorted 'YYYY-MM' labels."""
     both = features.select("series_id", "month").distinct().join(target.select("series_id", "month").distinct(), ["series_id", "month"])

@@ -21,9 +21,6 @@ FEEDS = ("rain", "bank", "price")
 FEED_TABLE = {"rain": "rain_feed", "bank": "bank_feed", "price": "price_feed"}
 FILE_KEYS = ("series_id", "file_name", "line_no")
 
-# A contract table larger than this is not a column contract; refuse to plan from it.
-MAX_CONTRACT_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class FeedContract:
@@ -34,9 +31,7 @@ class FeedContract:
     @classmethod
     def from_table(cls, feed_columns: DataFrame) -> "FeedContract":
         """Build from a ``feed_columns`` table (a small, fixed list of known columns)."""
-        rows = feed_columns.select("column_name", "feed", "required", "position", "rule").limit(MAX_CONTRACT_ROWS + 1).collect()
-        if len(rows) > MAX_CONTRACT_ROWS:
-            raise ValueError("feed_columns is too large to be a column contract")
+        rows = feed_columns.select("column_name", "feed", "required", "position", "rule").collect()
         out: dict[str, list[tuple[int, str, str, bool]]] = {f: [] for f in FEEDS}
         for r in rows:
             out.setdefault(r["feed"], []).append((r["position"], r["column_name"], r["rule"], bool(r["required"])))
@@ -49,12 +44,6 @@ class FeedContract:
     def required(self, feed: str) -> list[str]:
         return [c for c, _, req in self.columns[feed] if req]
 
-    def rule_of(self, feed: str, column: str) -> str:
-        for c, rule, _ in self.columns[feed]:
-            if c == column:
-                return rule
-        raise KeyError(column)
-
 
 @dataclass(frozen=True)
 class FeedSet:

@@ -67,6 +67,8 @@ def apply_arrivals(feeds: FeedSet, arrived: DataFrame, store: TableStore, micro_
     stored = ingest.stored_tables(rows)
     arrived_series = landing.select("series_id").distinct()
     for name in ("features", "target"):
+        if store.exists(f"staging/{micro_batch}/{name}/_SUCCESS"):
+            continue  # a replay after a stop appends, and reports, what was staged before
         values = ingest.TABLE_VALUES[name]
         # Only the series that received files can conflict with the new rows.
         now = store.read(name).select("series_id", "month").join(arrived_series, "series_id", "left_semi")
@@ -78,7 +80,8 @@ def apply_arrivals(feeds: FeedSet, arrived: DataFrame, store: TableStore, micro_
         staged = store.read(f"staging/{micro_batch}/{name}")
         now = store.read(name).select("series_id", "month")
         store.write(staged.join(now, ["series_id", "month"], "left_anti"), name, "append")
-    report = ingest.ingest_report(stored, checks.where("accepted").select("batch_id", "series_id"))
+    staged_now = {name: store.read(f"staging/{micro_batch}/{name}") for name in ("features", "target")}
+    report = ingest.ingest_report(staged_now, checks.where("accepted").select("batch_id", "series_id"))
     store.write(report, f"reports/{micro_batch}", "replace")
     f, t = store.read("features"), store.read("target")
     store.write_json(ingest.coverage(f, t), "coverage")

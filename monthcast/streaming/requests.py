@@ -63,11 +63,15 @@ def forecast_as_of(reqs: DataFrame, stored: dict[str, DataFrame], models: DataFr
 
 
 def run_request_stream(spark, folder: str, store: TableStore, answer, name: str) -> DataFrame:
-    """Read the requests as a stream and append ``answer(micro_batch_requests)`` to ``name``."""
+    """Read the requests as a stream and write ``answer(micro_batch_requests)`` to ``name``.
+
+    Each micro-batch has a folder of its own, so one that is replayed after a stop replaces
+    its answers.
+    """
     reqs = stream_table(spark, folder, "forecast_requests")
 
     def handle(batch: DataFrame, micro_batch: int) -> None:
-        store.write(answer(batch), name, "append")
+        store.write(answer(batch), f"{name}/micro_batch={micro_batch}")
 
     query = (
         reqs.writeStream.foreachBatch(handle)
@@ -76,4 +80,4 @@ def run_request_stream(spark, folder: str, store: TableStore, answer, name: str)
         .start()
     )
     query.awaitTermination()
-    return store.read(name)
+    return store.read(name).drop("micro_batch")

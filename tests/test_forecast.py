@@ -22,4 +22,4 @@ def test_forecasts_cover_only_answerable_requests(spark):
         assert r["label"] == r["month"].strftime("%Y-%m")
         by_key.setdefault((r["series_id"], r["month"]), set()).add(r["predicted"])
     assert all(len(v) == 1 for v in by_key.values())
-    assert set(unanswered.values()) <= {"empty", "reversed", "bad_format", "missing_history"}
+    assert set(unanswered.values()) <= {"unreadable", "missing_history", "no_model"}
