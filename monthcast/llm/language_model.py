@@ -1,9 +1,10 @@
 """Scoring texts by a language model of word pairs, learned from the corpus itself.
 
 A word's probability mixes how often it followed the word before it with how common it is
-at all; words outside the table of common ones are spelled letter by letter.  The pair counts
-grow with the corpus, so they are never brought together: tokens are dealt out by their
-word, and each share builds a compact trie of its pairs and scores its own tokens with it.
+at all.  The words outside the table of common ones are equally likely, and all words never
+seen in training count as one of them.  The pair counts grow with the corpus, so they are
+never brought together: tokens are dealt out by their word, and each share builds a compact
+trie of its pairs and scores its own tokens with it.
 """
 
 from __future__ import annotations
@@ -27,23 +28,6 @@ MERGE_WORDS = 2_000_000
 LEAST_BACK = 0.8
 
 _U = np.uint64
-KINDS = 64
-SPELLINGS = KINDS**3
-
-
-def _byte_kinds() -> np.ndarray:
-    """Letters are kinds of their own, A-Z read as a-z; other bytes share the rest.  Kind 0 is the end of a word."""
-    kinds = np.full(256, 28)
-    kinds[48:58] = 27
-    kinds[97:123] = kinds[65:91] = np.arange(1, 27)
-    for kind, mark in enumerate(".,", 29):
-        kinds[ord(mark)] = kind
-    kinds[128:] = 31 + np.arange(128) % 33
-    return kinds
-
-
-_KIND = _byte_kinds()
-_ALIKE = np.log10(np.bincount(_KIND, minlength=KINDS)[_KIND] / np.where((np.arange(256) >= 65) & (np.arange(256) < 123) & (_KIND < 27), 2, 1))
 END = int(mix(np.array([0x656E64], dtype=_U))[0])
 
 
@@ -58,10 +42,10 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
 
 
 def _counted(docs: DataFrame, shares: int) -> DataFrame:
-    """Training words with their counts by hash share, and how often each kind of letter follows two others in different words."""
+    """Training words with their counts, by hash share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts, letters = [np.zeros(0, _U)], [np.zeros(0, np.int64)], np.zeros(SPELLINGS, dtype=np.int64)
+        words, counts = [np.zeros(0, _U)], [np.zeros(0, np.int64)]
 
         def packed() -> pa.RecordBatch:
             every, total = _summed(words, counts)
@@ -69,9 +53,8 @@ def _counted(docs: DataFrame, shares: int) -> DataFrame:
             order = np.argsort(share, kind="stable")
             bounds = np.searchsorted(share[order], np.arange(shares + 1))
             rows = [(s, every[order[a:b]].tobytes(), total[order[a:b]].tobytes()) for s, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
-            rows.append((-1 - TaskContext.get().partitionId(), b"", letters.tobytes()))
             kinds = (pa.int32(), pa.binary(), pa.binary())
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["share", "words", "counts"])
+            return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=["share", "words", "counts"])
 
         for batch in batches:
             for piece in slices(batch):
@@ -79,74 +62,56 @@ def _counted(docs: DataFrame, shares: int) -> DataFrame:
                 starts, ends, first = word_spans(joined, offsets)
                 learn = ~piece.column("held_out").to_numpy(zero_copy_only=False)
                 mine = np.repeat(learn, np.diff(first))
-                starts, ends = starts[mine], ends[mine]
-                every, at, total = np.unique(span_hashes(joined, starts, ends), return_index=True, return_counts=True)
+                every, total = np.unique(span_hashes(joined, starts[mine], ends[mine]), return_counts=True)
                 words += [every, np.array([END], _U)]
                 counts += [total, np.array([learn.sum()])]
-                letters += np.bincount(_spelled(joined, starts[at], ends[at])[0], minlength=SPELLINGS)
                 if sum(map(len, words)) > MERGE_WORDS:
                     every, total = _summed(words, counts)
                     words, counts = [every], [total]
                     if len(every) > MERGE_WORDS // 2:
                         yield packed()
-                        words, counts, letters = [np.zeros(0, _U)], [np.zeros(0, np.int64)], np.zeros(SPELLINGS, dtype=np.int64)
+                        words, counts = [np.zeros(0, _U)], [np.zeros(0, np.int64)]
         yield packed()
 
     return docs.mapInArrow(run, "share int, words binary, counts binary")
 
 
-def _spelled(joined: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words letter by letter with their ends: codes of (kind, the two kinds before it), each letter's place, and where words end."""
-    lengths = ends - starts + 1
-    last = np.cumsum(lengths) - 1
-    places = np.repeat(starts - (last + 1 - lengths), lengths) + np.arange(lengths.sum())
-    places[last] = starts
-    now = _KIND[joined[places]]
-    now[last] = 0
-    codes = now.copy()
-    codes[1:] += KINDS * now[:-1]
-    # An end of a word says nothing of the letters before it to the next word.
-    earlier = np.zeros_like(now)
-    earlier[2:] = now[:-2]
-    earlier[(last[:-1] + 1)] = 0
-    return codes + KINDS * KINDS * earlier, places, last
-
-
-def _totals(table: pa.Table) -> pa.Table:
-    """Of one share: number of tokens, of different words, and the words that could be common ones."""
-    share = table.column("share")[0].as_py()
-    if share < 0:
-        sums = sum(np.frombuffer(b, dtype=np.int64) for b in table.column("counts").to_pylist())
-        rows = (share, 0, 0, 0, b"", sums.tobytes())
-    else:
-        words, counts = _summed(*([np.frombuffer(b, dtype=t) for b in table.column(c).to_pylist()] for c, t in (("words", _U), ("counts", np.int64))))
-        top = np.lexsort((words, -counts))[:COMMON_WORDS]
-        top = top[counts[top] > 0]
-        rows = (share, int(counts.sum()), int(np.count_nonzero(counts)), int(np.count_nonzero(counts == 1)), words[top].tobytes(), counts[top].tobytes())
-    kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
-    return pa.table([pa.array([x], k) for x, k in zip(rows, kinds)], names=["share", "tokens", "different", "once", "words", "counts"])
+def _levels(table: pa.Table) -> pa.Table:
+    """One share's words by level of frequency, eight levels to a doubling; level 0 holds the words seen once.
+
+    The words themselves are listed as long as they could belong to the common ones.
+    """
+    words, counts = _summed(*([np.frombuffer(b, dtype=t) for b in table.column(c).to_pylist()] for c, t in (("words", _U), ("counts", np.int64))))
+    words, counts = words[counts > 0], counts[counts > 0]
+    order = np.argsort(-counts, kind="stable")
+    words, counts = words[order], counts[order]
+    levels, begin, different = np.unique(-np.floor(8 * np.log2(counts)).astype(np.int32), return_index=True, return_counts=True)
+    ends = begin + different
+    listed = [(b, e) if level and e <= COMMON_WORDS else (0, 0) for level, b, e in zip(levels.tolist(), begin, ends)]
+    columns = (
+        pa.array(-levels, pa.int32()),
+        pa.array([int(counts[b:e].sum()) for b, e in zip(begin, ends)], pa.int64()),
+        pa.array(different, pa.int64()),
+        *(pa.array([x[b:e].tobytes() for b, e in listed], pa.binary()) for x in (words, counts)),
+    )
+    return pa.table(columns, names=["level", "tokens", "different", "words", "counts"])
 
 
 class WordTable:
-    """What every task knows: the totals, the COMMON_WORDS most frequent words, and a spelling model for the others.
+    """What every task knows: the totals, and the most frequent words with their counts.
 
-    ``once`` is the number of words seen once.
+    A common word's probability is (count + 1) / (tokens + different + 1).  The other words, and
+    one more for all that were never seen, share what is left evenly.
     """
 
-    def __init__(self, tokens: int, different: int, once: int, words: np.ndarray, counts: np.ndarray, letters: np.ndarray):
+    def __init__(self, tokens: int, different: int, words: np.ndarray, counts: np.ndarray):
         order = np.argsort(words)
         self.tokens, self.different = tokens, different
         self.words, self.counts = words[order], counts[order]
-        triples = letters.reshape(KINDS, KINDS, KINDS).astype(float)
-        ones = triples.sum(axis=(0, 1)) + 0.5
-        twos = triples.sum(axis=0)
-        likely = (twos + 4 * ones / ones.sum()) / (twos.sum(axis=1, keepdims=True) + 4)
-        self.step = np.log10((triples + 4 * likely) / (triples.sum(axis=2, keepdims=True) + 4)).ravel()
-        # As many tokens of a new text are unseen words as there are words seen once (Good-Turing).
-        unseen = min((once + 1) / (tokens + 2), 0.5)
-        rare = max(tokens - int(counts.sum()), 0) / (tokens + 1)
-        self.rest = np.log10(unseen + (1 - unseen) * rare)
-        self.common = np.log10((1 - unseen) * np.maximum(self.counts, 1) / (tokens + 1))
+        everything = tokens + different + 1
+        others = different - len(words) + 1
+        self.rest = np.log10((everything - int(counts.sum()) - len(words)) / others / everything)
+        self.common = np.log10((self.counts + 1) / everything)
 
     def ranks(self, hashes: np.ndarray) -> np.ndarray:
         """Position of each word among the common ones, or -1."""
@@ -159,21 +124,16 @@ class WordTable:
 def learn(docs: DataFrame, shares: int) -> WordTable:
     """Count the words of all training documents.
 
-    Spark counts in shares; the driver merges each share's most frequent words into one table
-    of COMMON_WORDS.
+    Common words are those of the highest levels of frequency that hold at most COMMON_WORDS
+    words together; no others are brought to the driver.
     """
-    known = stored(_counted(docs, shares).groupBy("share").applyInArrow(_totals, "share int, tokens long, different long, once long, words binary, counts binary"), "word-counts")
-    tokens, different, once = known.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "different", "once")]).first()
-    words, counts, letters = np.zeros(0, _U), np.zeros(0, np.int64), np.zeros(SPELLINGS, np.int64)
-    for row in known.select("share", "words", "counts").toLocalIterator():
-        new = np.frombuffer(row["counts"], dtype=np.int64)
-        if row["share"] < 0:
-            letters = letters + new
-            continue
-        words, counts = np.concatenate([words, np.frombuffer(row["words"], dtype=_U)]), np.concatenate([counts, new])
-        top = np.lexsort((words, -counts))[:COMMON_WORDS]
-        words, counts = words[top], counts[top]
-    return WordTable(tokens, different, once, words, counts, letters)
+    known = stored(_counted(docs, shares).groupBy("share").applyInArrow(_levels, "level int, tokens long, different long, words binary, counts binary"), "word-counts")
+    levels = known.groupBy("level").agg(F.sum("tokens").alias("tokens"), F.sum("different").alias("different")).orderBy(F.desc("level")).collect()
+    reached = np.cumsum([r["different"] for r in levels])
+    common = [r["level"] for r, n in zip(levels, reached) if r["level"] > 0 and n <= COMMON_WORDS]
+    rows = known.where(F.col("level") >= common[-1]).select("words", "counts").collect() if common else []
+    words, counts = (np.frombuffer(b"".join(r[c] for r in rows), dtype=t) for c, t in (("words", _U), ("counts", np.int64)))
+    return WordTable(sum(r["tokens"] for r in levels), sum(r["different"] for r in levels), words, counts)
 
 
 def _deal(docs: DataFrame, table, shares: int) -> DataFrame:
@@ -190,17 +150,11 @@ def _deal(docs: DataFrame, table, shares: int) -> DataFrame:
                 joined, offsets = text_bytes(piece.column("text"))
                 starts, ends, first = word_spans(joined, offsets)
                 n, hashes = len(first) - 1, span_hashes(joined, starts, ends)
-                codes, places, last = _spelled(joined, starts, ends)
-                steps = known.step[codes] - _ALIKE[joined[places]]
-                steps[last] = known.step[codes[last]]
-                steps = np.concatenate([[0.0], np.cumsum(steps)])
-                spelled = steps[last + 1] - steps[np.append(0, last[:-1] + 1)[: len(last)]] + known.rest
                 # Each text is its words between two end tokens.
                 tokens = np.insert(hashes, first[1:], _U(END))
-                own = np.insert(spelled, first[1:], 0.0)
                 owner = np.repeat(np.arange(n), np.diff(first) + 1)
                 rank = known.ranks(tokens)
-                low = np.where(rank >= 0, known.common[rank] if len(known.common) else 0.0, own)
+                low = np.where(rank >= 0, known.common[rank] if len(known.common) else 0.0, known.rest)
                 begin = first[:-1] + np.arange(n)
                 before, rank_before = np.empty_like(tokens), np.empty_like(rank)
                 before[1:], rank_before[1:] = tokens[:-1], rank[:-1]
@@ -289,7 +243,7 @@ def score(docs: DataFrame) -> DataFrame:
 
     ``score`` is the log10 probability of the whole text under the pair model, ``base_score``
     that under word counts with one added.  Both learn from the documents that aren't held
-    out.  Null reads as an empty text, which is one end token; repeated rows are each scored,
+    out, and read all words never seen there as one word.  Null reads as an empty text, which is one end token; repeated rows are each scored,
     and count as often as they occur.
     """
     spark = docs.sparkSession
