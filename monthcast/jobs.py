@@ -751,19 +751,24 @@ def stream_request_check(spark: SparkSession, folder: str) -> DataFrame:
     store = _stream_store(spark, folder)
     tables = _stream_tables(store)
     return stream_requests.run_request_stream(
-        spark, folder, store, lambda reqs: stream_requests.check_as_of(reqs, tables), "request_checks"
+        spark, folder, store, {"request_checks": lambda reqs: stream_requests.check_as_of(reqs, tables)}, "request_checks"
     )
 
 
-def stream_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Forecasts for requests read as a stream, from the history stored at each request's time."""
+def stream_forecast(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Forecasts for requests read as a stream, from the history stored at each request's time.
+
+    Refused and invalid requests go to ``stream_unanswered``.
+    """
     ctx = Context(spark, folder)
-    store = _stream_store(spark, folder)
+    store = _stream_store(spark, folder, store)
     tables = _stream_tables(store)
     models = ctx.models()
-    return stream_requests.run_request_stream(
-        spark, folder, store, lambda reqs: stream_requests.forecast_as_of(reqs, tables, models), "stream_forecasts"
-    )
+    answers = {
+        "stream_forecasts": lambda reqs: stream_requests.forecast_as_of(reqs, tables, models),
+        "stream_unanswered": lambda reqs: stream_requests.unanswered_as_of(reqs, tables),
+    }
+    return stream_requests.run_request_stream(spark, folder, store, answers, "stream_forecasts")
 
 
 def stream_monitor_error(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,13 +60,14 @@ def files_with_gaps(feeds: FeedSet, contract: FeedContract) -> DataFrame:
     Copies of a line cannot change the answer, so no de-duplication is needed and
     the aggregate combines on the map side.  A required column absent from the
     header is NULL in every row and counts as a gap, which gives the same verdict
-    as the missing-column check.
+    as the missing-column check.  Only files of the manifest are read closely.
     """
+    wanted = feeds.landing.select("file_name")
     frames = []
     for feed in FEEDS:
         req = contract.required(feed)
         row_gap = F.exists(F.array(*[F.col(c) for c in req]), is_missing)
-        frames.append(feeds.feed(feed).groupBy("file_name").agg(F.bool_or(row_gap).alias("has_gap")))
+        frames.append(feeds.feed(feed).join(wanted, "file_name", "left_semi").groupBy("file_name").agg(F.bool_or(row_gap).alias("has_gap")))
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
@@ -75,12 +76,13 @@ def validate_batches(feeds: FeedSet, contract: FeedContract | None = None, origi
     too_few_files, not_csv, bad_columns, missing_feed."""
     contract = contract or feeds.contract()
     landing = feeds.landing if origin is None else feeds.landing.where(F.col("origin") == origin)
+    judged = FeedSet(feeds.rain, feeds.bank, feeds.price, landing, feeds.feed_columns)
     lacking = (
-        check_required_columns(FeedSet(feeds.rain, feeds.bank, feeds.price, landing, feeds.feed_columns), contract)
+        check_required_columns(judged, contract)
         .groupBy("file_name")
         .agg(F.count(F.lit(1)).alias("n_lacking"))
     )
-    gaps = files_with_gaps(feeds, contract)
+    gaps = files_with_gaps(judged, contract)
     files = (
         landing.select(
             "file_name", "batch_id", "series_id", "uploaded_at", feed_of_header(F.col("header")).alias("feed")

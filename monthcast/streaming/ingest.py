@@ -7,6 +7,9 @@ validates upload batches, cleans every batch on its own and appends only
 order of arrival time then batch id, which is the same as keeping, per
 (table, series, month), the row of the earliest batch.
 
+The files of one upload batch may arrive in several micro-batches.  Each time some arrive,
+the batch is judged anew with all its files so far, so it is applied once it is complete.
+
 Restart safety: the stream's checkpoint records which manifest files were
 processed, new rows are staged under the micro-batch id before they are
 appended, and an append skips anything already stored, so replaying a
@@ -52,9 +55,12 @@ def _empty_tables(spark: SparkSession, store: TableStore, feeds: FeedSet) -> Non
 
 
 def apply_arrivals(feeds: FeedSet, arrived: DataFrame, store: TableStore, micro_batch: int) -> None:
-    """Apply the batches whose manifest rows are in ``arrived`` to the stored tables."""
+    """Apply the batches with manifest rows in ``arrived``, with all their files so far, to the stored tables."""
     contract = feeds.contract()
-    landing = arrived.select("file_name", "batch_id", "series_id", "origin", "uploaded_at", "header")
+    now = arrived.select("file_name", "batch_id", "series_id", "origin", "uploaded_at", "header")
+    store.write(now, f"arrived/micro_batch={micro_batch}")
+    touched = store.read(f"arrived/micro_batch={micro_batch}").select("batch_id").distinct()
+    landing = store.read("arrived").drop("micro_batch").join(touched, "batch_id", "left_semi")
     batch_feeds = FeedSet(feeds.rain, feeds.bank, feeds.price, landing, feeds.feed_columns)
     checks = validate.validate_batches(batch_feeds, contract, origin=None)
     per_batch = landing.groupBy("series_id", "batch_id").agg(

@@ -62,16 +62,23 @@ def forecast_as_of(reqs: DataFrame, stored: dict[str, DataFrame], models: DataFr
     )
 
 
-def run_request_stream(spark, folder: str, store: TableStore, answer, name: str) -> DataFrame:
-    """Read the requests as a stream and write ``answer(micro_batch_requests)`` to ``name``.
+def unanswered_as_of(reqs: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
+    """The requests that get no forecast: invalid ones with their reason, and those refused for missing history."""
+    reasons = requests.parse_requests(reqs).select("request_id", "reason")
+    return check_as_of(reqs, stored).where("status <> 'ok'").join(reasons, "request_id")
 
-    Each micro-batch has a folder of its own, so one that is replayed after a stop replaces
+
+def run_request_stream(spark, folder: str, store: TableStore, answers: dict, name: str) -> DataFrame:
+    """Read the requests as a stream and write what each function of ``answers`` returns to the table of its name.
+
+    The table ``name`` is returned.  Each micro-batch has a folder of its own, so one that is replayed after a stop replaces
     its answers.
     """
     reqs = stream_table(spark, folder, "forecast_requests")
 
     def handle(batch: DataFrame, micro_batch: int) -> None:
-        store.write(answer(batch), f"{name}/micro_batch={micro_batch}")
+        for table, answer in answers.items():
+            store.write(answer(batch), f"{table}/micro_batch={micro_batch}")
 
     query = (
         reqs.writeStream.foreachBatch(handle)

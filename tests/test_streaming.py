@@ -41,3 +41,27 @@ def test_replayed_micro_batch_appends_nothing(spark):
     feeds = jobs.read_feed_set(spark, folder)
     stream_ingest.apply_arrivals(feeds, feeds.landing, store, micro_batch=0)
     assert keys(stream_ingest.stored_rows(store)) == before
+
+
+def test_batch_split_over_two_micro_batches_is_applied_once_complete(spark):
+    feeds = jobs.read_feed_set(spark, data_dir("sf0.001"))
+    whole, split = TableStore.fresh(spark, "stream-whole"), TableStore.fresh(spark, "stream-split")
+    for store in (whole, split):
+        stream_ingest._empty_tables(spark, store, feeds)
+    stream_ingest.apply_arrivals(feeds, feeds.landing, whole, micro_batch=0)
+    rain = F.array_contains("header", "date")
+    stream_ingest.apply_arrivals(feeds, feeds.landing.where(rain), split, micro_batch=0)
+    assert keys(stream_ingest.stored_rows(split)) == []
+    stream_ingest.apply_arrivals(feeds, feeds.landing.where(~rain), split, micro_batch=1)
+    assert keys(stream_ingest.stored_rows(split)) == keys(stream_ingest.stored_rows(whole)) != []
+
+
+def test_stream_forecast_reports_unanswered_requests(spark):
+    folder = data_dir("sf0.001")
+    store = TableStore.fresh(spark, "stream-requests")
+    answered = {r.request_id for r in jobs.stream_forecast(spark, folder, store).select("request_id").collect()}
+    unanswered = store.read("stream_unanswered").collect()
+    every = {r.request_id for r in spark.read.parquet(f"{folder}/forecast_requests.parquet").select("request_id").collect()}
+    assert {r.request_id for r in unanswered}.isdisjoint(answered)
+    assert {r.request_id for r in unanswered} | answered <= every
+    assert all((r.reason is not None) == (r.status == "invalid") for r in unanswered) and unanswered
