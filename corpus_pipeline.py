@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode the texts and decode them again."""
-    return bpe.round_trip(docs)
+    """Encode the texts into token ids."""
+    return bpe.encode(docs)
 
 
 STAGES = [

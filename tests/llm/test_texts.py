@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from monthcast.llm import bpe, fingerprints, language_model, mixing, near_texts, pii, quality, words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, spans int"
@@ -143,6 +144,15 @@ def test_bpe_equals_the_tokenizers_library(docs):
     assert texts[0] == theirs.decode(theirs.encode(made_up_texts()[0], add_special_tokens=False).ids, skip_special_tokens=False)
 
 
+def test_last_stage_of_the_pipeline_returns_token_ids(spark, docs):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("no vocabulary files")
+    encoder = bpe.WordBpe(bpe.vocabulary_text())
+    expected = sorted((str(r.doc_id), encoder.encode(r.text or "")) for r in docs.collect())
+    encoded = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
+    assert sorted((str(r.doc_id), bytes(r.ids)) for r in encoded) == expected
+
+
 def test_personal_data(spark):
     # Addresses and numbers are invented.
     cases = {
