@@ -2,7 +2,8 @@
 
 Token totals per (source, language, topic) are raked until their sums meet a target for
 every source, language and topic.  The result is one factor per source, per language and
-per topic; a document's chance to be sampled is in proportion to the product of its three.
+per topic; a document's chance to be sampled is the product of its three, and at most 1.
+Classes too small to meet their target are kept whole, and the others share the rest.
 """
 
 from __future__ import annotations
@@ -20,6 +21,10 @@ from monthcast.session import ship_package
 
 TOPIC_BITS = 3
 TEMPER = 0.9
+#: Share of all tokens that a sample keeps.
+KEEP = 2 / 3
+#: Factor of classes that are kept whole, and the least and largest factor of all others.
+WHOLE, LEAST, LARGEST = 1e100, 1e-40, 1e40
 DIMENSIONS = ("source", "lang", "topic")
 
 
@@ -63,7 +68,7 @@ def with_traits(docs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Mixture:
-    """One factor per class of each dimension; the largest product over all cells is 1."""
+    """One factor per class of each dimension; products above 1 count as 1."""
 
     factors: tuple[dict, dict, dict]
 
@@ -80,12 +85,81 @@ def tempered(totals: np.ndarray, temper: float = TEMPER) -> np.ndarray:
     return powers / max(powers.sum(), 1e-300)
 
 
-def rake(cells: list[tuple[str, str, int, float]], targets: tuple[Mapping | None, ...] = (None, None, None), rounds: int = 200, within: float = 1e-6) -> Mixture:
+def _filled(goals: np.ndarray, room: np.ndarray, amount: float) -> tuple[np.ndarray, np.ndarray]:
+    """``amount`` dealt out by ``goals``, but to no class more than its ``room``; and which classes are full."""
+    full = room <= 0
+    while True:
+        left = amount - room[full].sum()
+        parts = np.where(full, room, left * goals / max(goals[~full].sum(), 1e-300))
+        more = ~full & (parts >= room * (1 - 1e-12))
+        if not more.any():
+            return parts, full
+        full |= more
+
+
+def _capped(tokens: np.ndarray, others: np.ndarray, codes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The factor of each class with which its cells keep ``wanted`` tokens, when no chance exceeds 1.
+
+    ``others`` is the product of each cell's other factors.  Cells reach 1 in the order of that
+    product, so the factor follows from how many of them do.
+    """
+    order = np.lexsort((-others, codes))
+    t, r, c = tokens[order], others[order], codes[order]
+    begin = np.searchsorted(c, np.arange(len(wanted) + 1))
+    sums, scaled = np.concatenate([[0.0], np.cumsum(t)]), np.concatenate([[0.0], np.cumsum(t * r)])
+    kept, below = sums[:-1] - sums[begin[c]], np.maximum(scaled[begin[c + 1]] - scaled[:-1], t * r)
+    factor = (wanted[c] - kept) / np.maximum(below, 1e-300)
+    fits = np.flatnonzero(factor * r <= 1)
+    found, at = np.unique(c[fits], return_index=True)
+    factors = np.full(len(wanted), LARGEST)
+    factors[found] = factor[fits[at]]
+    return np.clip(factors, LEAST, LARGEST)
+
+
+def _keeping(tokens: np.ndarray, codes: list[np.ndarray], goals: list[np.ndarray], factors: list[np.ndarray], keep: float, rounds: int, within: float) -> list[np.ndarray]:
+    """Factors that keep the share ``keep`` of all tokens, or all that have a target if those are fewer.
+
+    Classes with fewer tokens than their target are kept whole.  The others are raked again to
+    what is left of theirs; where whole classes fill the target of another one, its remaining
+    documents still get half the chance that they would have without them.
+    """
+    wanted = np.all([g[c] > 0 for g, c in zip(goals, codes)], axis=0) & (tokens > 0)
+    amount = min(keep * tokens.sum(), tokens[wanted].sum())
+    room = [np.bincount(c[wanted], tokens[wanted], len(g)) for g, c in zip(goals, codes)]
+    parts, full = zip(*(_filled(g, r, amount) for g, r in zip(goals, room)))
+    whole = np.any([f[c] for f, c in zip(full, codes)], axis=0)
+    free = wanted & ~whole
+    result = [np.where(g > 0, np.where(f, WHOLE, np.clip(x, LEAST, LARGEST)), 0.0) for g, f, x in zip(goals, full, factors)]
+    if not free.any():
+        return result
+    t, own = tokens[free], [c[free] for c in codes]
+    left = []
+    for c, part, r in zip(own, parts, room):
+        still = np.bincount(c, t, len(r))
+        left.append(np.maximum(part - (r - still), part / np.maximum(r, 1e-300) * still / 2))
+    for _ in range(rounds):
+        worst = 0.0
+        for i in range(3):
+            others = np.prod([result[j][own[j]] for j in range(3) if j != i], axis=0)
+            kept = np.bincount(own[i], t * np.minimum(1.0, others * result[i][own[i]]), len(left[i]))
+            present = np.unique(own[i])
+            worst = max(worst, float(np.abs(kept - left[i])[present].max()) / amount)
+            result[i][present] = _capped(t, others, own[i], left[i])[present]
+        if worst < within:
+            break
+    return result
+
+
+def rake(
+    cells: list[tuple[str, str, int, float]], targets: tuple[Mapping | None, ...] = (None, None, None), rounds: int = 200, within: float = 1e-6, keep: float | None = None
+) -> Mixture:
     """Fit factors so that the weighted cells meet the target share of every class.
 
     ``cells`` are (source, language, topic, tokens).  ``targets`` holds a mapping of class to
     weight for each dimension, or None for ``tempered`` present shares; classes that a mapping
     leaves out get nothing.  Stops when all shares are within ``within`` or after ``rounds``.
+    With ``keep``, the chances keep that share of all tokens, and classes too small to meet
+    their target are kept whole; without it, all shares are met and the largest chance is 1.
     """
     if not cells:
         return Mixture(({}, {}, {}))
@@ -111,17 +185,19 @@ def rake(cells: list[tuple[str, str, int, float]], targets: tuple[Mapping | None
     products = factors[0][codes[0]] * factors[1][codes[1]] * factors[2][codes[2]]
     largest = products[tokens > 0].max(initial=0.0) or 1.0
     factors[0] = factors[0] / largest
+    if keep is not None and tokens.any():
+        factors = _keeping(tokens, list(codes), goals, factors, keep, rounds, within)
     return Mixture(tuple(dict(zip(n.tolist(), f.tolist())) for n, f in zip(names, factors)))
 
 
-def fit(traits: DataFrame, targets: tuple[Mapping | None, ...] = (None, None, None)) -> Mixture:
-    """Rake the corpus' token totals.
+def fit(traits: DataFrame, targets: tuple[Mapping | None, ...] = (None, None, None), keep: float = KEEP) -> Mixture:
+    """Rake the corpus' token totals so that the share ``keep`` of them is sampled.
 
     Spark sums the tokens; one row per source, language and topic reaches the driver, never
     one per document.
     """
     cells = traits.groupBy(*DIMENSIONS).agg(F.sum("n_words").cast("double").alias("tokens")).collect()
-    return rake([(c["source"], c["lang"], c["topic"], c["tokens"]) for c in cells], targets)
+    return rake([(c["source"], c["lang"], c["topic"], c["tokens"]) for c in cells], targets, keep=keep)
 
 
 def with_chances(traits: DataFrame, mixture: Mixture, seed: int = 7) -> DataFrame:

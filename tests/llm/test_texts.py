@@ -234,6 +234,30 @@ def test_raking_meets_all_targets():
             assert tokens[[c[k] == name for c in cells]].sum() / tokens.sum() == pytest.approx(share, abs=1e-4)
 
 
+@pytest.mark.parametrize("stray", [1, 1_000_000])
+def test_a_stray_class_does_not_thin_out_the_others(spark, stray):
+    rows = [("a", "en", 0, 7_000_000_000), ("b", "en", 1, 1_000_000_000), ("", "en", 1, stray)]
+    mixture = mixing.fit(spark.createDataFrame(rows, "source string, lang string, topic long, n_words long"))
+    chances = np.array([mixture.chance(*r[:3]) for r in rows])
+    tokens = np.array([r[3] for r in rows], dtype=float)
+    assert chances[2] == 1 and chances[0] > 0.6 and chances[1] > chances[0]
+    assert chances @ tokens / tokens.sum() == pytest.approx(mixing.KEEP, abs=1e-4)
+
+
+def test_keeping_a_share_meets_targets_where_tokens_suffice():
+    draw = np.random.default_rng(2)
+    cells = [(s, lang, t, float(n)) for (s, lang, t), n in zip([(s, x, t) for s in "abcd" for x in ("en", "de", "fr") for t in range(4)], draw.integers(500, 1500, 48))]
+    cells += [("e", "en", 0, 3.0), ("a", "sw", 1, 2.0), ("e", "sw", 2, 1.0), ("x", "en", 1, 900.0)]
+    targets = ({"a": 0.3, "b": 0.2, "c": 0.2, "d": 0.2, "e": 0.1}, None, None)
+    mixture = mixing.rake(cells, targets, keep=0.5)
+    tokens = np.array([c[3] for c in cells])
+    kept = np.array([mixture.chance(*c[:3]) for c in cells]) * tokens
+    of = lambda name: kept[[c[0] == name for c in cells]].sum()
+    assert kept.sum() / tokens.sum() == pytest.approx(0.5, abs=1e-4)
+    assert of("e") == 4 and of("x") == 0
+    assert of("a") / of("b") == pytest.approx(1.5, abs=1e-3) and of("b") == pytest.approx(of("d"), rel=1e-3)
+
+
 def test_mixing_keeps_columns_and_repeats_exactly(docs):
     mixed = mixing.mix(docs)
     assert mixed.columns == docs.columns
