@@ -20,7 +20,7 @@ from monthcast.llm.words import mix, slices, text_bytes, word_hashes
 from monthcast.session import ship_package
 
 SAMPLES = 64
-SHORT_WORDS = 32
+SHORT_WORDS, LONG_WORDS = 32, 128
 GRAM_BYTES = 4
 GRAM_WEIGHT = 0.25
 
@@ -77,8 +77,9 @@ def sample(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def fingerprints(texts: pa.Array) -> np.ndarray:
     """One row of SAMPLES values per text.
 
-    Texts of fewer than SHORT_WORDS words also count their runs of four bytes, at a lower
-    weight, because a single changed word would otherwise change most of their pairs.
+    Short texts also count their runs of four bytes, at a lower weight, because a single
+    changed word would otherwise change most of their pairs.  That weight fades out evenly
+    from SHORT_WORDS to LONG_WORDS words, so that texts of nearly the same length stay alike.
     """
     words, first = word_hashes(texts)
     joined, offsets = text_bytes(texts)
@@ -90,11 +91,12 @@ def fingerprints(texts: pa.Array) -> np.ndarray:
     for i, (begin, end) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
         terms, counts = np.unique(pairs[begin:end], return_counts=True)
         weights = counts.astype(float)
-        if 0 < end - begin < SHORT_WORDS:
+        if 0 < end - begin < LONG_WORDS:
+            gram_weight = GRAM_WEIGHT * min(1.0, (LONG_WORDS - (end - begin)) / (LONG_WORDS - SHORT_WORDS))
             own = joined[offsets[i] : offsets[i + 1]].astype(_U)
             grams = sum(own[k : len(own) - GRAM_BYTES + 1 + k] << _U(8 * k) for k in range(GRAM_BYTES)) if len(own) >= GRAM_BYTES else own
             grams, counts = np.unique(mix(grams + _U(1)), return_counts=True)
-            terms, weights = np.concatenate([terms, grams]), np.concatenate([weights, GRAM_WEIGHT * counts])
+            terms, weights = np.concatenate([terms, grams]), np.concatenate([weights, gram_weight * counts])
         rows[i] = sample(terms, weights)
     return rows
 

@@ -197,6 +197,13 @@ def test_edited_copies_and_their_likeness(docs):
     assert all(len(p) == 1 for p in prints.values())
 
 
+def test_one_more_word_keeps_texts_of_any_length_alike():
+    long = [t.split() for t in made_up_texts() if t and len(t.split()) > 130][:12]
+    for n in (20, 30, 31, 32, 33, 60, 90, 126, 127, 128):
+        shorter, longer = (fingerprints.fingerprints(pa.array([" ".join(t[:k]) for t in long])) for k in (n, n + 1))
+        assert fingerprints.likeness(shorter, longer).mean() > 0.9
+
+
 def test_samples_collide_as_often_as_the_weighted_jaccard_similarity(monkeypatch):
     monkeypatch.setattr(fingerprints, "SAMPLES", 4096)
     terms = words.mix(np.arange(1, 41, dtype=np.uint64))
