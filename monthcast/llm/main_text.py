@@ -56,7 +56,7 @@ class Node:
 
 @dataclass
 class Page:
-    """Blocks as (text, in an article), and branches as (path, layout, first block, block after the last, holds an article)."""
+    """Blocks as (text, in an article), and branches as (path, layout, first block, block after the last, holds an article or lies in one)."""
 
     blocks: list[tuple[str, bool]]
     branches: list[tuple[str, int, int, int, bool]]
@@ -83,7 +83,7 @@ def parse(source: str) -> Page:
     def close() -> None:
         node = stack.pop()
         if not node.frame:
-            has_article = node.tag in ARTICLE or any(b >= node.begin for b in holds)
+            has_article = node.article or any(b >= node.begin for b in holds)
             branches.append((node.path, crc32(" ".join(node.tags).encode()), node.begin, len(blocks), has_article))
 
     at = 0
@@ -131,7 +131,7 @@ def parse(source: str) -> Page:
 def main_blocks(page: Page, low: set[str]) -> list[str]:
     """Blocks of the articles, or of the whole page if it marks none, without the branches in ``low``.
 
-    A branch that holds an article is never cut.
+    A branch that holds an article or lies in one is never cut.
     """
     cut = set()
     for path, _, begin, end, has_article in page.branches:
@@ -148,11 +148,11 @@ def _rows(pages: DataFrame) -> DataFrame:
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
-    """(host, path, pages, importance) of every container outside articles' own tags.
+    """(host, path, pages, importance) of every container that neither holds an article nor lies in one.
 
     Importance is the larger of the entropies of layout and content over the host's different
-    pages, as a share of the most it could be.  Exact copies of a page count once, else an
-    article that was copied often would look like part of the frame.
+    pages, as a share of the most it could be.  Exact copies of a page count once, and so does
+    each different content, else an article that was copied often would look like part of the frame.
     """
     ship_package(pages.sparkSession)
 
@@ -174,7 +174,8 @@ def style_tree(pages: DataFrame) -> DataFrame:
     views = seen.select("host", "path", F.explode(F.array(F.struct(F.lit(0).alias("of"), F.col("layout").alias("value")), F.struct(F.lit(1).alias("of"), F.col("content").alias("value")))).alias("v"))
     counted = views.groupBy("host", "path", "v.of", "v.value").agg(F.count("*").alias("n"))
     n, total = F.col("n"), F.sum("n")
-    entropy = F.when(total > 1, (F.log(total) - F.sum(n * F.log(n)) / total) / F.log(total)).otherwise(1.0)
+    bits = F.when(F.col("of") == 1, F.log(F.count("*"))).otherwise(F.log(total) - F.sum(n * F.log(n)) / total)
+    entropy = F.when(total > 1, bits / F.log(total)).otherwise(1.0)
     by_view = counted.groupBy("host", "path", "of").agg(total.alias("pages"), entropy.alias("entropy"))
     return by_view.groupBy("host", "path").agg(F.max("pages").alias("pages"), F.max("entropy").alias("importance"))
 

@@ -70,6 +70,14 @@ def test_main_text(spark):
     assert found[13].text == "Story 3 xxx"
 
 
+@pytest.mark.parametrize("body", ["<div class='story'><p>%s</p></div>", "<article><h1>Head</h1><div class='story'><p>%s</p></div></article>"])
+def test_an_article_copied_to_many_pages_does_not_remove_the_others(spark, body):
+    stories = ["Copied"] * 36 + [f"Own {i}" for i in range(10)]
+    rows = [(i, "http://c.example/", PAGE % f"<div class='date'>day {i}</div>{body % s}") for i, s in enumerate(stories)]
+    found = {r.page_id: r.text.split("\n") for r in main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(s in found[i] for i, s in enumerate(stories))
+
+
 def test_near_vectors_match_brute_force(spark):
     draw = np.random.default_rng(1)
     base = draw.normal(size=(60, 8))
