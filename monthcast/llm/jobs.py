@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthcast.llm import archives, bpe, fingerprints, language_model, main_text, mixing, near_texts, near_vectors, pii, quality
+from monthcast.llm import archives, bpe, fingerprints, importance, language_model, main_text, mixing, near_texts, near_vectors, pii, quality
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +59,8 @@ def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document by a language model learned from most of them."""
     return language_model.score(_table(spark, folder, "documents"))
+
+
+def resample_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the documents that make the corpus resemble the benchmark texts."""
+    return importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -68,9 +68,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return joined, offsets - offsets[0]
 
 
-def word_spans(joined: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Byte positions where words begin and end, and for each text the index of its first word (one more at the end)."""
-    inside = ~_SPACE[joined]
+def word_spans(joined: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte positions where words begin and end, and for each text the index of its first word (one more at the end).
+
+    ``between`` says of each of the 256 bytes whether it parts words.
+    """
+    inside = ~between[joined]
     first, last = inside.copy(), inside.copy()
     if len(joined):
         first[1:] &= ~inside[:-1]
