@@ -56,8 +56,10 @@ class Template:
         object.__setattr__(self, "controls", controls)
 
     def _inner(self, escapes: str) -> str:
-        """Pattern of a control string with escape characters after its first character."""
-        return "|".join(f"(?<={re.escape(c[0])}){escapes}(?={re.escape(self.escape)}*{re.escape(c[1:])})" for c in self.controls)
+        """Pattern of the escape characters after the first character of a control string."""
+        firsts = "".join(sorted({re.escape(c[0]) for c in self.controls}))
+        rests = "|".join(sorted({re.escape(c[1:]) for c in self.controls}))
+        return f"(?<=[{firsts}]){escapes}(?={re.escape(self.escape)}*(?:{rests}))"
 
 
 #: Instructions between [INST] marks, answers closed by </s>.
