@@ -16,7 +16,7 @@ return rows read back from what they wrote.
 
 from __future__ import annotations
 
-import uuid
+import warnings
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from monthcast.functions import epoch_seconds, from_epoch_seconds, month_label, shift_months
 from monthcast.operators import clean, features, model, quality, requests, validate
 from monthcast.operators.clean import INITIAL_LOAD
-from monthcast.plans import ingest, pooled
+from monthcast.plans import ingest, pooled, track
+from monthcast.plans.ledger import StoredTables
+from monthcast.plans.registry import ModelRegistry
 from monthcast.plans.store import (
     TableStore,
     append_history,
@@ -36,13 +38,12 @@ from monthcast.plans.store import (
 from monthcast.session import ship_package
 from monthcast.sources.columns import FEATURE_COLUMNS, IMACEC_COLUMNS, IVCM, PRICE
 from monthcast.sources.feeds import FeedSet, read_feed_set
-from monthcast.sources.landing import read_landing
+from monthcast.sources.landing import list_uploads, read_landing
 from monthcast.sources.routing import route_files
 from monthcast.streaming import ingest as stream_ingest_plan
 from monthcast.streaming import monitor as stream_monitor
 from monthcast.streaming import requests as stream_requests
 
-STORED_COLUMNS = {"features": ["series_id", "month", *FEATURE_COLUMNS, "batch_id"], "target": ["series_id", "month", PRICE, "batch_id"]}
 TRAIN_METRICS = ["test_rmse", "test_r2", "all_rmse", "all_r2"]
 
 
@@ -95,10 +96,7 @@ class Context:
     def initial(self) -> dict[str, DataFrame]:
         """The tables as built from the initial files: (series_id, month, values..., batch_id)."""
         r = self.initial_rows
-        return {
-            "features": r.features.select(*STORED_COLUMNS["features"]),
-            "target": r.target.select(*STORED_COLUMNS["target"]),
-        }
+        return {name: r.table(name).select(columns) for name, columns in ingest.STORED_COLUMNS.items()}
 
     @cached_property
     def stored(self) -> dict[str, DataFrame]:
@@ -316,69 +314,53 @@ def chronological_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rebuild_tables(spark: SparkSession, folder: str, store: TableStore | None = None, mode: str = "replace") -> DataFrame:
-    """Reset the stored tables from the initial files, refresh coverage, summarise what is stored."""
-    ctx = Context(spark, folder)
-    store = store or TableStore.fresh(spark)
-    store.write(ctx.initial["features"], "features", mode)
-    store.write(ctx.initial["target"], "target", mode)
-    # Unreadable cells are kept beside the typed tables for inspection.
-    store.write(quality.parse_rejects(ctx.fs, ctx.contract), "rejects", mode)
-    f, t = store.read("features"), store.read("target")
-    store.write_json(ingest.coverage(f, t), "coverage")
-    return ingest.summarize_tables(f, t)
-
-
-def apply_uploads(ctx: Context, store: TableStore) -> str:
-    """Append every accepted upload's new rows to the stored tables in ``store``.
-
-    New rows are written to a staging folder first and appended from there, so
-    the ingest report describes exactly what was added.  Rows already stored are
-    never appended again, so a rerun after a stop adds nothing twice.  Returns the
-    run id naming the staging folder and the report.
+    """Reset the stored tables from the initial files, refresh coverage, summarise what is stored.
+
+    With ``mode`` "fail", tables that exist already are left as they are, with a warning.
     """
-    run = uuid.uuid4().hex[:12]
-    for name in ("features", "target"):
-        stored_now = store.read(name).select("series_id", "month")
-        fresh = ctx.stored[name].where(F.col("load_id") != INITIAL_LOAD).join(stored_now, ["series_id", "month"], "left_anti")
-        store.write(fresh.select(*STORED_COLUMNS[name]), f"staging/{run}/{name}", "replace")
-    for name in ("features", "target"):
-        store.write(store.read(f"staging/{run}/{name}"), name, "append")
-    f, t = store.read("features"), store.read("target")
-    store.write_json(ingest.coverage(f, t), "coverage")
-    staged = {name: store.read(f"staging/{run}/{name}") for name in ("features", "target")}
-    store.write(ingest.ingest_report(staged, ctx.accepted), f"reports/{run}", "replace")
-    return run
+    ctx = Context(spark, folder)
+    stored = StoredTables(store or TableStore.fresh(spark))
+    if mode == "fail" and stored.span()[1] >= 0:
+        warnings.warn("the stored tables already exist; they were left unchanged", stacklevel=2)
+    else:
+        stored.rebuild(ctx.fs, ctx.contract)
+    return ingest.summarize_tables(**stored.tables())
 
 
 def incremental_ingest(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
-    """Rebuild from the initial files, then apply every accepted upload batch.
+    """Apply every landed batch that the store hasn't judged yet: the initial files, then accepted uploads.
 
-    A table that is missing, or whose first write was stopped, is built anew.  If the store
-    holds models, their error over the grown tables is recorded.
+    If the store holds models, their error over the grown tables is recorded.
     """
-    return load_feeds(Context(spark, folder), store or TableStore.fresh(spark))
+    return ingest.stored_rows(_grown(Context(spark, folder), store or TableStore.fresh(spark)).tables())
 
 
-def ingest_csv_folder(spark: SparkSession, root: str, feed_columns: DataFrame, store: TableStore | None = None) -> DataFrame:
-    """``incremental_ingest`` straight from uploaded CSV files laid out as ``<root>/<series>/<batch>/<file>``."""
-    return load_feeds(Context(spark, feeds=read_landing(spark, root, feed_columns)), store or TableStore.fresh(spark))
+def load_csv_folder(spark: SparkSession, root: str, feed_columns: DataFrame, uploads: DataFrame | None = None, store: TableStore | None = None) -> DataFrame:
+    """Build or update the stored tables from a landing folder of CSV files; one row per stored value.
+
+    ``uploads`` names the files with their batch, series, origin and arrival time; without it
+    they follow from the folder's layout, ``<root>/<series>/<batch>/<file>``.  Files of batches
+    that the store has judged aren't opened.
+    """
+    store = store or TableStore.fresh(spark)
+    stored = StoredTables(store)
+    uploads = uploads if uploads is not None else list_uploads(spark, root)
+    ctx = Context(spark, feeds=read_landing(spark, root, feed_columns, stored.unseen(uploads)))
+    return ingest.stored_cells(_grown(ctx, store).tables())
+
 
+def _grown(ctx: Context, store: TableStore) -> StoredTables:
+    """The store's tables after applying what is new among the landed feeds."""
+    stored = StoredTables(store)
+    stored.add(ctx.fs, ctx.contract)
+    if not ModelRegistry(store).is_empty():
+        record_error(stored, store)
+    return stored
 
-def load_feeds(ctx: Context, store: TableStore) -> DataFrame:
-    """Bring the stored tables up to date with the landed feeds and return their rows."""
-    # All loads are cleaned in one pass, of which the initial tables are a part.
-    _ = ctx.rows
-    for name in ("features", "target"):
-        if not store.exists(f"{name}/_SUCCESS"):
-            store.write(ctx.initial[name], name)
-    apply_uploads(ctx, store)
-    _saved_rejects(ctx, store)
-    if store.exists("models"):
-        record_error(ctx, store)
-    f, t = store.read("features"), store.read("target")
-    out_f = f.select(F.lit("features").alias("table_name"), "series_id", "month", "batch_id", F.lit(None).cast("double").alias("price"))
-    out_t = t.select(F.lit("target").alias("table_name"), "series_id", "month", "batch_id", F.col(PRICE).alias("price"))
-    return out_f.unionByName(out_t)
+
+def stored_provenance(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """The batch, file and line that every stored row's values come from, one row per feed."""
+    return ingest.provenance(_grown(Context(spark, folder), store or TableStore.fresh(spark)).tables())
 
 
 def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -500,16 +482,18 @@ def without_forecast(reqs: DataFrame, stored: dict[str, DataFrame], models: Data
 
 
 def forecast(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
-    """Answer the forecast requests against the stored tables with each series' saved model.
+    """Answer the forecast requests against the stored tables with each series' model in force.
 
-    Models are fitted, and saved, only if the store has none.  Requests given no forecast are
-    written with their reason.
+    New landed batches are applied first.  Models are fitted, and saved, only if the store has
+    none.  Requests given no forecast are written with their reason.
     """
     ctx = Context(spark, folder)
     store = store or TableStore.fresh(spark, "forecast")
-    models = saved_models(ctx, store)
-    store.write(without_forecast(ctx.requests, ctx.stored, models), "unanswered_requests")
-    return answer_requests(ctx.requests, ctx.stored, models)
+    stored = StoredTables(store)
+    stored.add(ctx.fs, ctx.contract)
+    tables, models = stored.tables(), saved_models(stored, store)
+    store.write(without_forecast(ctx.requests, tables, models), "unanswered_requests")
+    return answer_requests(ctx.requests, tables, models)
 
 
 def unanswered_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -521,12 +505,21 @@ def unanswered_requests(spark: SparkSession, folder: str) -> DataFrame:
     return without_forecast(ctx.requests, stored, enough)
 
 
-def saved_models(ctx: Context, store: TableStore) -> DataFrame:
-    """The store's models; fitted and written there if it has none."""
-    if not store.exists("models/_SUCCESS"):
-        _ = ctx.rows
-        store.write(ctx.models(), "models")
-    return store.read("models")
+def initial_split(stored: StoredTables) -> DataFrame:
+    """The hold-out split of the training matrix over what the initial files brought."""
+    tables = {name: t.where(F.col("load_id") == INITIAL_LOAD) for name, t in stored.tables().items()}
+    return materialize(model.holdout_split(features.training_matrix(features.join_target(**tables))))
+
+
+def saved_models(stored: StoredTables, store: TableStore, tuned: bool = False) -> DataFrame:
+    """The models in force; if the store has none, they are fitted on the initial files' rows and saved."""
+    registry = ModelRegistry(store)
+    if registry.is_empty():
+        split = initial_split(stored)
+        settings = save_settings(store, model.grid_search(split)) if tuned else None
+        registry.publish(model.train_models(split, settings))
+        append_history(store, metrics_to_history(registry.in_force(), "train", TRAIN_METRICS))
+    return registry.in_force()
 
 
 # ---------------------------------------------------------------- models
@@ -571,12 +564,19 @@ def grid_search(spark: SparkSession, folder: str, store: TableStore | None = Non
     store = store or TableStore.fresh(spark)
     store.write(model.grid_search(ctx.split), "grid")
     best = store.read("grid")
-    settings = save_settings(store, best)
-    store.write(model.train_models(ctx.split, settings), "models")
-    append_history(store, metrics_to_history(store.read("models"), "tune", TRAIN_METRICS))
+    _publish(store, model.train_models(ctx.split, save_settings(store, best)), "tune")
     return best
 
 
+def _publish(store: TableStore, models: DataFrame, stage: str) -> DataFrame:
+    """Put newly fitted models in force, add their metrics to the run history and return them as saved."""
+    registry = ModelRegistry(store)
+    release = registry.publish(models)
+    saved = registry.in_force().where(F.col("release") == release)
+    append_history(store, metrics_to_history(saved, stage, TRAIN_METRICS))
+    return saved
+
+
 def save_model_params(spark: SparkSession, folder: str) -> DataFrame:
     """Write each series' chosen settings with an explicit schema and read them back."""
     ctx = Context(spark, folder)
@@ -587,10 +587,7 @@ def train_models(spark: SparkSession, folder: str, store: TableStore | None = No
     """Fit and save one model per series; metrics go to the run history."""
     ctx = Context(spark, folder)
     store = store or TableStore.fresh(spark)
-    store.write(model.train_models(ctx.split, settings), "models")
-    saved = store.read("models")
-    append_history(store, metrics_to_history(saved, "train", TRAIN_METRICS))
-    return saved.select(*model.METRIC_COLUMNS)
+    return _publish(store, model.train_models(ctx.split, settings), "train").select(*model.METRIC_COLUMNS)
 
 
 def score(spark: SparkSession, folder: str) -> DataFrame:
@@ -632,15 +629,19 @@ def forecast_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return features.forecast_matrix(Context(spark, folder).stored_joined)
 
 
-def monitor_error(spark: SparkSession, folder: str, store: TableStore | None = None, ctx: Context | None = None) -> DataFrame:
-    """Rescore every stored training row with the frozen models and record the error."""
-    return record_error(ctx or Context(spark, folder), store or TableStore.fresh(spark))
+def monitor_error(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Apply new uploads, rescore every stored training row with the models in force and record the error."""
+    ctx = Context(spark, folder)
+    store = store or TableStore.fresh(spark)
+    stored = StoredTables(store)
+    stored.add(ctx.fs, ctx.contract)
+    return record_error(stored, store)
 
 
-def record_error(ctx: Context, store: TableStore) -> DataFrame:
-    """Error of the store's models per series over the tables after every upload, added to the history."""
-    matrix = features.training_matrix(ctx.stored_joined)
-    store.write(model.error_by_series(model.score(saved_models(ctx, store), matrix)), "monitor")
+def record_error(stored: StoredTables, store: TableStore) -> DataFrame:
+    """Error of the store's models per series over its tables, added to the history."""
+    matrix = features.training_matrix(features.join_target(**stored.tables()))
+    store.write(model.error_by_series(model.score(saved_models(stored, store), matrix)), "monitor")
     saved = store.read("monitor")
     append_history(store, metrics_to_history(saved, "monitor", ["rmse", "r2"]))
     return saved
@@ -648,49 +649,66 @@ def record_error(ctx: Context, store: TableStore) -> DataFrame:
 
 def run_history(spark: SparkSession, folder: str) -> DataFrame:
     """One training run and one monitoring run appended to a fresh history table."""
-    ctx = Context(spark, folder)
     store = TableStore.fresh(spark, "history")
-    store.write(ctx.models(), "models")
-    append_history(store, metrics_to_history(store.read("models"), "train", TRAIN_METRICS))
-    monitor_error(spark, folder, store, ctx)
+    monitor_error(spark, folder, store)
     return store.read("history")
 
 
-def rebuild_and_train(spark: SparkSession, folder: str) -> DataFrame:
+def _first_build(ctx: Context, store: TableStore) -> StoredTables:
+    """Tables from the initial files, and models tuned and trained on them; left alone if the store has both."""
+    stored = StoredTables(store)
+    if stored.span()[1] < 0:
+        stored.rebuild(ctx.fs, ctx.contract)
+    saved_models(stored, store, tuned=True)
+    return stored
+
+
+def rebuild_and_train(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """First build: rebuild the tables, tune per series, train with the chosen settings and save."""
     ctx = Context(spark, folder)
-    store = TableStore.fresh(spark, "build")
-    store.write(ctx.initial["features"], "features")
-    store.write(ctx.initial["target"], "target")
-    f, t = store.read("features"), store.read("target")
-    store.write_json(ingest.coverage(f, t), "coverage")
-    split = materialize(model.holdout_split(features.training_matrix(features.join_target(f, t))))
+    store = store or TableStore.fresh(spark, "build")
+    stored = StoredTables(store)
+    stored.rebuild(ctx.fs, ctx.contract)
+    split = initial_split(stored)
     settings = save_settings(store, model.grid_search(split))
-    store.write(model.train_models(split, settings), "models")
-    saved = store.read("models")
-    append_history(store, metrics_to_history(saved, "train", TRAIN_METRICS))
-    return saved.select(*model.METRIC_COLUMNS)
+    return _publish(store, model.train_models(split, settings), "train").select(*model.METRIC_COLUMNS)
 
 
 def retrain_models(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
-    """Tune and refit every series on its history after all uploads, beside the model it replaces."""
+    """Tune and refit every series on its history after all uploads, beside the model it replaces.
+
+    The new models are in force from then on; ``ModelRegistry.put_back`` returns to earlier ones.
+    """
     ctx = Context(spark, folder)
     store = store or TableStore.fresh(spark, "retrain")
-    split = materialize(model.holdout_split(features.training_matrix(ctx.stored_joined)))
-    old = store.read("models") if store.exists("models/_SUCCESS") else ctx.models(materialize(model.grid_search(ctx.split)))
-    old_error = materialize(model.error_by_series(model.score(old, split.where("is_test"))).select("series_id", F.col("rmse").alias("old_test_rmse")))
-    settings = save_settings(store, model.grid_search(split))
-    # The old models may be those of this store, so the new ones get a table of their own.
-    store.write(model.train_models(split, settings), "retrained_models")
-    saved = store.read("retrained_models")
-    append_history(store, metrics_to_history(saved, "retrain", TRAIN_METRICS))
-    before = ctx.matrix.groupBy("series_id").agg(F.count(F.lit(1)).cast("int").alias("n_rows_before"))
+    stored = _first_build(ctx, store)
+    old = materialize(ModelRegistry(store).in_force())
+    stored.add(ctx.fs, ctx.contract)
+    tables = stored.tables()
+    split = materialize(model.holdout_split(features.training_matrix(features.join_target(**tables))))
+    old_error = model.error_by_series(model.score(old, split.where("is_test"))).select("series_id", F.col("rmse").alias("old_test_rmse"))
+    saved = _publish(store, model.train_models(split, save_settings(store, model.grid_search(split))), "retrain")
+    before = initial_split(stored).groupBy("series_id").agg(F.count(F.lit(1)).cast("int").alias("n_rows_before"))
     joined = saved.join(before, "series_id", "left").join(old_error, "series_id", "left")
     return joined.select(
         "series_id", "k", "degree", "alpha", "n_train", "n_test", F.coalesce("n_rows_before", F.lit(0)).alias("n_rows_before"), "test_rmse", "test_r2", "old_test_rmse"
     )
 
 
+def forecast_track_record(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """The forecast for each series' next month after every load, beside the price stored by now.
+
+    Forecasts come from the saved models and are appended to a log; those of earlier runs are
+    never made again.
+    """
+    ctx = Context(spark, folder)
+    store = store or TableStore.fresh(spark, "track")
+    stored = _first_build(ctx, store)
+    stored.add(ctx.fs, ctx.contract)
+    track.log_forecasts(stored, ModelRegistry(store).in_force())
+    return track.track_record(stored)
+
+
 def backtest(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Predict each past month with a model fitted only on the months before it.
 
@@ -715,18 +733,6 @@ def pooled_model(spark: SparkSession, folder: str) -> DataFrame:
     return pooled.pooled_model(Context(spark, folder).matrix, TableStore.fresh(spark, "pooled"))
 
 
-def wide_ridge_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Shared degree-7 ridge over ten lagged inputs; the final objective and the solver's
-    iteration count are saved beside the coefficients."""
-    ctx = Context(spark, folder)
-    store = TableStore.fresh(spark, "wide")
-    coefs, objective, iterations = pooled.wide_ridge_fit(ctx.matrix)
-    store.write(coefs, "coefficients")
-    summary = spark.createDataFrame([(float(objective), int(iterations))], "objective double, iterations int")
-    store.write(summary, "summary")
-    return store.read("coefficients")
-
-
 # ---------------------------------------------------------------- streams
 
 

@@ -51,6 +51,12 @@ def distinct_lines(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["file_name", "line_no"])
 
 
+def load_of(per_batch: bool = False) -> Column:
+    """The load of a file or feed row, from its origin and batch."""
+    initial = (F.col("origin") == "initial") & F.lit(not per_batch)
+    return F.when(initial, F.lit(INITIAL_LOAD).cast("bigint")).otherwise(F.col("batch_id"))
+
+
 def tag_loads(feed: DataFrame, landing: DataFrame, origin: str | None = None, per_batch: bool = False) -> DataFrame:
     """Attach the file's batch, origin, arrival time and load to every feed row.
 
@@ -62,8 +68,7 @@ def tag_loads(feed: DataFrame, landing: DataFrame, origin: str | None = None, pe
     if origin is not None:
         files = files.where(F.col("origin") == origin)
     tagged = feed.join(files.drop("file_series_id"), "file_name", "inner")
-    load = F.col("batch_id") if per_batch else F.when(F.col("origin") == "initial", F.lit(INITIAL_LOAD).cast("bigint")).otherwise(F.col("batch_id"))
-    return tagged.withColumn("load_id", load)
+    return tagged.withColumn("load_id", load_of(per_batch))
 
 
 def all_present(cols: list[str] | tuple[str, ...]) -> Column:
@@ -77,6 +82,11 @@ def _first_in_file_order(payload: list[Column | str], where: Column | None = Non
     return F.min(F.when(where, st) if where is not None else st)
 
 
+def _origin(first: str = "first") -> Column:
+    """The landed line that a row's values come from."""
+    return F.struct(*[F.col(f"{first}.{c}").alias(c) for c in ("batch_id", "file_name", "line_no")])
+
+
 def _unpack(first: str, names: list[str]) -> list[Column]:
     return [F.col(f"{first}.{n}").alias(n) for n in names]
 
@@ -118,6 +128,7 @@ def clean_rain(tagged_rain: DataFrame) -> DataFrame:
         "month",
         F.col("first.batch_id").alias("batch_id"),
         F.concat_ws(":", F.col("first.file_name"), F.col("first.line_no").cast("string")).alias("rain_line"),
+        _origin().alias("rain_from"),
         *[F.get(F.col("first.values"), i).alias(c) for i, c in enumerate(RAIN_COLUMNS)],
     )
 
@@ -157,6 +168,7 @@ def first_bank_rows(tagged_bank: DataFrame, required: list[str]) -> DataFrame:
         "month",
         F.col("first.batch_id").alias("batch_id"),
         F.concat_ws(":", F.col("first.file_name"), F.col("first.line_no").cast("string")).alias("bank_line"),
+        _origin().alias("bank_from"),
         *_unpack("first", carried),
     )
 
@@ -169,14 +181,14 @@ def clean_bank(tagged_bank: DataFrame, contract: FeedContract | None = None) ->
     # Each parsing rule appears once, as a lambda over an array of its columns.
     pib = F.transform(F.array(*[F.col(c) for c in PIB_COLUMNS]), parse_dotted_integer)
     idx = F.transform(F.array(*[F.col(c) for c in INDEX_RAW_COLUMNS]), parse_index_value)
-    parsed = first.select("series_id", "load_id", "month", "bank_line", pib.alias("pib"), idx.alias("idx"))
+    parsed = first.select("series_id", "load_id", "month", "bank_from", pib.alias("pib"), idx.alias("idx"))
     readable = F.forall("pib", lambda v: v.isNotNull()) & F.forall("idx", lambda v: v.isNotNull())
     index_names = list(IMACEC_COLUMNS) + [IVCM]
     return parsed.where(readable).select(
         "series_id",
         "load_id",
         "month",
-        "bank_line",
+        "bank_from",
         *[F.get("pib", i).alias(c) for i, c in enumerate(PIB_COLUMNS)],
         *[F.get("idx", i).alias(c) for i, c in enumerate(index_names)],
     )
@@ -186,11 +198,14 @@ def clean_bank(tagged_bank: DataFrame, contract: FeedContract | None = None) ->
 
 
 def clean_features(tagged_rain: DataFrame, tagged_bank: DataFrame, contract: FeedContract | None = None) -> DataFrame:
-    """Typed feature rows per (series_id, load_id, month): rain and bank joined on month."""
+    """Typed feature rows per (series_id, load_id, month): rain and bank joined on month.
+
+    ``rain_from`` and ``bank_from`` name the landed lines whose values a row holds.
+    """
     rain = clean_rain(tagged_rain)
     bank = clean_bank(tagged_bank, contract)
     joined = rain.join(bank, ["series_id", "load_id", "month"], "inner")
-    return joined.select("series_id", "load_id", "month", "batch_id", "rain_line", "bank_line", *FEATURE_COLUMNS)
+    return joined.select("series_id", "load_id", "month", "batch_id", "rain_from", "bank_from", *FEATURE_COLUMNS)
 
 
 def clean_target(tagged_price: DataFrame) -> DataFrame:
@@ -206,7 +221,7 @@ def clean_target(tagged_price: DataFrame) -> DataFrame:
     ).where(F.col("month").isNotNull() & F.col(PRICE).isNotNull())
     per_month = rows.groupBy("series_id", "load_id", "month").agg(_first_in_file_order(["batch_id", PRICE]).alias("first"))
     return per_month.select(
-        "series_id", "load_id", "month", F.col("first.batch_id").alias("batch_id"), F.col(f"first.{PRICE}").alias(PRICE)
+        "series_id", "load_id", "month", F.col("first.batch_id").alias("batch_id"), _origin().alias("price_from"), F.col(f"first.{PRICE}").alias(PRICE)
     )
 
 

@@ -114,7 +114,3 @@ def assemble_features(matrix: DataFrame, keys=KEYS) -> DataFrame:
 def chronological_order(joined: DataFrame, keys=KEYS) -> DataFrame:
     """0-based position of each row among its series' rows sorted by month."""
     return joined.select(*keys, "month", (F.row_number().over(series_window(keys)) - 1).cast("int").alias("row_index"))
-
-
-def stored_value_columns() -> tuple[str, ...]:
-    return FEATURE_COLUMNS

@@ -23,13 +23,18 @@ from monthcast.operators.clean import (
     clean_features,
     clean_target,
     invalid_rain_loads,
+    load_of,
     tag_loads,
 )
 from monthcast.operators.validate import validate_batches
 from monthcast.sources.columns import FEATURE_COLUMNS, PRICE
-from monthcast.sources.feeds import FeedContract, FeedSet, file_info
+from monthcast.sources.feeds import FEEDS, FeedContract, FeedSet, file_info
 
 TABLE_VALUES = {"features": list(FEATURE_COLUMNS), "target": [PRICE]}
+#: The landed lines that a stored row's values come from, by feed.
+TABLE_ORIGINS = {"features": {"rain": "rain_from", "bank": "bank_from"}, "target": {"price": "price_from"}}
+#: Columns of the tables on disk.
+STORED_COLUMNS = {name: ["series_id", "month", *values, "load_id", "batch_id", *TABLE_ORIGINS[name].values()] for name, values in TABLE_VALUES.items()}
 
 
 @dataclass(frozen=True)
@@ -91,10 +96,10 @@ def clean_loads(
     """
     contract = contract or feeds.contract()
     loads = loads if loads is not None else load_table(feeds, contract)
+    # The files of wanted loads are picked from the manifest, so feed rows are joined once.
     keys = loads.select("series_id", "load_id")
-    rain = tag_loads(feeds.rain, feeds.landing, per_batch=per_batch).join(keys, ["series_id", "load_id"], "left_semi")
-    bank = tag_loads(feeds.bank, feeds.landing, per_batch=per_batch).join(keys, ["series_id", "load_id"], "left_semi")
-    price = tag_loads(feeds.price, feeds.landing, per_batch=per_batch).join(keys, ["series_id", "load_id"], "left_semi")
+    files = feeds.landing.withColumn("load_id", load_of(per_batch)).join(keys, ["series_id", "load_id"], "left_semi")
+    rain, bank, price = (tag_loads(feeds.feed(feed), files, per_batch=per_batch) for feed in FEEDS)
     features = clean_features(rain, bank, contract)
     failed_uploads = invalid_rain_loads(rain, uploads_only=True)
     target = clean_target(price).join(failed_uploads, ["series_id", "load_id"], "left_anti")
@@ -120,8 +125,8 @@ def winners(rows: DataFrame, loads: DataFrame, values: list[str]) -> DataFrame:
 
 
 def stored_tables(rows: LoadRows) -> dict[str, DataFrame]:
-    """The stored tables after applying every load: (series_id, month, batch_id, values...)."""
-    return {name: winners(rows.table(name), rows.loads, vals) for name, vals in TABLE_VALUES.items()}
+    """The stored tables after applying every load: (series_id, month, batch_id, values..., origins...)."""
+    return {name: winners(rows.table(name), rows.loads, [*vals, *TABLE_ORIGINS[name].values()]) for name, vals in TABLE_VALUES.items()}
 
 
 def stored_rows(stored: dict[str, DataFrame]) -> DataFrame:
@@ -131,6 +136,27 @@ def stored_rows(stored: dict[str, DataFrame]) -> DataFrame:
     return f.unionByName(t)
 
 
+def stored_cells(stored: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, series_id, month, column_name, value) for every stored value."""
+    out = []
+    for name, values in TABLE_VALUES.items():
+        typed = stored[name].select("series_id", "month", *[F.col(c).cast("double").alias(c) for c in values])
+        cells = typed.unpivot(["series_id", "month"], list(values), "column_name", "value")
+        out.append(cells.select(F.lit(name).alias("table_name"), "*"))
+    return out[0].unionByName(out[1])
+
+
+def provenance(stored: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, series_id, month, feed, batch_id, file_name, line_no): the landed lines that each
+    stored row's values come from, one per feed of its table."""
+    out = []
+    for name, origins in TABLE_ORIGINS.items():
+        lines = F.array(*[F.struct(F.lit(feed).alias("feed"), F.col(column).alias("line")) for feed, column in origins.items()])
+        rows = stored[name].select(F.lit(name).alias("table_name"), "series_id", "month", F.inline(lines))
+        out.append(rows.select("table_name", "series_id", "month", "feed", "line.batch_id", "line.file_name", "line.line_no"))
+    return out[0].unionByName(out[1])
+
+
 def new_rows(rows: LoadRows) -> DataFrame:
     """Each accepted upload's cleaned months that the initially built table lacks
     (other batches are not considered)."""

@@ -73,11 +73,23 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _located(self, name: str):
+        """A table's path and file system."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
+        path, files = self._located(name)
+        return files.exists(path)
+
+    def last_finished(self, name: str, part: str) -> int:
+        """The highest number N for which ``<name>/<part>=N`` was written to its end; -1 without any."""
+        path, files = self._located(name)
+        if not files.exists(path):
+            return -1
+        found = [f.getPath().getName() for f in files.listStatus(path)]
+        numbers = sorted((int(n.partition("=")[2]) for n in found if n.startswith(f"{part}=")), reverse=True)
+        return next((n for n in numbers if self.exists(f"{name}/{part}={n}/_SUCCESS")), -1)
 
     def write(self, df: DataFrame, name: str, mode: str = "replace") -> bool:
         """Write a table.  ``replace`` overwrites; ``fail`` keeps an existing table and

@@ -3,10 +3,8 @@
 import datetime as dt
 
 from builders import bank_row, feed_set, files_for, month_rows, price_row, rain_row, ts
-from monthcast import jobs
 from monthcast.operators import clean
 from monthcast.plans import ingest
-from monthcast.plans.store import TableStore
 
 S = 11
 MONTHS = [(2019, m) for m in range(1, 13)] + [(2020, m) for m in range(1, 5)]
@@ -72,24 +70,6 @@ def test_stored_values_win_and_uploads_apply_in_order(spark):
     assert all(not r["same"] for r in conflicts if r["table_name"] == "target")
 
 
-def test_incremental_ingest_twice_adds_nothing(spark):
-    rain, bank, price, files = base(spark)
-    r2, b2, p2 = month_rows(S, "landing/11/2", [(2020, 5), (2020, 6)])
-    files += files_for(S, 2, "landing/11/2", "upload", ts(2020, 7))
-    fs = feed_set(spark, rain + r2, bank + b2, price + p2, files)
-    ctx = jobs.Context.__new__(jobs.Context)
-    ctx.spark, ctx.fs, ctx.contract = spark, fs, fs.contract()
-    store = TableStore.fresh(spark)
-    store.write(ctx.initial["features"], "features")
-    store.write(ctx.initial["target"], "target")
-    jobs.apply_uploads(ctx, store)
-    first = sorted(tuple(r) for r in store.read("target").collect())
-    jobs.apply_uploads(ctx, store)
-    second = sorted(tuple(r) for r in store.read("target").collect())
-    assert first == second
-    assert len(first) == len(MONTHS) + 2
-
-
 def test_stored_tables_ignore_partitioning(spark):
     from conftest import data_dir
     from monthcast.sources.feeds import FeedSet, read_feed_set

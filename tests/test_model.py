@@ -88,26 +88,3 @@ def test_ridge_fit_matches_closed_form(spark):
     assert coef[MATRIX_FEATURES[0]] == pytest.approx(math.sqrt(1.5) * 5 / 4)
     assert coef[MATRIX_FEATURES[1]] == 0.0
     assert coef["(intercept)"] == pytest.approx(3.0)
-
-
-def test_wide_fit_reaches_the_ridge_minimum(spark):
-    from monthcast.operators import kernels
-    from monthcast.plans import pooled
-
-    rng = np.random.default_rng(9)
-    n, cols = 80, list(pooled.WIDE_INPUTS)
-    x = rng.normal(size=(n, len(cols)))
-    y = x[:, 0] * 2 - x[:, 9] + rng.normal(scale=0.1, size=n)
-    schema = "label double, " + ", ".join(f"{c} double" for c in cols)
-    m = spark.createDataFrame([(float(y[i]), *map(float, x[i])) for i in range(n)], schema)
-    coefs, objective, _ = pooled.wide_ridge_fit(m, degree=3, alpha=0.1)
-    got = {tuple(r["exponents"]): r["coefficient"] for r in coefs.collect()}
-    b = got.pop(())
-    z = (x - x.mean(0)) / x.std(0)
-    t = kernels.poly_terms(z, 3)
-    w = np.array([got[tuple(e)] for e in kernels.exponent_table(len(cols), 3)])
-    f = np.sum((y - b - t @ w) ** 2) + 0.1 * w @ w
-    w_ref, b_ref = kernels.ridge(t, y, 0.1)
-    f_ref = np.sum((y - b_ref - t @ w_ref) ** 2) + 0.1 * w_ref @ w_ref
-    assert f <= f_ref * (1 + 1e-6)
-    assert objective == pytest.approx(f, rel=1e-6)

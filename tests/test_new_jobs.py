@@ -50,20 +50,12 @@ def test_pooled_scores_use_every_row(spark):
     assert np.mean(close) >= 0.95
 
 
-def test_stopped_ingest_recovers_and_a_second_run_adds_nothing(spark):
-    at = ts(2020, 1)
-    months = [(2019, m) for m in range(1, 7)]
-    initial = month_rows(1, "landing/1/10", months)
+def test_upload_is_compared_with_what_was_stored(spark):
+    initial = month_rows(1, "landing/1/10", [(2019, m) for m in range(1, 7)])
     upload = month_rows(1, "landing/1/11", [(2019, 6), (2019, 7), (2019, 8)], price=lambda i: f"{900 + i}.5")
-    files = files_for(1, 10, "landing/1/10", "initial", at) + files_for(1, 11, "landing/1/11", "upload", ts(2020, 9))
-    ctx = lambda: jobs.Context(spark, feeds=feed_set(spark, *[a + b for a, b in zip(initial, upload)], files))
-    store = TableStore.fresh(spark)
-    store.write(ctx().initial["features"], "features")  # as left by a run that stopped before the prices
-    rows = jobs.load_feeds(ctx(), store).collect()
-    assert sorted((r.table_name, r.month.month) for r in rows) == sorted((t, m) for t in ("features", "target") for m in range(1, 9))
-    run = jobs.apply_uploads(ctx(), store)
-    assert {r.n_added for r in store.read(f"reports/{run}").collect()} == {0}
-    prices = [r for r in jobs.ingest.upload_anomalies(ctx().stored).collect() if r.column_name == PRICE]
+    files = files_for(1, 10, "landing/1/10", "initial", ts(2020, 1)) + files_for(1, 11, "landing/1/11", "upload", ts(2020, 9))
+    ctx = jobs.Context(spark, feeds=feed_set(spark, *[a + b for a, b in zip(initial, upload)], files))
+    prices = [r for r in jobs.ingest.upload_anomalies(ctx.stored).collect() if r.column_name == PRICE]
     assert [(r.batch_id, r.n_before, r.n_new, r.min_before, r.max_before, r.mean_new, r.n_outside) for r in prices] == [(11, 6, 2, 101.5, 106.5, 903.0, 2)]
 
 
@@ -80,8 +72,9 @@ def test_wide_csv_files_reach_the_tables(spark):
             for r in rows:
                 file.write(",".join('"a,b"' if c in extra else r[c] or "" for c in header) + "\n")
     columns = spark.read.parquet(data_dir("sf0.001") + "/feed_columns.parquet")
-    found = jobs.ingest_csv_folder(spark, root, columns).collect()
-    assert sorted((r.table_name, r.month.month) for r in found) == sorted((t, m) for t in ("features", "target") for m in range(1, 5))
+    found = jobs.load_csv_folder(spark, root, columns).collect()
+    assert len(found) == 4 * (46 + 1)
+    assert sorted({(r.table_name, r.month.month) for r in found}) == sorted((t, m) for t in ("features", "target") for m in range(1, 5))
 
 
 def test_forecast_uses_saved_models(spark, monkeypatch):

@@ -4,6 +4,7 @@ import pytest
 
 from conftest import data_dir
 from monthcast import jobs
+from monthcast.plans.ledger import StoredTables
 from monthcast.plans.store import TableStore
 
 
@@ -14,13 +15,14 @@ def rows(df):
 def test_rebuild_modes_and_repeatability(spark):
     folder = data_dir("sf0.001")
     store = TableStore.fresh(spark, "rebuild-test")
+    tables = StoredTables(store)
     first = rows(jobs.rebuild_tables(spark, folder, store))
-    stored = rows(store.read("target"))
+    stored = rows(tables.read("target").drop("run"))
     again = rows(jobs.rebuild_tables(spark, folder, store, mode="replace"))
-    assert again == first and rows(store.read("target")) == stored
+    assert again == first and rows(tables.read("target").drop("run")) == stored
     with pytest.warns(UserWarning, match="already exists"):
         jobs.rebuild_tables(spark, folder, store, mode="fail")
-    assert rows(store.read("target")) == stored
+    assert rows(tables.read("target").drop("run")) == stored
 
 
 def test_history_is_append_only(spark):
