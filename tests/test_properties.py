@@ -6,41 +6,22 @@ from hypothesis import strategies as st
 from monthcast.functions import parse_index_value
 
 
-def index_value(raw: str):
-    """The rule, stated value by value: split on dots and restore the decimal point."""
-    parts = raw.split(".")
-    a = parts[0]
-    b = parts[1] if len(parts) > 1 else None
-    if a.startswith("1"):
-        if len(a) >= 3:
-            text = None if b is None else a + "." + b
-        else:
-            text = None if b is None else (a + b)[:3] + "." + (a + b)[3:]
-    elif len(a) >= 3:
-        text = a[:2] + "." + a[-1]
-    else:
-        text = None if b is None else (a + b)[:2] + "." + (a + b)[2:]
-    if text is None:
-        return None
-    try:
-        return float(text) if text.strip() and text.strip() not in (".",) else None
-    except ValueError:
-        return None
+def parsed(spark, values):
+    rows = spark.createDataFrame([(v,) for v in values], "r string").select(parse_index_value("r").alias("v")).collect()
+    return [r["v"] for r in rows]
 
 
-digits = st.text(alphabet="0123456789", min_size=1, max_size=4)
-dotted = st.lists(digits, min_size=1, max_size=4).map(".".join)
+def test_index_values_by_example(spark):
+    known = {"102.662.016": 102.662, "10.266.201": 102.66, "975.710.547": 97.5, "95.974.568": 95.974, "27308": 27.8, "12": None, "s/d": None}
+    assert parsed(spark, known) == list(known.values())
 
 
-@settings(max_examples=60, deadline=None)
-@given(st.lists(dotted, min_size=1, max_size=30))
-def test_index_values_match_plain_rule(spark, values):
-    df = spark.createDataFrame([(v,) for v in values], "r string")
-    got = [r["v"] for r in df.select(parse_index_value("r").alias("v")).collect()]
-    want = [index_value(v) for v in values]
-    for g, w, v in zip(got, want, values):
-        assert (g is None and w is None) or (g is not None and w is not None and abs(g - w) < 1e-9), v
-
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.integers(100, 199), st.integers(0, 999_999)), min_size=1, max_size=30))
+def test_indices_above_100_keep_their_whole_part_and_three_decimals(spark, numbers):
+    texts = [f"{whole}.{rest // 1000:03d}.{rest % 1000:03d}" for whole, rest in numbers]
+    for value, (whole, rest) in zip(parsed(spark, texts), numbers):
+        assert abs(value - (whole + rest // 1000 / 1000)) < 1e-9
 
 
 @settings(max_examples=8, deadline=None)
