@@ -321,7 +321,7 @@ def rebuild_tables(spark: SparkSession, folder: str, store: TableStore | None =
     ctx = Context(spark, folder)
     stored = StoredTables(store or TableStore.fresh(spark))
     if mode == "fail" and stored.span()[1] >= 0:
-        warnings.warn("the stored tables already exist; they were left unchanged", stacklevel=2)
+        warnings.warn("the store already exists; its tables were left unchanged", stacklevel=2)
     else:
         stored.rebuild(ctx.fs, ctx.contract)
     return ingest.summarize_tables(**stored.tables())
