@@ -105,23 +105,28 @@ def test_language_model_base_scores(docs):
         assert r.base_score == pytest.approx(base) and -1000 * n < r.score < 0
 
 
-def test_language_model_scores(docs):
+@pytest.mark.parametrize("held,hot_part,share_tokens", [(1_000_000, 4, 8_000_000), (20, 300, 500), (0, 4, 8_000_000)])
+def test_language_model_scores(docs, monkeypatch, held, hot_part, share_tokens):
+    for name, value in (("HELD_WORDS", held), ("HOT_PART", hot_part), ("SHARE_TOKENS", share_tokens)):
+        monkeypatch.setattr(language_model, name, value)
     rows = [(r.doc_id, [None, *split(r.text), None]) for r in docs.collect()]
     learned = [t for i, t in rows if i is None or zlib.crc32(str(i).encode()) % 7 != 2]
     counts, pairs = Counter(w for t in learned for w in t[1:]), Counter(p for t in learned for p in zip(t, t[1:]))
-    common = {w: (n + 1) for w, n in counts.items() if n > 1}
+    followers = Counter(before for before, _ in pairs)
     everything = sum(counts.values()) + len(counts) + 1
-    rest = (everything - sum(common.values())) / (len(counts) - len(common) + 1)
-    assert sum(common.values()) + rest * (len(counts) - len(common) + 1) == pytest.approx(everything)
 
     def chance(before, word):
-        alone = common.get(word, rest) / everything
-        back = language_model.LEAST_BACK + 2 * (1 - language_model.LEAST_BACK) / (counts[before] + 2)
-        return back * alone + (1 - back) * pairs[before, word] / counts[before] if counts[before] else alone
+        alone = (counts[word] + 1) / everything
+        if not counts[before]:
+            return alone
+        return (max(pairs[before, word] - 0.9, 0) + 0.9 * followers[before] * alone) / counts[before]
 
+    assert all(sum(chance(b, w) for w in [*counts, "never seen"]) == pytest.approx(1) for b in list(followers)[:20])
     expected = {i: (len(t) - 1, sum(log10(chance(*p)) for p in zip(t, t[1:]))) for i, t in rows}
+    base = {i: sum(log10((counts[w] + 1) / everything) for w in t[1:]) for i, t in rows}
     for r in language_model.score(docs).collect():
         n, score = expected[r.doc_id]
+        assert r.base_score == pytest.approx(base[r.doc_id])
         # Probabilities are kept in steps of 12 / 255.
         assert r.score == pytest.approx(score, abs=n * 12 / 255 / 2 + 1e-9)
 
