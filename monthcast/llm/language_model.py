@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +28,8 @@ from monthcast.llm.words import mix, slices, span_hashes, text_bytes, word_spans
 from monthcast.session import ship_package
 
 #: Most words whose counts every task holds.  The others' counts are as exact, but cost a shuffle.
-HELD_WORDS = 1_000_000
-MERGE_WORDS = 2_000_000
+HELD_WORDS = 262_144
+MERGE_WORDS = 1_000_000
 #: What each pair's count gives up to words that didn't follow its first word in training.
 DISCOUNT = 0.9
 #: Tokens of one share, and the part of it that a single word may fill before its pairs are dealt out apart.
@@ -43,6 +44,7 @@ ASKING = np.dtype([("share", "<i4"), ("before", "<u4"), ("owner", "<u4"), ("word
 COUNTED = np.dtype([("piece", "<i8"), ("count", "<i8"), ("n", "<u4"), *TOKEN.descr])
 # Known tokens and log10(count + 1) summed over a text's words.
 BASE = np.dtype([("text", "<u4"), ("known", "<u4"), ("counts", "<f8")])
+HOT_PAIR = np.dtype([("pair", "<u8"), ("before", "<i4")])
 TOKENS, ASKED, FORWARDED, SUMS, ABOUT, SCORES = range(6)
 ROW = "share int, piece long, n int, kind int, data binary"
 
@@ -183,13 +185,16 @@ def _hot_pairs(docs: DataFrame, table: WordTable) -> DataFrame:
     """(before, n) parts: how many different words follow each hot word in training."""
     words, hot, shares = table.words[table.hot], np.flatnonzero(table.hot), table.shares
 
+    def merged(parts: list[np.ndarray]) -> np.ndarray:
+        every = np.concatenate(parts)
+        return every[np.unique(every["pair"], return_index=True)[1]]
+
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = [np.zeros((0, 2), dtype=_U)]
+        kept = [np.zeros(0, dtype=HOT_PAIR)]
 
         def packed() -> pa.RecordBatch:
-            every = np.unique(np.concatenate(kept), axis=0)
-            share = (every[:, 1] >> _U(40)) % _U(shares)
-            found = [(s, every[share == s].tobytes()) for s in np.unique(share).tolist()]
+            every = merged(kept)
+            found = list(_split((every["pair"] >> _U(40)) % _U(shares), every))
             return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], k) for i, k in enumerate((pa.int32(), pa.binary()))], names=["share", "pairs"])
 
         for batch in batches:
@@ -197,16 +202,16 @@ def _hot_pairs(docs: DataFrame, table: WordTable) -> DataFrame:
                 tokens, before, text, learns, _ = _chains(piece)
                 at = np.minimum(np.searchsorted(words, before), len(words) - 1)
                 wanted = (words[at] == before) & learns[text]
-                kept.append(np.unique(np.column_stack([hot[at[wanted]].astype(_U), tokens[wanted]]), axis=0))
+                kept.append(merged([_records(HOT_PAIR, pair=mix(before[wanted] ^ mix(tokens[wanted])), before=hot[at[wanted]])]))
                 if sum(map(len, kept)) > MERGE_WORDS:
                     yield packed()
-                    kept = [np.zeros((0, 2), dtype=_U)]
+                    kept = [np.zeros(0, dtype=HOT_PAIR)]
         yield packed()
 
     def distinct(group: pa.Table) -> pa.Table:
-        every = np.unique(np.concatenate([np.frombuffer(b, dtype=_U).reshape(-1, 2) for b in group.column("pairs").to_pylist()]), axis=0)
-        before, n = np.unique(every[:, 0], return_counts=True)
-        return pa.table([pa.array(before.astype(np.int64)), pa.array(n)], names=["before", "n"])
+        every = merged([np.frombuffer(b, dtype=HOT_PAIR) for b in group.column("pairs").to_pylist()])
+        before, n = np.unique(every["before"], return_counts=True)
+        return pa.table([pa.array(before, pa.int64()), pa.array(n, pa.int64())], names=["before", "n"])
 
     return docs.mapInArrow(pairs, "share int, pairs binary").groupBy("share").applyInArrow(distinct, "before long, n long")
 
@@ -251,7 +256,9 @@ def _deal(docs: DataFrame, table) -> DataFrame:
         for batch in batches:
             for piece in slices(batch):
                 tokens, before, text, learns, first = _chains(piece)
-                n, ranks, ranks_before = piece.num_rows, known.ranks(tokens), known.ranks(before)
+                n, ranks = piece.num_rows, known.ranks(tokens)
+                ranks_before = np.roll(ranks, 1)
+                ranks_before[first[:-1] + np.arange(n)] = known.ranks(np.array([END], _U))[0]
                 pair = mix(before ^ mix(tokens))
                 share = np.where(known.is_hot(ranks_before), shares + (pair >> _U(40)) % shares, (before >> _U(40)) % shares).astype(np.int32)
                 code, owner, held = known.codes(before, ranks_before), (text * 2 + learns[text]).astype(np.uint32), ranks >= 0
@@ -273,8 +280,8 @@ def _deal(docs: DataFrame, table) -> DataFrame:
 
 def _of_kind(group: pa.Table, kind: int, record: np.dtype) -> list[tuple[int, int, np.ndarray]]:
     """(piece, number of texts, records) of a group's rows of one kind."""
-    rows = zip(*(group.column(c).to_pylist() for c in ("piece", "n", "kind", "data")))
-    return [(piece, n, np.frombuffer(data, dtype=record)) for piece, n, k, data in rows if k == kind]
+    rows = group.filter(pc.equal(group.column("kind"), kind))
+    return [(piece, n, np.frombuffer(data, dtype=record)) for piece, n, data in zip(*(rows.column(c).to_pylist() for c in ("piece", "n", "data")))]
 
 
 def _count(group: pa.Table) -> pa.Table:
@@ -299,7 +306,8 @@ def _scorer(table):
     def scored(counted: pa.Table, dealt: pa.Table) -> pa.Table:
         """Log probabilities per text, summed over the tokens of one share; rows about whole pieces pass through."""
         known: WordTable = table.value
-        aside = [r for t in (counted, dealt) for r in zip(*(t.column(c).to_pylist() for c in ("share", "piece", "n", "kind", "data"))) if r[3] in (SUMS, ABOUT)]
+        passed = [t.filter(pc.is_in(t.column("kind"), pa.array([SUMS, ABOUT], pa.int32()))) for t in (counted, dealt)]
+        aside = [r for t in passed for r in zip(*(t.column(c).to_pylist() for c in ("share", "piece", "n", "kind", "data")))]
         parts = [(np.full(len(t), p), np.full(len(t), n), known.counts[t["word"]], t) for p, n, t in _of_kind(dealt, TOKENS, TOKEN)]
         parts += [(t["piece"], t["n"], t["count"], t) for _, _, t in _of_kind(counted, FORWARDED, COUNTED)]
         if not parts:
