@@ -34,6 +34,8 @@ MERGE_WORDS = 1_000_000
 DISCOUNT = 0.9
 #: Tokens of one share, and the part of it that a single word may fill before its pairs are dealt out apart.
 SHARE_TOKENS, HOT_PART = 8_000_000, 4
+#: Tokens that a task scores at once.
+BLOCK_TOKENS = 200_000
 #: Set in the codes of words that tasks don't hold.
 OTHER = np.uint32(1 << 31)
 
@@ -302,37 +304,47 @@ def _count(group: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_rows(rows)])
 
 
+def _token_logs(known: WordTable, before: np.ndarray, word: np.ndarray, learns: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """log10 probability of each token, given all tokens behind the same words and the tokens' own counts."""
+    pairs, of = np.unique(before.astype(_U) << _U(32) | word, return_inverse=True)
+    times = np.bincount(of, learns, len(pairs))
+    first, second = (pairs >> _U(32)).astype(np.uint32), pairs.astype(np.uint32)
+    begins = np.flatnonzero(np.concatenate([[True], first[1:] != first[:-1]])) if len(first) else np.zeros(0, dtype=np.int64)
+    widths = np.diff(np.append(begins, len(first)))
+    total, followers = (np.repeat(np.add.reduceat(x, begins), widths) for x in (times, (times > 0).astype(np.int64)))
+    hot = known.is_hot(np.where(first < OTHER, first, 0).astype(np.int64)) & (first < OTHER)
+    total[hot], followers[hot] = known.counts[first[hot]], known.followers[first[hot]]
+    seen = times > 0
+    trie = PairTrie(first[seen], second[seen], np.log10((times[seen] - DISCOUNT) / total[seen]))
+    followed = 10.0 ** trie.find(first, second)
+    back = np.where(total > 0, DISCOUNT * followers / np.maximum(total, 1), 1.0)
+    return np.log10(followed[of] + back[of] * (own + 1) / (known.tokens + known.different + 1))
+
+
 def _scorer(table):
     def scored(counted: pa.Table, dealt: pa.Table) -> pa.Table:
         """Log probabilities per text, summed over the tokens of one share; rows about whole pieces pass through."""
         known: WordTable = table.value
         passed = [t.filter(pc.is_in(t.column("kind"), pa.array([SUMS, ABOUT], pa.int32()))) for t in (counted, dealt)]
         aside = [r for t in passed for r in zip(*(t.column(c).to_pylist() for c in ("share", "piece", "n", "kind", "data")))]
-        parts = [(np.full(len(t), p), np.full(len(t), n), known.counts[t["word"]], t) for p, n, t in _of_kind(dealt, TOKENS, TOKEN)]
-        parts += [(t["piece"], t["n"], t["count"], t) for _, _, t in _of_kind(counted, FORWARDED, COUNTED)]
-        if not parts:
-            return pa.Table.from_batches([_rows(aside)])
-        piece, size, own = (np.concatenate([p[i] for p in parts]) for i in range(3))
-        before, word, owner = (np.concatenate([p[3][c] for p in parts]) for c in TOKEN.names)
-        pairs, of = np.unique(before.astype(_U) << _U(32) | word.astype(_U), return_inverse=True)
-        times = np.bincount(of, owner & 1, len(pairs))
-        first, second = (pairs >> _U(32)).astype(np.uint32), pairs.astype(np.uint32)
-        begins = np.flatnonzero(np.concatenate([[True], first[1:] != first[:-1]]))
-        widths = np.diff(np.append(begins, len(first)))
-        total, followers = (np.repeat(np.add.reduceat(x, begins), widths) for x in (times, (times > 0).astype(np.int64)))
-        hot = known.is_hot(np.where(first < OTHER, first, 0).astype(np.int64)) & (first < OTHER)
-        total[hot], followers[hot] = known.counts[first[hot]], known.followers[first[hot]]
-        seen = times > 0
-        trie = PairTrie(first[seen], second[seen], np.log10((times[seen] - DISCOUNT) / total[seen]))
-        followed = 10.0 ** trie.find(first, second)
-        back = np.where(total > 0, DISCOUNT * followers / np.maximum(total, 1), 1.0)
-        logs = np.log10(followed[of] + back[of] * (own + 1) / (known.tokens + known.different + 1))
-        pieces, begin = np.unique(piece, return_index=True)
-        place = np.searchsorted(pieces, piece)
-        sizes = size[begin].astype(np.int64)
-        offsets = np.cumsum([0, *sizes])
-        sums = np.bincount(offsets[place] + (owner >> 1), logs, offsets[-1])
-        rows = [(0, p, n, SCORES, sums[a : a + n].tobytes()) for p, n, a in zip(pieces.tolist(), sizes.tolist(), offsets)]
+        direct, sent = _of_kind(dealt, TOKENS, TOKEN), [t for _, _, t in _of_kind(counted, FORWARDED, COUNTED)]
+        sizes = {p: n for p, n, _ in direct}
+        for t in sent:
+            sizes.update(zip(t["piece"].tolist(), t["n"].tolist()))
+        pieces = np.array(sorted(sizes), dtype=np.int64)
+        ends = np.cumsum([0, *(sizes[p] for p in pieces.tolist())])
+        sums = np.zeros(ends[-1])
+        if len(pieces):
+            first_text = lambda piece: ends[np.searchsorted(pieces, piece)]
+            texts = np.concatenate([(t["owner"] >> 1) + first_text(p) for p, _, t in direct] + [(t["owner"] >> 1) + first_text(t["piece"]) for t in sent])
+            own = np.concatenate([known.counts[t["word"]] for _, _, t in direct] + [t["count"] for t in sent])
+            before, word, owner = (np.concatenate([t[c] for _, _, t in direct] + [t[c] for t in sent]) for c in TOKEN.names)
+            # Contexts are scored some at a time, which bounds the memory beside the tokens.
+            blocks = np.uint32(len(before) // BLOCK_TOKENS + 1)
+            for block in range(int(blocks)):
+                mine = np.flatnonzero(before % blocks == block)
+                np.add.at(sums, texts[mine], _token_logs(known, before[mine], word[mine], owner[mine] & 1, own[mine]))
+        rows = [(0, p, b - a, SCORES, sums[a:b].tobytes()) for p, a, b in zip(pieces.tolist(), ends.tolist(), ends[1:].tolist())]
         return pa.Table.from_batches([_rows(aside + rows)])
 
     return scored
