@@ -135,7 +135,8 @@ def fit(samples: DataFrame, shrinkage: float = 0.1, ridge: float = 1e-3, tempera
     reach the driver whatever the number of rows.  ``shrinkage`` is the weight of the
     pooled covariance in each class; ``temperature`` flattens the scores, because the
     statistics depend on each other more than a Gaussian allows.  A class without rows
-    takes the pooled figures.  Null labels and labels other than 0 and 1 are left out.
+    takes the pooled figures; without any labelled rows every text scores 0.5.  Null labels and
+    labels other than 0 and 1 are left out.
     """
     d = len(STATISTICS)
     pairs = [(i, j) for i in range(d) for j in range(i, d)]
@@ -152,9 +153,7 @@ def fit(samples: DataFrame, shrinkage: float = 0.1, ridge: float = 1e-3, tempera
         firsts[c] = [row[f"s{i}"] for i in range(d)]
         for i, j in pairs:
             seconds[c, i, j] = seconds[c, j, i] = row[f"p{i}_{j}"]
-    total = counts.sum()
-    if not total:
-        raise ValueError("no labelled documents to learn from")
+    total = max(counts.sum(), 1)
     overall = firsts.sum(axis=0) / total
     means = np.where(counts[:, None] > 0, firsts / np.maximum(counts, 1)[:, None], overall)
     scatter = np.array([seconds[c] - counts[c] * np.outer(means[c], means[c]) for c in (0, 1)])

@@ -286,3 +286,19 @@ def test_empty_tables(spark, docs):
     assert pii.report(none).count() == 0
     assert fingerprints.edit_likeness(none).count() == 0
     assert mixing.mix(none).count() == 0
+    labels = docs.sparkSession.createDataFrame([(-5, 1)], "doc_id long, quality int")
+    assert quality.classify(none, labels).count() == 0
+    # Labels that match no document teach nothing, so nothing is rejected.
+    assert {(r.score, r.predicted) for r in quality.classify(docs, labels).collect()} == {(0.5, 1)}
+    assert quality.keep_good(docs, labels).count() == docs.count()
+
+
+@pytest.mark.parametrize("rows", [0, 1000])
+def test_pipeline_runs_all_stages_in_a_chain(spark, docs, tmp_path, rows):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("no vocabulary files")
+    docs.limit(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    ids = {r.doc_id for r in docs.collect()}
+    assert {r.doc_id for r in found} <= ids and bool(found) == bool(rows)
