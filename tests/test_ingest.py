@@ -83,3 +83,14 @@ def test_stored_tables_ignore_partitioning(spark):
         stored = ingest.stored_tables(ingest.clean_loads(feeds, feeds.contract()))
         outs.append(sorted(tuple(r) for r in ingest.stored_rows(stored).collect()))
     assert outs[0] == outs[1] and len(outs[0]) > 0
+
+
+def test_upload_with_an_invalid_rain_date_adds_nothing_not_even_prices(spark):
+    rain, bank, price, files = base(spark)
+    uploads = [month_rows(S, f"landing/11/{b}", [(2020, m)]) for b, m in ((2, 5), (3, 6))]
+    uploads[0][0].append(rain_row(S, "landing/11/2/lluvias.csv", 9, "2020-13-01"))
+    for b in (2, 3):
+        files += files_for(S, b, f"landing/11/{b}", "upload", ts(2020, 7, b))
+    fs = feed_set(spark, *[first + uploads[0][i] + uploads[1][i] for i, first in enumerate((rain, bank, price))], files)
+    found = ingest.new_rows(ingest.clean_loads(fs)).collect()
+    assert {(r.batch_id, r.table_name, r.month) for r in found} == {(3, "features", dt.date(2020, 6, 1)), (3, "target", dt.date(2020, 6, 1))}
