@@ -744,12 +744,12 @@ def _stream_store(spark: SparkSession, folder: str, store: TableStore | None = N
 
 
 def _stream_tables(store: TableStore) -> dict[str, DataFrame]:
-    return {name: store.read(name) for name in ("features", "target")}
+    return StoredTables(store).with_arrival()
 
 
 def stream_ingest(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
-    """Apply landed batches as their manifest rows arrive; the stored rows after the stream."""
-    return stream_ingest_plan.stored_rows(_stream_store(spark, folder, store))
+    """Hold arriving feed lines until their batches are complete, and apply these; the stored rows after the stream."""
+    return ingest.stored_rows(StoredTables(_stream_store(spark, folder, store)).tables())
 
 
 def stream_request_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,12 +59,13 @@ def load_order(df: DataFrame):
 
 
 def load_table(
-    feeds: FeedSet, contract: FeedContract, accepted_only: bool = True, validation: DataFrame | None = None
+    feeds: FeedSet, contract: FeedContract, accepted_only: bool = True, validation: DataFrame | None = None, per_batch: bool = False
 ) -> DataFrame:
     """One row per load: a series' initial files, or one (accepted) upload batch.
 
     ``validation`` is a precomputed ``validate_batches`` result; without it the
-    batches are validated here."""
+    batches are validated here.  With ``per_batch`` initial batches are loads like
+    any other: they have no precedence over uploads that arrived before them."""
     files = file_info(feeds.landing)
     per = files.groupBy(F.col("file_series_id").alias("series_id"), "origin", "batch_id").agg(
         F.min("uploaded_at").alias("uploaded_at")
@@ -82,6 +83,11 @@ def load_table(
         checked = validation if validation is not None else validate_batches(feeds, contract)
         ok = checked.where("accepted").select(F.col("batch_id").alias("load_id"))
         uploads = uploads.join(ok, "load_id", "left_semi")
+    if per_batch:
+        initial = per.where(F.col("origin") == "initial").select(
+            "series_id", F.col("batch_id").alias("load_id"), F.lit(False).alias("is_upload"), F.col("uploaded_at").alias("load_uploaded_at")
+        )
+        uploads = uploads.withColumn("is_upload", F.lit(False))
     return initial.unionByName(uploads)
 
 

@@ -46,13 +46,13 @@ class StoredTables:
         span = span or self.span()
         return {name: self.read(name, span) for name in ingest.TABLE_VALUES}
 
-    def add(self, feeds: FeedSet, contract: FeedContract) -> int | None:
+    def add(self, feeds: FeedSet, contract: FeedContract, per_batch: bool = False) -> int | None:
         """Judge and apply the batches that no earlier run has judged; the run's number, or None if there are none.
 
         Initial files go first, then accepted uploads by arrival; a month that is stored
-        already stays as it is.
+        already stays as it is.  With ``per_batch`` initial batches take their turn by arrival too.
         """
-        return self._run(feeds, contract, self.unseen(feeds.landing), self.span())
+        return self._run(feeds, contract, self.unseen(feeds.landing), self.span(), per_batch)
 
     def unseen(self, uploads: DataFrame) -> DataFrame:
         """The files whose batches no run has judged."""
@@ -66,7 +66,7 @@ class StoredTables:
         last = self.span()[1]
         return self._run(feeds, contract, feeds.landing.where(F.col("origin") == "initial"), (last + 1, last))
 
-    def _run(self, feeds: FeedSet, contract: FeedContract, landing: DataFrame, span: tuple[int, int]) -> int | None:
+    def _run(self, feeds: FeedSet, contract: FeedContract, landing: DataFrame, span: tuple[int, int], per_batch: bool = False) -> int | None:
         """Apply the batches of ``landing`` to the tables that the runs of ``span`` make up."""
         landing = landing.checkpoint()
         if landing.isEmpty():
@@ -74,8 +74,8 @@ class StoredTables:
         base, run = span[0], span[1] + 1
         fresh = _rows_of(feeds, landing)
         checks = validate.validate_batches(fresh, contract).checkpoint()
-        loads = ingest.load_table(fresh, contract, validation=checks).checkpoint()
-        won = ingest.stored_tables(ingest.clean_loads(fresh, contract, loads))
+        loads = ingest.load_table(fresh, contract, validation=checks, per_batch=per_batch).checkpoint()
+        won = ingest.stored_tables(ingest.clean_loads(fresh, contract, loads, per_batch))
         added = {}
         for name, columns in ingest.STORED_COLUMNS.items():
             rows = won[name].select(columns)
@@ -92,6 +92,11 @@ class StoredTables:
         self.store.write(_judged(landing, checks).withColumn("base", F.lit(base)), f"{LEDGER}/run={run}")
         return run
 
+    def with_arrival(self) -> dict[str, DataFrame]:
+        """The tables with ``arrived_at``, the upload time of the batch that supplied each row."""
+        arrivals = self.read(LEDGER).select("batch_id", F.col("uploaded_at").alias("arrived_at"))
+        return {name: table.join(arrivals, "batch_id") for name, table in self.tables().items()}
+
     def loads(self) -> DataFrame:
         """(series_id, load_no, load_id, batch_id) of every applied load.
 

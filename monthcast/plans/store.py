@@ -91,14 +91,14 @@ class TableStore:
         numbers = sorted((int(n.partition("=")[2]) for n in found if n.startswith(f"{part}=")), reverse=True)
         return next((n for n in numbers if self.exists(f"{name}/{part}={n}/_SUCCESS")), -1)
 
-    def write(self, df: DataFrame, name: str, mode: str = "replace") -> bool:
-        """Write a table.  ``replace`` overwrites; ``fail`` keeps an existing table and
-        warns; ``append`` adds rows.  Returns whether anything was written."""
+    def write(self, df: DataFrame, name: str, mode: str = "replace", by: tuple[str, ...] = ()) -> bool:
+        """Write a table, in folders ``by`` columns if any are named.  ``replace`` overwrites; ``fail`` keeps
+        an existing table and warns; ``append`` adds rows.  Returns whether anything was written."""
         if mode == "fail" and self.exists(name):
             warnings.warn(f"table {name!r} already exists; it was left unchanged", stacklevel=2)
             return False
         spark_mode = {"replace": "overwrite", "fail": "errorifexists", "append": "append"}[mode]
-        df.write.mode(spark_mode).parquet(self.path(name))
+        df.write.mode(spark_mode).partitionBy(*by).parquet(self.path(name))
         return True
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:

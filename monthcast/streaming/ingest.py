@@ -1,120 +1,105 @@
-"""Continuous ingest: landed batches are applied as their manifest rows arrive.
-
-The landing manifest is read with ``readStream``; each micro-batch is handled
-by ``foreachBatch``, which reads the feed rows of the newly arrived files,
-validates upload batches, cleans every batch on its own and appends only
-(series, month) pairs not yet stored.  Batches inside one micro-batch apply in
-order of arrival time then batch id, which is the same as keeping, per
-(table, series, month), the row of the earliest batch.
-
-The files of one upload batch may arrive in several micro-batches.  Each time some arrive,
-the batch is judged anew with all its files so far, so it is applied once it is complete.
-
-Restart safety: the stream's checkpoint records which manifest files were
-processed, new rows are staged under the micro-batch id before they are
-appended, and an append skips anything already stored, so replaying a
-micro-batch after a stop adds nothing twice.
+"""Continuous ingest: feed lines are held as they arrive and applied once their batch is complete.
+
+The three feeds and the landing manifest are read as one stream.  Each micro-batch first
+goes to the inbox (``inbox/arrival=N``), with an index of the files that it holds lines of.
+Then the batches that are complete are judged and applied, in order of upload time, as one
+run of the stored tables.
+
+Nothing says how many files a batch has, so it counts as complete when the manifest has
+moved on: once a batch uploaded ``wait`` later is seen, or when the sender has ended.  A file
+that comes after its batch was judged is left out.
+
+Feed lines are read again only from the arrivals that hold files of the batches to apply.
+
+Restart safety: a micro-batch replayed after a stop replaces its own arrival, and batches
+that a finished run has judged are never applied again.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from monthcast.operators import validate
-from monthcast.plans import ingest
+from monthcast.plans.ledger import StoredTables
 from monthcast.plans.store import TableStore
-from monthcast.sources.columns import FEATURE_COLUMNS, PRICE
-from monthcast.sources.feeds import FeedSet, read_feed_set
+from monthcast.sources.feeds import FEED_TABLE, FEEDS, FeedContract, FeedSet, feed_schema, read_feed_set
 
-STORED_COLUMNS = {
-    "features": ["series_id", "month", *FEATURE_COLUMNS, "batch_id", "arrived_at"],
-    "target": ["series_id", "month", PRICE, "batch_id", "arrived_at"],
-}
+WAIT = "INTERVAL 1 DAY"
+MANIFEST = "manifest"
 
 
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """A landed table read as a stream of arriving files.
 
     The path is a glob so that both a single Parquet file and a folder of part
-    files are picked up; the schema is taken from what has landed so far.
+    files are picked up; by default the schema is taken from what has landed so far.
     """
     path = f"{folder.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
+    schema = schema or spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
     return spark.readStream.schema(schema).parquet(path)
 
 
-def _empty_tables(spark: SparkSession, store: TableStore, feeds: FeedSet) -> None:
-    for name, cols in STORED_COLUMNS.items():
-        if store.exists(name):
-            continue
-        schema = "series_id bigint, month date, " + ", ".join(
-            f"{c} {'bigint' if c.startswith('PIB') else 'double'}" for c in cols[2:-2]
-        ) + ", batch_id bigint, arrived_at timestamp_ntz"
-        store.write(spark.createDataFrame([], schema), name)
-
-
-def apply_arrivals(feeds: FeedSet, arrived: DataFrame, store: TableStore, micro_batch: int) -> None:
-    """Apply the batches with manifest rows in ``arrived``, with all their files so far, to the stored tables."""
-    contract = feeds.contract()
-    now = arrived.select("file_name", "batch_id", "series_id", "origin", "uploaded_at", "header")
-    store.write(now, f"arrived/micro_batch={micro_batch}")
-    touched = store.read(f"arrived/micro_batch={micro_batch}").select("batch_id").distinct()
-    landing = store.read("arrived").drop("micro_batch").join(touched, "batch_id", "left_semi")
-    batch_feeds = FeedSet(feeds.rain, feeds.bank, feeds.price, landing, feeds.feed_columns)
-    checks = validate.validate_batches(batch_feeds, contract, origin=None)
-    per_batch = landing.groupBy("series_id", "batch_id").agg(
-        F.min(F.col("uploaded_at").cast("timestamp_ntz")).alias("load_uploaded_at"), F.max(F.col("origin") == "upload").alias("is_upload")
-    )
-    ok = checks.where("accepted").select("batch_id")
-    loads = per_batch.join(ok, "batch_id", "left_semi").unionByName(per_batch.where(~F.col("is_upload"))).distinct()
-    loads = loads.select("series_id", F.col("batch_id").alias("load_id"), F.lit(False).alias("is_upload"), "load_uploaded_at")
-    rows = ingest.clean_loads(batch_feeds, contract, loads, per_batch=True)
-    stored = ingest.stored_tables(rows)
-    arrived_series = landing.select("series_id").distinct()
-    for name in ("features", "target"):
-        if store.exists(f"staging/{micro_batch}/{name}/_SUCCESS"):
-            continue  # a replay after a stop appends, and reports, what was staged before
-        values = ingest.TABLE_VALUES[name]
-        # Only the series that received files can conflict with the new rows.
-        now = store.read(name).select("series_id", "month").join(arrived_series, "series_id", "left_semi")
-        fresh = stored[name].join(now, ["series_id", "month"], "left_anti").select(
-            "series_id", "month", *values, "batch_id", F.col("load_order.o2").alias("arrived_at")
-        )
-        store.write(fresh, f"staging/{micro_batch}/{name}", "replace")
-    for name in ("features", "target"):
-        staged = store.read(f"staging/{micro_batch}/{name}")
-        now = store.read(name).select("series_id", "month")
-        store.write(staged.join(now, ["series_id", "month"], "left_anti"), name, "append")
-    staged_now = {name: store.read(f"staging/{micro_batch}/{name}") for name in ("features", "target")}
-    report = ingest.ingest_report(staged_now, checks.where("accepted").select("batch_id", "series_id"))
-    store.write(report, f"reports/{micro_batch}", "replace")
-    f, t = store.read("features"), store.read("target")
-    store.write_json(ingest.coverage(f, t), "coverage")
-
-
-def run_stream_ingest(spark: SparkSession, folder: str, store: TableStore) -> None:
-    """Ingest every landed batch available now, then stop (rerunnable; resumes from its checkpoint)."""
+def together(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Feed lines and manifest rows as one table, told apart by ``kind``; columns of other kinds are null."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [rows.withColumn("kind", F.lit(kind)) for kind, rows in feeds.items()])
+
+
+class Inbox:
+    """Arrived feed lines and manifest rows, kept until their batches are applied to the store's tables."""
+
+    def __init__(self, store: TableStore, feeds: FeedSet, wait: str = WAIT):
+        """``feeds`` gives the column contract and the manifest's columns; its rows aren't read."""
+        self.store = store
+        self.tables = StoredTables(store)
+        self.feeds = feeds
+        self.contract: FeedContract = feeds.contract()
+        self.wait = wait
+
+    def receive(self, arrived: DataFrame, arrival: int) -> None:
+        """Keep what one micro-batch brought, then apply the batches that are complete."""
+        self.store.write(arrived, f"inbox/arrival={arrival}", by=("kind",))
+        lines = self.store.read(f"inbox/arrival={arrival}").where(F.col("kind") != MANIFEST)
+        self.store.write(lines.select("file_name").distinct(), f"inbox_files/arrival={arrival}")
+        self.apply()
+
+    def apply(self, ended: bool = False) -> int | None:
+        """Apply the complete batches, or with ``ended`` all that wait; the number of the run, or None if there are none."""
+        if not self.store.exists("inbox"):
+            return None
+        inbox = self.store.read("inbox")
+        manifest = inbox.where(F.col("kind") == MANIFEST).select(self.feeds.landing.columns)
+        if not ended:
+            latest = manifest.agg((F.max("uploaded_at") - F.expr(self.wait)).alias("latest"))
+            manifest = manifest.join(F.broadcast(latest), F.col("uploaded_at") <= F.col("latest")).drop("latest")
+        due = self.tables.unseen(manifest).checkpoint()
+        first = self.store.read("inbox_files").join(due, "file_name", "left_semi").agg(F.min("arrival")).first()[0]
+        # Without any line the batches are judged all the same.
+        held = inbox.where(F.col("arrival") >= first) if first is not None else inbox.limit(0)
+        lines = {feed: held.where(F.col("kind") == feed).select(feed_schema(self.contract, feed).names) for feed in FEEDS}
+        return self.tables.add(replace(self.feeds, landing=due, **lines), self.contract, per_batch=True)
+
+
+def run_stream_ingest(spark: SparkSession, folder: str, store: TableStore, ended: bool = True) -> None:
+    """Ingest what has landed by now, then stop (rerunnable; resumes from its checkpoint).
+
+    With ``ended`` the batches landed so far are taken as complete; without it the latest
+    ones wait for the next call.
+    """
     feeds = read_feed_set(spark, folder)
-    _empty_tables(spark, store, feeds)
-    manifest = stream_table(spark, folder, "landing_files")
-
-    def handle(batch: DataFrame, micro_batch: int) -> None:
-        apply_arrivals(feeds, batch, store, micro_batch)
-
+    inbox = Inbox(store, feeds)
+    streams = {feed: stream_table(spark, folder, FEED_TABLE[feed], feed_schema(inbox.contract, feed)) for feed in FEEDS}
+    streams[MANIFEST] = stream_table(spark, folder, "landing_files")
     query = (
-        manifest.writeStream.foreachBatch(handle)
+        together(streams)
+        .writeStream.foreachBatch(inbox.receive)
         .option("checkpointLocation", store.path("_stream_checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-
-
-def stored_rows(store: TableStore) -> DataFrame:
-    """(table_name, series_id, month, batch_id, price) of the stored tables."""
-    f = store.read("features").select(
-        F.lit("features").alias("table_name"), "series_id", "month", "batch_id", F.lit(None).cast("double").alias("price")
-    )
-    t = store.read("target").select(F.lit("target").alias("table_name"), "series_id", "month", "batch_id", F.col(PRICE).alias("price"))
-    return f.unionByName(t)
+    if ended:
+        inbox.apply(ended=True)
