@@ -1,14 +1,15 @@
 """Pairs of near vectors by dual traversal of cover trees.
 
-The upper level of the tree divides the vectors into cells around a few centres; the next
-level covers each cell by balls of half the radius, and so on.  Two branches are compared
-only if the distance of their centres, less both covering radii, could be small enough.
-What is left at the bottom is compared exactly, in double precision.
+Vectors are divided into cells around a few centres, and cells into blocks.  Each block gets
+a tree of balls whose radii halve from level to level.  Two trees are descended together: a
+pair of branches is followed only if the distance of their centres, less both covering radii,
+could be small enough.  What is left at the bottom is compared exactly, in double precision.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ BLOCK = 8192
 MOST_CELLS = 256
 RADII = (0.5, 0.25)
 TILE = 512
+FEW = 16
 
 
 def cover(points: np.ndarray, radius: float) -> np.ndarray:
@@ -50,23 +52,32 @@ def cover(points: np.ndarray, radius: float) -> np.ndarray:
     return owner
 
 
+@dataclass
+class Level:
+    """The balls of one radius: centres, distance to the farthest point below each, and each one's nodes on the next level."""
+
+    centres: np.ndarray
+    reach: np.ndarray
+    children: list[np.ndarray]
+    parents: np.ndarray
+
+
 class CoverTree:
-    """Unit vectors under nested balls of the given radii, each with the distance to its farthest member."""
+    """Unit vectors under nested balls of the given radii; below the last level are the vectors themselves."""
 
     def __init__(self, points: np.ndarray, radii: tuple[float, ...] = RADII):
         self.points = points
-        self.levels: list[tuple[np.ndarray, np.ndarray, list[np.ndarray]]] = []
+        self.levels: list[Level] = []
         below, members = np.arange(len(points)), [np.array([i]) for i in range(len(points))]
         for radius in reversed(radii):
             owner = cover(points[below].astype(np.float32), radius)
-            heads, inverse = np.unique(owner, return_inverse=True)
-            order = np.argsort(inverse, kind="stable")
-            groups = np.split(order, np.cumsum(np.bincount(inverse, minlength=len(heads)))[:-1]) if len(below) else []
-            members = [np.concatenate([members[k] for k in g]) if len(g) > 1 else members[g[0]] for g in groups]
-            centres = below[heads] if len(below) else below
-            reach = np.array([0.0 if len(m) == 1 else _distance(points[m] @ points[c]).max() for m, c in zip(members, centres)])
-            self.levels.insert(0, (centres, reach, members))
-            below = centres
+            heads, parents = np.unique(owner, return_inverse=True)
+            order = np.argsort(parents, kind="stable")
+            children = np.split(order, np.cumsum(np.bincount(parents, minlength=len(heads)))[:-1]) if len(below) else []
+            members = [np.concatenate([members[k] for k in c]) if len(c) > 1 else members[c[0]] for c in children]
+            below = below[heads]
+            reach = np.array([0.0 if len(m) == 1 else _distance(points[m] @ points[c]).max() for m, c in zip(members, below)])
+            self.levels.insert(0, Level(points[below].astype(np.float32), reach, children, parents))
 
 
 def _distance(cosine: np.ndarray) -> np.ndarray:
@@ -74,22 +85,41 @@ def _distance(cosine: np.ndarray) -> np.ndarray:
 
 
 def near_blocks(a: CoverTree, b: CoverTree, least: float = LEAST_COSINE) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(rows, columns, linked): parts of the product of two trees that may hold near pairs, each pair in one part."""
-    reach = float(_distance(np.array(least)))
-    (heads, far, groups), (others, far_b, groups_b) = a.levels[0], b.levels[0]
-    columns = b.points[others].astype(np.float32)
-    for begin in range(0, len(heads), TILE):
-        tile = heads[begin : begin + TILE]
-        # Single precision with a margin is enough to leave branches out.
-        bound = reach + far[begin : begin + TILE, None] + far_b[None, :] + 1e-3
-        open_ = a.points[tile].astype(np.float32) @ columns.T >= 1 - bound * bound / 2
-        for i in np.flatnonzero(open_.any(axis=1)).tolist():
-            rows = groups[begin + i]
-            found = np.flatnonzero(open_[i])
-            wide = np.concatenate([groups_b[k] for k in found]) if len(found) > 1 else groups_b[found[0]]
-            for at in range(0, len(rows), TILE):
-                part = rows[at : at + TILE]
-                yield part, wide, a.points[part] @ b.points[wide].T >= least
+    """(rows, columns, linked): parts of the product of two trees that may hold near pairs, each pair in one part.
+
+    Both trees must have the same radii.
+    """
+    if len(a.points) and len(b.points):
+        yield from _descend(a, b, 0, np.arange(len(a.levels[0].reach)), np.arange(len(b.levels[0].reach)), least)
+
+
+def _descend(a: CoverTree, b: CoverTree, depth: int, nodes: np.ndarray, others: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Compare nodes of two trees on one level, and go on below the pairs that their covering radii leave open."""
+    if depth == len(a.levels):
+        for begin in range(0, len(nodes), TILE):
+            part = nodes[begin : begin + TILE]
+            yield part, others, a.points[part] @ b.points[others].T >= least
+        return
+    mine, theirs = a.levels[depth], b.levels[depth]
+    centres, far = theirs.centres[others], theirs.reach[others]
+    # Single precision with a margin is enough to leave branches out.
+    near, last = float(_distance(np.array(least))) + 1e-3, depth + 1 == len(a.levels)
+    for begin in range(0, len(nodes), TILE):
+        tile = nodes[begin : begin + TILE]
+        bound = near + mine.reach[tile, None] + far[None, :]
+        for node, open_ in zip(tile.tolist(), mine.centres[tile] @ centres.T >= 1 - bound * bound / 2):
+            found = others[open_]
+            if a is b and last and len(found) == 1 and found[0] == node and len(mine.children[node]) == 1:
+                continue  # a single vector, near to none but itself
+            if len(found) > FEW:
+                wanted = np.zeros(len(theirs.reach), dtype=bool)
+                wanted[found] = True
+                below = np.flatnonzero(wanted[theirs.parents])
+            elif len(found):
+                below = np.concatenate([theirs.children[k] for k in found.tolist()])
+            else:
+                continue
+            yield from _descend(a, b, depth + 1, mine.children[node], below, least)
 
 
 def _merge(labels: np.ndarray, rows: np.ndarray, columns: np.ndarray, linked: np.ndarray) -> None:

@@ -96,6 +96,25 @@ def test_near_vectors_match_brute_force(spark):
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i, _ in odd)
 
 
+def test_lower_levels_leave_out_more_pairs():
+    draw = np.random.default_rng(3)
+    points = draw.normal(size=(1200, 5))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    first, second = points[::2], points[1::2]
+    compared = []
+    for radii in ((0.5,), (0.5, 0.25), (0.8, 0.4, 0.2)):
+        for a, b in ((first, second), (first, first)):
+            tree = near_vectors.CoverTree(a, radii)
+            other = tree if a is b else near_vectors.CoverTree(b, radii)
+            found, times = np.eye(len(a), dtype=bool) if a is b else np.zeros((len(a), len(b)), dtype=bool), np.zeros((len(a), len(b)), dtype=int)
+            for rows, columns, linked in near_vectors.near_blocks(tree, other):
+                found[np.ix_(rows, columns)] |= linked
+                times[np.ix_(rows, columns)] += 1
+            assert (found == (a @ b.T >= near_vectors.LEAST_COSINE)).all() and times.max() == 1
+            compared.append(times.sum())
+    assert compared[2] < compared[0] / 2 and compared[3] < compared[1] / 2, compared
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, 101), (101, 100), (7, 7), (200, 50), (200, 60)]
     found = {r.node: r.root for r in components.components(spark.createDataFrame(edges, "a long, b long")).collect()}
