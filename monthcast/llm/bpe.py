@@ -1,8 +1,9 @@
 """Byte-pair encoding and decoding with a given vocabulary file.
 
 Each word holds its parts and the ranks of adjacent pairs in two short arrays; the
-lowest rank is merged until none is left.  Words repeat, so a worker keeps those it
-has encoded.
+lowest rank is merged until none is left.  Long runs of letters keep their pairs in a
+heap instead, so that time doesn't grow with the square of their length.  Words repeat,
+so a worker keeps those it has encoded.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import os
 import unicodedata
 from array import array
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
 import regex
@@ -24,6 +26,7 @@ from monthcast.session import ship_package
 
 KEPT_WORDS = 500_000
 NO_RANK = 1 << 60
+LONG_WORD = 256
 
 
 def _byte_letters() -> list[str]:
@@ -61,6 +64,9 @@ class WordBpe(dict):
         """Ids of one word."""
         parts = [self.inner[b] for b in word]
         parts[-1] = self.final[word[-1]]
+        return self._merge_long(parts) if len(parts) > LONG_WORD else self._merge_short(parts)
+
+    def _merge_short(self, parts: list[int]) -> list[int]:
         find, none = self.ranks.get, (NO_RANK, 0)
         pairs = [find(p, none) for p in zip(parts, parts[1:])]
         while pairs:
@@ -76,6 +82,27 @@ class WordBpe(dict):
                 pairs[at] = find((parts[at], parts[at + 1]), none)
         return parts
 
+    def _merge_long(self, parts: list[int]) -> list[int]:
+        """The same merges, from a heap of ranked pairs; each part knows its neighbours, and a merged one holds -1."""
+        n, find = len(parts), self.ranks.get
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        heap = [(found[0], i) for i, pair in enumerate(zip(parts, parts[1:])) if (found := find(pair))]
+        heapify(heap)
+        while heap:
+            rank, i = heappop(heap)
+            j = after[i]
+            found = find((parts[i], parts[j])) if j < n else None
+            if not found or found[0] != rank:
+                continue  # one of the two has been merged since
+            parts[i], parts[j] = found[1], -1
+            after[i] = after[j]
+            if after[i] < n:
+                before[after[i]] = i
+            for left, right in ((before[i], i), (i, after[i])):
+                if left >= 0 and right < n and (found := find((parts[left], parts[right]))):
+                    heappush(heap, (found[0], left))
+        return [p for p in parts if p >= 0]
+
     def __missing__(self, piece: str) -> bytes:
         ids = array("I")
         for word in self.words.findall(piece):

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import struct
+import time
 import zlib
 from collections import Counter, defaultdict
 from math import log10
@@ -131,6 +132,19 @@ def test_language_model_scores(docs, monkeypatch, held, hot_part, share_tokens):
         assert r.score == pytest.approx(score, abs=n * 12 / 255 / 2 + 1e-9)
 
 
+def test_long_words_take_the_same_merges_in_little_time():
+    encoder = bpe.WordBpe(bpe.vocabulary_text())
+    draw = random.Random(8)
+    for letters in ("a", "ab", "etaoinshrdlu", "".join(map(chr, range(97, 123)))):
+        for n in (1, 2, 3, 50, 700):
+            parts = [encoder.inner[ord(c)] for c in draw.choices(letters, k=n)]
+            assert encoder._merge_long(list(parts)) == encoder._merge_short(list(parts))
+    begin = time.process_time()
+    word = "".join(draw.choices("etaoinshrdlu", k=1_000_000))
+    assert encoder.decode(encoder.encode(word)).replace(" ", "").replace(encoder.end, "") == word
+    assert time.process_time() - begin < 60
+
+
 def test_bpe_equals_the_tokenizers_library(docs):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
