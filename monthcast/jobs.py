@@ -378,6 +378,11 @@ def ignored_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ignored_conflicts(ctx.rows, ctx.stored)
 
 
+def withdraw_upload(spark: SparkSession, folder: str) -> DataFrame:
+    """For each accepted upload, the stored rows that would change or vanish if it were withdrawn."""
+    return ingest.without_each_upload(Context(spark, folder).rows)
+
+
 def backfilled_months(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.backfilled_months(Context(spark, folder).stored)
 

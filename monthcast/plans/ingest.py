@@ -194,6 +194,30 @@ def ignored_conflicts(rows: LoadRows, stored: dict[str, DataFrame]) -> DataFrame
     return out[0].unionByName(out[1])
 
 
+def without_each_upload(rows: LoadRows) -> DataFrame:
+    """What would become of the rows that each accepted upload supplied, had that upload alone never come.
+
+    A month goes to the next load, in order of application, that has it too, or vanishes
+    (``replaced_by`` is null).  ``n_changed`` counts the values that would differ.
+    """
+    out = []
+    for name, values in TABLE_VALUES.items():
+        ordered = _with_order(rows.table(name), rows.loads)
+        row = F.struct("load_id", *values)
+        turn = Window.partitionBy("series_id", "month").orderBy(load_order(ordered))
+        both = ordered.select("series_id", "month", F.row_number().over(turn).alias("turn"), row.alias("now"), F.lead(row).over(turn).alias("then"))
+        supplied = both.where((F.col("turn") == 1) & (F.col("now.load_id") != INITIAL_LOAD))
+        changed = sum(((~F.col(f"now.{c}").eqNullSafe(F.col(f"then.{c}"))).cast("int") for c in values), F.lit(0))
+        price = lambda side: F.col(f"{side}.{PRICE}") if PRICE in values else F.lit(None).cast("double")
+        out.append(
+            supplied.select(
+                F.col("now.load_id").alias("batch_id"), F.lit(name).alias("table_name"), "series_id", "month", F.col("then.load_id").alias("replaced_by"),
+                F.when(F.col("then").isNotNull(), changed).alias("n_changed"), price("now").alias("old_price"), price("then").alias("new_price"),
+            )
+        )
+    return out[0].unionByName(out[1])
+
+
 def backfilled_months(stored: dict[str, DataFrame]) -> DataFrame:
     """Months appended by an upload that are older than the latest month the series
     already had stored in that table just before the batch was applied."""

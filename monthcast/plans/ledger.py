@@ -7,6 +7,10 @@ complete.  A run that stops at any point has therefore changed nothing: the next
 same number and overwrites what it left.
 
 A batch in the ledger is never looked at again, so a run reads the feed rows of new batches only.
+
+An upload found to be wrong can be withdrawn.  That is a run too: it adds the rows of other
+loads that take the upload's place, and names the batch in ``withdrawn/run=N``, whose rows
+readers then leave out.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from monthcast.plans.store import TableStore
 from monthcast.sources.feeds import FEEDS, FeedContract, FeedSet
 
 LEDGER = "loads"
+WITHDRAWN = "withdrawn"
 
 
 class StoredTables:
@@ -39,8 +44,16 @@ class StoredTables:
         return self.store.read(f"{LEDGER}/run={last}").agg(F.max("base")).first()[0], last
 
     def read(self, name: str, span: tuple[int, int] | None = None) -> DataFrame:
-        """A table's rows with the run that added them."""
-        return self.store.read(name).where(F.col("run").between(*(span or self.span())))
+        """A table's rows with the run that added them, without those of withdrawn uploads."""
+        base, last = span or self.span()
+        rows = self.store.read(name).where(F.col("run").between(base, last))
+        if name not in ingest.TABLE_VALUES or not self.store.exists(WITHDRAWN):
+            return rows
+        return rows.join(self._withdrawn(last), "batch_id", "left_anti").select(rows.columns)
+
+    def _withdrawn(self, last: int) -> DataFrame:
+        """Batches withdrawn up to a run; a rebuild doesn't bring them back."""
+        return self.store.read(WITHDRAWN).where(F.col("run") <= last).select("batch_id")
 
     def tables(self, span: tuple[int, int] | None = None) -> dict[str, DataFrame]:
         span = span or self.span()
@@ -59,13 +72,46 @@ class StoredTables:
         span = self.span()
         if span[1] < 0:
             return uploads
-        return uploads.join(self.read(LEDGER, span).select("batch_id"), "batch_id", "left_anti").select(uploads.columns)
+        judged = self.read(LEDGER, span).select("batch_id")
+        if self.store.exists(WITHDRAWN):
+            judged = judged.union(self._withdrawn(span[1]))
+        return uploads.join(judged, "batch_id", "left_anti").select(uploads.columns)
 
     def rebuild(self, feeds: FeedSet, contract: FeedContract) -> int | None:
         """Start over from the initial files.  What earlier runs wrote stays on disk but is read no more."""
         last = self.span()[1]
         return self._run(feeds, contract, feeds.landing.where(F.col("origin") == "initial"), (last + 1, last))
 
+    def withdraw(self, batch_id: int, feeds: FeedSet, contract: FeedContract) -> int:
+        """Take an applied upload back, as if it had never come; the run's number.
+
+        Each month that it supplied goes to the next applied load of its series that has it, or
+        vanishes.  No later run brings the batch back.
+        """
+        (base, last), order = self.span(), self.loads()
+        run = last + 1
+        found = order.where(F.col("batch_id") == batch_id).first()
+        if found is None:
+            raise ValueError(f"batch {batch_id} is not an applied upload")
+        others = order.where((F.col("series_id") == found["series_id"]) & (F.col("load_id") != batch_id)).select("series_id", "load_id", "load_no")
+        judged = self.read(LEDGER, (base, last))
+        landing = feeds.landing.where(F.col("series_id") == found["series_id"]).join(judged.select("batch_id"), "batch_id", "left_semi")
+        fresh = _rows_of(feeds, landing.select(feeds.landing.columns).checkpoint())
+        loads = ingest.load_table(fresh, contract, validation=judged).join(others, ["series_id", "load_id"], "left_semi").checkpoint()
+        rows = ingest.clean_loads(fresh, contract, loads)
+        for name, columns in ingest.STORED_COLUMNS.items():
+            lost = self.read(name, (base, last)).where(F.col("batch_id") == batch_id).select("series_id", "month")
+            spare = rows.table(name).join(lost, ["series_id", "month"], "left_semi").join(others, ["series_id", "load_id"])
+            first = spare.groupBy("series_id", "month").agg(F.min_by(F.struct(*columns[2:]), "load_no").alias("row"))
+            self.store.write(first.select("series_id", "month", "row.*"), f"{name}/run={run}")
+        entry = judged.where((F.col("batch_id") == batch_id) & F.col("accepted")).drop("run").limit(1).checkpoint()
+        self.store.write(entry.select("batch_id"), f"{WITHDRAWN}/run={run}")
+        now = self.tables((base, run))
+        self.store.write_json(ingest.coverage(now["features"], now["target"]), f"coverage/run={run}")
+        gone = {"origin": F.lit("withdrawal"), "accepted": F.lit(False), "reason": F.lit("withdrawn"), "base": F.lit(base)}
+        self.store.write(entry.withColumns(gone), f"{LEDGER}/run={run}")
+        return run
+
     def _run(self, feeds: FeedSet, contract: FeedContract, landing: DataFrame, span: tuple[int, int], per_batch: bool = False) -> int | None:
         """Apply the batches of ``landing`` to the tables that the runs of ``span`` make up."""
         landing = landing.checkpoint()
@@ -94,7 +140,7 @@ class StoredTables:
 
     def with_arrival(self) -> dict[str, DataFrame]:
         """The tables with ``arrived_at``, the upload time of the batch that supplied each row."""
-        arrivals = self.read(LEDGER).select("batch_id", F.col("uploaded_at").alias("arrived_at"))
+        arrivals = self.read(LEDGER).where("accepted").select("batch_id", F.col("uploaded_at").alias("arrived_at"))
         return {name: table.join(arrivals, "batch_id") for name, table in self.tables().items()}
 
     def loads(self) -> DataFrame:
@@ -104,6 +150,8 @@ class StoredTables:
         the order in which they were applied, whether or not they added anything.
         """
         judged = self.read(LEDGER)
+        if self.store.exists(WITHDRAWN):
+            judged = judged.join(self._withdrawn(self.span()[1]), "batch_id", "left_anti")
         initial = judged.where("origin = 'initial'").select("series_id", F.lit(0).alias("load_no"), F.lit(INITIAL_LOAD).cast("bigint").alias("load_id"))
         order = F.row_number().over(Window.partitionBy("series_id").orderBy("run", "uploaded_at", "batch_id"))
         uploads = judged.where("origin = 'upload' and accepted").select("series_id", order.alias("load_no"), F.col("batch_id").alias("load_id"), "batch_id")

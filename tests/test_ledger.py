@@ -116,3 +116,36 @@ def test_stored_rows_name_the_lines_they_come_from(spark):
         ("features", "bank", 11, "landing/1/11/indicadores.csv", 2),
         ("target", "price", 11, "landing/1/11/precio.csv", 2),
     }
+
+
+def test_a_withdrawn_upload_gives_way_to_the_next_and_stays_away(spark):
+    store, feeds = TableStore.fresh(spark), landed(spark, 10, 11, 12)
+    tables, contract = StoredTables(store), feeds.contract()
+    grow(store, feeds)
+    assert rows(store) == expected({10: range(1, 7), 12: [7, 8]})
+    assert tables.withdraw(12, feeds, contract) == 1
+    assert rows(store) == expected({10: range(1, 7), 11: [7]})
+    assert [(r.load_no, r.batch_id) for r in tables.loads().orderBy("load_no").collect()] == [(0, None), (1, 11)]
+    assert grow(store, feeds) is None
+    with pytest.raises(ValueError):
+        tables.withdraw(12, feeds, contract)
+    tables.withdraw(11, feeds, contract)
+    assert rows(store) == expected({10: range(1, 7)})
+    tables.rebuild(feeds, contract)
+    assert grow(store, feeds) is None
+    assert rows(store) == expected({10: range(1, 7)})
+
+
+def test_what_each_withdrawal_would_change(spark):
+    feeds = landed(spark, 10, 11, 12)
+    found = ingest.without_each_upload(ingest.clean_loads(feeds)).collect()
+    # Batch 12 was uploaded first, so it supplies July and August; batch 11 has July as its second line.
+    july, august = dt.date(2019, 7, 1), dt.date(2019, 8, 1)
+    assert {(r.batch_id, r.table_name, r.month, r.replaced_by, r.old_price, r.new_price) for r in found} == {
+        (12, "features", july, 11, None, None),
+        (12, "features", august, None, None, None),
+        (12, "target", july, 11, 121.5, 112.5),
+        (12, "target", august, None, 122.5, None),
+    }
+    changed = {(r.table_name, r.month): r.n_changed for r in found}
+    assert changed == {("features", july): 46, ("features", august): None, ("target", july): 1, ("target", august): None}
