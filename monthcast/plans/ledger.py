@@ -9,8 +9,8 @@ same number and overwrites what it left.
 A batch in the ledger is never looked at again, so a run reads the feed rows of new batches only.
 
 An upload found to be wrong can be withdrawn.  That is a run too: it adds the rows of other
-loads that take the upload's place, and names the batch in ``withdrawn/run=N``, whose rows
-readers then leave out.
+loads that take the upload's place, and its ledger names the batch, whose rows readers then
+leave out.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from monthcast.plans.store import TableStore
 from monthcast.sources.feeds import FEEDS, FeedContract, FeedSet
 
 LEDGER = "loads"
-WITHDRAWN = "withdrawn"
 
 
 class StoredTables:
@@ -47,13 +46,14 @@ class StoredTables:
         """A table's rows with the run that added them, without those of withdrawn uploads."""
         base, last = span or self.span()
         rows = self.store.read(name).where(F.col("run").between(base, last))
-        if name not in ingest.TABLE_VALUES or not self.store.exists(WITHDRAWN):
+        if name not in ingest.TABLE_VALUES or self.store.last_finished(LEDGER, "run") < 0:
             return rows
         return rows.join(self._withdrawn(last), "batch_id", "left_anti").select(rows.columns)
 
     def _withdrawn(self, last: int) -> DataFrame:
-        """Batches withdrawn up to a run; a rebuild doesn't bring them back."""
-        return self.store.read(WITHDRAWN).where(F.col("run") <= last).select("batch_id")
+        """Batches that finished runs up to ``last`` withdrew; a rebuild doesn't bring them back."""
+        finished = min(last, self.store.last_finished(LEDGER, "run"))
+        return self.store.read(LEDGER).where((F.col("run") <= finished) & (F.col("origin") == "withdrawal")).select("batch_id")
 
     def tables(self, span: tuple[int, int] | None = None) -> dict[str, DataFrame]:
         span = span or self.span()
@@ -72,9 +72,7 @@ class StoredTables:
         span = self.span()
         if span[1] < 0:
             return uploads
-        judged = self.read(LEDGER, span).select("batch_id")
-        if self.store.exists(WITHDRAWN):
-            judged = judged.union(self._withdrawn(span[1]))
+        judged = self.read(LEDGER, span).select("batch_id").union(self._withdrawn(span[1]))
         return uploads.join(judged, "batch_id", "left_anti").select(uploads.columns)
 
     def rebuild(self, feeds: FeedSet, contract: FeedContract) -> int | None:
@@ -105,8 +103,7 @@ class StoredTables:
             first = spare.groupBy("series_id", "month").agg(F.min_by(F.struct(*columns[2:]), "load_no").alias("row"))
             self.store.write(first.select("series_id", "month", "row.*"), f"{name}/run={run}")
         entry = judged.where((F.col("batch_id") == batch_id) & F.col("accepted")).drop("run").limit(1).checkpoint()
-        self.store.write(entry.select("batch_id"), f"{WITHDRAWN}/run={run}")
-        now = self.tables((base, run))
+        now = {name: table.where(~F.col("batch_id").eqNullSafe(batch_id)) for name, table in self.tables((base, run)).items()}
         self.store.write_json(ingest.coverage(now["features"], now["target"]), f"coverage/run={run}")
         gone = {"origin": F.lit("withdrawal"), "accepted": F.lit(False), "reason": F.lit("withdrawn"), "base": F.lit(base)}
         self.store.write(entry.withColumns(gone), f"{LEDGER}/run={run}")
@@ -149,9 +146,7 @@ class StoredTables:
         A series' initial files are load 0, without a batch; accepted uploads follow from 1 in
         the order in which they were applied, whether or not they added anything.
         """
-        judged = self.read(LEDGER)
-        if self.store.exists(WITHDRAWN):
-            judged = judged.join(self._withdrawn(self.span()[1]), "batch_id", "left_anti")
+        judged = self.read(LEDGER).join(self._withdrawn(self.span()[1]), "batch_id", "left_anti")
         initial = judged.where("origin = 'initial'").select("series_id", F.lit(0).alias("load_no"), F.lit(INITIAL_LOAD).cast("bigint").alias("load_id"))
         order = F.row_number().over(Window.partitionBy("series_id").orderBy("run", "uploaded_at", "batch_id"))
         uploads = judged.where("origin = 'upload' and accepted").select("series_id", order.alias("load_no"), F.col("batch_id").alias("load_id"), "batch_id")

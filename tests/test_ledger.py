@@ -118,11 +118,17 @@ def test_stored_rows_name_the_lines_they_come_from(spark):
     }
 
 
-def test_a_withdrawn_upload_gives_way_to_the_next_and_stays_away(spark):
+def test_a_withdrawn_upload_gives_way_to_the_next_and_stays_away(spark, monkeypatch):
     store, feeds = TableStore.fresh(spark), landed(spark, 10, 11, 12)
     tables, contract = StoredTables(store), feeds.contract()
     grow(store, feeds)
     assert rows(store) == expected({10: range(1, 7), 12: [7, 8]})
+    # A withdrawal that stops before its ledger is written changes nothing.
+    with monkeypatch.context() as patched:
+        patched.setattr(TableStore, "write_json", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            tables.withdraw(12, feeds, contract)
+    assert rows(store) == expected({10: range(1, 7), 12: [7, 8]})
     assert tables.withdraw(12, feeds, contract) == 1
     assert rows(store) == expected({10: range(1, 7), 11: [7]})
     assert [(r.load_no, r.batch_id) for r in tables.loads().orderBy("load_no").collect()] == [(0, None), (1, 11)]
