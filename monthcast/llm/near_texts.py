@@ -7,10 +7,10 @@
 3. The shared shingles have one global order, rare ones first.  Two similar sets must
    have a shingle in common within a short beginning of each, so sets that are tied by
    such shingles form a group, and no link leads out of a group.
-4. The sets of a group are stored in a prefix tree.  A set walks the tree counting its
-   overlap with all sets below a node at once, and leaves a branch as soon as the
+4. The sets of a group are stored in a prefix tree.  Sets walk the tree counting their
+   overlap with all sets below a node at once, and leave a branch as soon as the
    lengths that remain can't reach the threshold, or all sets below are known to be in
-   its component.
+   their component.
 
 Sets are compared by hashes of their shingles (over 32 bits within each share).
 """
@@ -33,6 +33,9 @@ from monthcast.session import ship_package
 WORDS = 5
 SHARE = (75, 100)
 GROUP_SETS = 4096
+NODES_AT_ONCE = 128
+MATRIX_ELEMENTS = 4096
+LISTED_AT_ONCE = 1 << 21
 
 _U = np.uint64
 
@@ -52,9 +55,10 @@ class PrefixTree:
     def __init__(self, sequences: list[np.ndarray], sizes: np.ndarray):
         order = sorted(range(len(sequences)), key=lambda i: sequences[i].tolist())
         self.order = np.array(order)
-        self.rows = [sequences[i] for i in order]
         self.sizes = np.asarray(sizes)[self.order]
-        self.lengths = np.array([len(r) for r in self.rows])
+        self.lengths = np.array([len(sequences[i]) for i in order])
+        elements, numbers = np.unique(np.concatenate([sequences[i] for i in order]), return_inverse=True)
+        self.rows = np.split(numbers, np.cumsum(self.lengths)[:-1])
         common = np.zeros(len(order), dtype=np.int64)
         for i in range(1, len(order)):
             a, b = self.rows[i - 1], self.rows[i]
@@ -63,6 +67,7 @@ class PrefixTree:
             common[i] = differs.argmax() if differs.any() else n
         self.nodes = []
         self._build(common)
+        self._index(numbers, len(elements))
 
     def _build(self, common: np.ndarray) -> None:
         """Nodes as (first set, set after the last, depth, elements, children, smallest size, longest sequence)."""
@@ -76,36 +81,84 @@ class PrefixTree:
                 until = int(inner.min())
                 cuts = [begin, *(np.flatnonzero(inner == until) + begin + 1).tolist(), end]
             me = len(self.nodes)
-            elements = frozenset(self.rows[begin][depth:until].tolist())
-            self.nodes.append((begin, end, until, elements, [], int(self.sizes[begin:end].min()), int(self.lengths[begin:end].max())))
+            self.nodes.append((begin, end, until, self.rows[begin][depth:until], [], int(self.sizes[begin:end].min()), int(self.lengths[begin:end].max())))
             if parent is not None:
                 self.nodes[parent][4].append(me)
             waiting += [(a, b, until, me) for a, b in zip(cuts, cuts[1:])]
 
+    def _index(self, numbers: np.ndarray, n_elements: int) -> None:
+        """Which sets have an element: a matrix for the most frequent elements, lists for the others."""
+        n = len(self.rows)
+        owners = np.repeat(np.arange(n), self.lengths)
+        self.holders = owners[np.argsort(numbers, kind="stable")]
+        self.counts = np.bincount(numbers, minlength=n_elements)
+        self.starts = np.cumsum(self.counts) - self.counts
+        frequent = np.argsort(-self.counts, kind="stable")[:MATRIX_ELEMENTS]
+        frequent = frequent[self.counts[frequent] > n // 16]
+        self.column = np.full(n_elements, -1)
+        self.column[frequent] = np.arange(len(frequent))
+        self.matrix = np.zeros((n, len(frequent)), dtype=np.float32)
+        inside = self.column[numbers] >= 0
+        self.matrix[owners[inside], self.column[numbers[inside]]] = 1
+
+    def _overlaps(self, walkers: np.ndarray, nodes: list[int]) -> np.ndarray:
+        """How many of each node's own elements each walking set has."""
+        elements = np.concatenate([self.nodes[k][3] for k in nodes])
+        node = np.repeat(np.arange(len(nodes)), [len(self.nodes[k][3]) for k in nodes])
+        column = self.column[elements]
+        wanted = np.zeros((len(nodes), self.matrix.shape[1]), dtype=np.float32)
+        wanted[node[column >= 0], column[column >= 0]] = 1
+        found = (self.matrix[walkers] @ wanted.T).astype(np.int64)
+        # An element that only one set has is in no overlap.
+        listed = (column < 0) & (self.counts[elements] > 1)
+        elements, node = elements[listed], node[listed]
+        counts = self.counts[elements]
+        ends = np.cumsum(counts)
+        place = np.full(len(self.rows), -1)
+        place[walkers] = np.arange(len(walkers))
+        begin = 0
+        while begin < len(elements):
+            until = max(begin + 1, int(np.searchsorted(ends, ends[begin] - counts[begin] + LISTED_AT_ONCE, side="right")))
+            many = counts[begin:until]
+            at = np.arange(many.sum()) + np.repeat(self.starts[elements[begin:until]] - (np.cumsum(many) - many), many)
+            row, col = place[self.holders[at]], np.repeat(node[begin:until], many)
+            found += np.bincount(row[row >= 0] * len(nodes) + col[row >= 0], minlength=found.size).reshape(found.shape)
+            begin = until
+        return found
+
     def link(self, labels: np.ndarray) -> list[tuple[int, int]]:
         """Links that join components, as positions in the given sequences.
 
         ``labels`` are the components known so far.  Every pair of similar sets is in one
-        component when this is done; pairs inside a component aren't compared.
+        component when this is done; pairs inside a component aren't compared.  All sets walk
+        the tree together, each only as far as branches with no later set.
         """
         labels = labels[self.order].copy()
         links = []
-        for i, row in enumerate(self.rows):
-            own, size, length = set(row.tolist()), int(self.sizes[i]), len(row)
-            walk = [(0, 0)]
-            while walk:
-                at, overlap = walk.pop()
-                begin, end, depth, elements, children, smallest, longest = self.nodes[at]
-                if (labels[begin:end] == labels[i]).all():
-                    continue
-                overlap += len(own & elements)
-                if overlap + min(length - overlap, longest - depth) < least_overlap(size, smallest):
+        walk = [([0], np.arange(len(self.rows)), np.zeros(len(self.rows), dtype=np.int64))]
+        while walk:
+            level, everyone, before = walk.pop()
+            for first in range(0, len(level), NODES_AT_ONCE):
+                nodes = level[first : first + NODES_AT_ONCE]
+                begin, end, depth, smallest, longest = (np.array([self.nodes[k][i] for k in nodes]) for i in (0, 1, 2, 5, 6))
+                one = np.array([labels[b] if (labels[b:e] == labels[b]).all() else -1 for b, e in zip(begin.tolist(), end.tolist())])
+                open_ = (everyone[:, None] >= begin) & (labels[everyone][:, None] != one)
+                going = open_.any(axis=1)
+                walkers, open_ = everyone[going], open_[going]
+                if not len(walkers):
                     continue
-                if children:
-                    walk += [(c, overlap) for c in children]
-                elif overlap >= least_overlap(size, int(self.sizes[begin])):
-                    links.append((int(self.order[i]), int(self.order[begin])))
-                    labels[labels == labels[begin]] = labels[i]
+                overlap = before[going][:, None] + self._overlaps(walkers, nodes)
+                most = overlap + np.minimum(self.lengths[walkers][:, None] - overlap, longest - depth)
+                open_ &= most >= least_overlap(self.sizes[walkers][:, None], smallest)
+                for k in np.flatnonzero(open_.any(axis=0)).tolist():
+                    going, children = open_[:, k], self.nodes[nodes[k]][4]
+                    if children:
+                        walk.append((sorted(children), walkers[going], overlap[going, k]))
+                        continue
+                    leaf = int(begin[k])
+                    met, which = np.unique(labels[walkers[going]], return_index=True)
+                    links += [(int(self.order[i]), int(self.order[leaf])) for i in walkers[going][which[met != labels[leaf]]]]
+                    labels[np.isin(labels, met)] = labels[leaf]
         return links
 
 

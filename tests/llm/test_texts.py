@@ -87,6 +87,24 @@ def test_near_copies_match_brute_force(docs, monkeypatch, group):
     assert all((r.n_shingles, r.component_id) == expected[r.doc_id] for r in found if r.doc_id is not None)
 
 
+def made_up_variants(draw, n, size, most_changed):
+    """Sets made from one by leaving elements out and putting new ones in; not all of them are similar."""
+    base, sets = draw.integers(0, 1 << 40, size), []
+    for _ in range(n):
+        kept = base[draw.random(size) > draw.random() * most_changed]
+        sets.append(np.concatenate([draw.integers(0, 1 << 40, size - len(kept)), kept]))
+    return sets
+
+
+def test_large_groups_of_variants_are_linked_quickly():
+    """Comparing these sets pair by pair takes minutes."""
+    sets = made_up_variants(np.random.default_rng(3), 2500, 400, 0.35)
+    begin = time.perf_counter()
+    tree = near_texts.PrefixTree(sets, np.full(len(sets), 400))
+    assert tree.link(np.arange(len(sets)))
+    assert time.perf_counter() - begin < 20
+
+
 def test_one_of_each_keeps_one_row_of_a_group(docs):
     kept = near_texts.one_of_each(docs)
     expected = near_copies_by_brute_force(enumerate(made_up_texts()))
