@@ -105,6 +105,29 @@ def test_large_groups_of_variants_are_linked_quickly():
     assert time.perf_counter() - begin < 20
 
 
+@pytest.mark.parametrize("nodes,columns,listed", [(1, 0, 1), (3, 5, 40), (128, 4096, 1 << 21)])
+def test_links_join_exactly_the_similar_sets(monkeypatch, nodes, columns, listed):
+    for name, value in (("NODES_AT_ONCE", nodes), ("MATRIX_ELEMENTS", columns), ("LISTED_AT_ONCE", listed)):
+        monkeypatch.setattr(near_texts, name, value)
+    draw = np.random.default_rng(4)
+    sets = [s for size in (4, 30, 60) for s in made_up_variants(draw, 40, size, 0.4)]
+    sets = [np.array(s) for s in sorted({tuple(s.tolist()) for s in sets})]
+    expected, found = ({i: i for i in range(len(sets))} for _ in range(2))
+
+    def join(roots, i, j):
+        low, high = sorted((roots[i], roots[j]))
+        roots.update({k: low for k, r in roots.items() if r == high})
+
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            both = len(set(a.tolist()) & set(b.tolist()))
+            if 100 * both >= 75 * (len(a) + len(b) - both):
+                join(expected, i, j)
+    for i, j in near_texts.PrefixTree(sets, np.array([len(s) for s in sets])).link(np.arange(len(sets))):
+        join(found, i, j)
+    assert found == expected and len(set(found.values())) < len(sets)
+
+
 def test_one_of_each_keeps_one_row_of_a_group(docs):
     kept = near_texts.one_of_each(docs)
     expected = near_copies_by_brute_force(enumerate(made_up_texts()))
