@@ -86,3 +86,19 @@ def test_grid_prefers_earliest_tie():
     scores[:] = np.nan
     scores[1, 1, 1] = -5.0
     assert K.best_setting(scores) == (1, 1, 1)
+
+
+@pytest.mark.parametrize("decimals", [12, 1, 0])
+def test_mutual_information_of_many_rows_equals_all_pairs(monkeypatch, decimals):
+    rng = np.random.default_rng(6)
+    x = rng.lognormal(size=(250, 1)).round(decimals)
+    y = (rng.normal(size=250) + x[:, 0]).round(decimals)
+    pairs = K.mutual_information(x, y)
+    monkeypatch.setattr(K, "PAIRWISE_ROWS", 3)
+    assert K.mutual_information(x, y) == pairs
+
+
+def test_mutual_information_does_not_compare_all_pairs_of_many_rows():
+    """All pairs of these rows would take tens of gigabytes."""
+    x = np.random.default_rng(7).normal(size=(60000, 1))
+    assert K.mutual_information(x, x[:, 0] ** 2)[0] > 1
