@@ -189,6 +189,20 @@ def _units(vectors: DataFrame) -> DataFrame:
     return rows.select("vec_id", F.when(usable, unit).alias("unit")).withColumn("code", F.when(F.col("unit").isNotNull(), F.xxhash64("unit")))
 
 
+def _block_pairs(packed: DataFrame, n_blocks: int) -> DataFrame:
+    """Every pair of blocks in near cells once, each block with itself included.
+
+    Tasks read the blocks that they compare from the shared folder.  A shuffle would write each
+    block once for every near one, which grows with the square of the vectors.
+    """
+    a, b = (packed.select(*[F.col(c).alias(f"{c}_{s}") for c in packed.columns]) for s in "ab")
+    first, second = F.col("block_a"), F.col("block_b")
+    # Either order could stand for a pair; taking both equally often gives all tasks about as much to do.
+    ascending = F.pmod(F.xxhash64(F.least(first, second), F.greatest(first, second)), F.lit(2)) == 0
+    once = (first == second) | ((first != second) & ((first < second) == ascending))
+    return a.repartition(n_blocks).join(b.hint("shuffle_replicate_nl"), F.array_contains("near_a", F.col("cell_b")) & once).drop("near_a", "near_b")
+
+
 def near_vectors(vectors: DataFrame) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of every vector.
 
@@ -210,15 +224,19 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     blocks = F.create_map(*[F.lit(x) for c, (n, _) in cells.items() for x in (c, -(-n // BLOCK))])
     block = F.pmod(F.xxhash64("code", F.lit(1)), blocks[F.col("cell")]).cast("int")
     placed = celled.withColumn("block", F.col("cell") * (1 << 20) + block).withColumn("dimensions", F.lit(dimensions))
-    packed = stored(placed.groupBy("block").applyInArrow(_packed, "cell long, block long, codes binary, counts binary, vectors binary"), "blocks")
     reach = float(_distance(np.array(LEAST_COSINE))) + 1e-6
     apart = _distance(centres @ centres.T)
-    near = [(i, j) for i in cells for j in cells if apart[i, j] <= cells[i][1] + cells[j][1] + reach]
-    pairs = vectors.sparkSession.createDataFrame(near, "cell_a long, cell_b long")
-    sides = [packed.select(*[F.col(c).alias(f"{c}_{s}") for c in packed.columns]) for s in "ab"]
-    names = [packed.select(F.col("cell").alias(f"cell_{s}"), F.col("block").alias(f"block_{s}")) for s in "ab"]
-    listed = stored(pairs.join(names[0], "cell_a").join(names[1], "cell_b").where("block_a <= block_b").select("block_a", "block_b"), "block-pairs")
-    joined = listed.join(sides[0].drop("cell_a"), "block_a").join(sides[1].drop("cell_b"), "block_b").repartition(max(1, listed.count()))
+    near = {i: [j for j in cells if apart[i, j] <= cells[i][1] + cells[j][1] + reach] for i in cells}
+
+    def pack(table: pa.Table) -> pa.Table:
+        block = _packed(table)
+        return block.append_column("near", pa.array([near[block.column("cell")[0].as_py()]], pa.list_(pa.int64())))
+
+    # So many partitions, for files of about one block.
+    n_blocks = sum(-(-n // BLOCK) for n, _ in cells.values())
+    kinds = "cell long, block long, codes binary, counts binary, vectors binary, near array<long>"
+    packed = stored(placed.repartition(n_blocks, "block").groupBy("block").applyInArrow(pack, kinds), "blocks")
+    joined = _block_pairs(packed, n_blocks)
     found = stored(joined.mapInArrow(_compare, "code long, links long, root long"), "near-pairs")
     links = found.groupBy("code").agg(F.sum("links").alias("links"))
     counts = different.select("code", "n").join(links, "code", "left")

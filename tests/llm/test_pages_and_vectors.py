@@ -138,3 +138,16 @@ def test_pair_trie_finds_what_it_holds():
     trie = PairTrie(*split(held), logs)
     assert np.abs(trie.find(*split(held)) - logs).max() < 0.03
     assert np.isneginf(trie.find(*split(other))).all()
+
+
+def test_pairs_of_near_blocks_come_once_and_without_a_shuffle_per_pair(spark, capsys):
+    near = {0: [0, 1], 1: [0, 1, 2], 2: [1, 2]}
+    rows = [(cell, cell * 100 + k, b"", b"", b"", near[cell]) for cell in near for k in range(3)]
+    packed = spark.createDataFrame(rows, "cell long, block long, codes binary, counts binary, vectors binary, near array<long>")
+    pairs = near_vectors._block_pairs(packed, 4)
+    found = [tuple(sorted(r)) for r in pairs.select("block_a", "block_b").collect()]
+    expected = {(a[1], b[1]) for a in rows for b in rows if a[1] <= b[1] and b[0] in near[a[0]]}
+    assert len(found) == len(expected) and set(found) == expected
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert "CartesianProduct" in plan and plan.count("Exchange") == 1
