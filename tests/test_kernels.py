@@ -102,3 +102,23 @@ def test_mutual_information_does_not_compare_all_pairs_of_many_rows():
     """All pairs of these rows would take tens of gigabytes."""
     x = np.random.default_rng(7).normal(size=(60000, 1))
     assert K.mutual_information(x, x[:, 0] ** 2)[0] > 1
+
+
+def test_grid_scores_equal_explicit_fits_without_forming_more_terms_than_rows(monkeypatch):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(18, 6))
+    y = x[:, 1] * x[:, 2] + 0.1 * rng.normal(size=18)
+    folds = np.repeat([1, 2, 3], 6)
+    ks, degrees, alphas = (2, 4), (1, 3, 5), (1.0, 0.01)
+    expected = np.zeros((2, 3, 2))
+    for (ai, a), (di, d), (ki, k), f in ((a, d, k, f) for a in enumerate(alphas) for d in enumerate(degrees) for k in enumerate(ks) for f in (1, 2, 3)):
+        fit = folds != f
+        expected[ai, di, ki] += K.r2_score(y[~fit], K.predict(K.fit_pipeline(x[fit], y[fit], k, d, a), x[~fit])) / 3
+    explicit = K.poly_terms
+
+    def small_terms(z, degree):
+        assert K.n_terms(z.shape[1], degree) <= 12
+        return explicit(z, degree)
+
+    monkeypatch.setattr(K, "poly_terms", small_terms)
+    assert np.allclose(K.grid_scores(x, y, folds, ks, degrees, alphas), expected, rtol=1e-6)
