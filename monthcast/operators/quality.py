@@ -19,6 +19,7 @@ from monthcast.functions import (
     parse_iso_day,
     parse_named_month,
     parse_period_day,
+    row_accepted,
     rule_accepts,
 )
 from monthcast.operators.clean import distinct_lines
@@ -79,37 +80,41 @@ def _fails(rule: str):
     return lambda cell: ~rule_accepts(rule, cell["raw"])
 
 
+def _columns_by_rule(checked: list[tuple[str, str]]) -> dict[str, list[str]]:
+    by_rule: dict[str, list[str]] = {}
+    for c, rule in checked:
+        if rule != "unused":
+            by_rule.setdefault(rule, []).append(c)
+    return by_rule
+
+
 def _rejected_array(checked: list[tuple[str, str]]) -> Column:
     """ARRAY<STRUCT<column_name, raw, rule>> of the cells of a row that fail their rule.
 
     Columns are grouped by rule so that each rule's test appears once in the plan,
     as a lambda over the array of that rule's cells.
     """
-    by_rule: dict[str, list[str]] = {}
-    for c, rule in checked:
-        if rule != "unused":
-            by_rule.setdefault(rule, []).append(c)
     parts = []
-    for rule, cols in by_rule.items():
+    for rule, cols in _columns_by_rule(checked).items():
         cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw"), F.lit(rule).alias("rule")) for c in cols])
         parts.append(F.filter(cells, _fails(rule)))
     return F.concat(*parts) if len(parts) > 1 else parts[0]
 
 
-def _rejected_cells(feed: str, lines: DataFrame, contract: FeedContract) -> DataFrame:
-    bad = lines.select(*LINE_KEYS, F.explode(_rejected_array(contract.checked(feed))).alias("cell"))
+def _rejected_cells(feed: str, rows: DataFrame, contract: FeedContract) -> DataFrame:
+    """The unreadable cells of a feed's rows; only rows that may hold one are tested cell by cell."""
+    checked = contract.checked(feed)
+    accepted = reduce(lambda a, b: a & b, [row_accepted(rule, cols) for rule, cols in _columns_by_rule(checked).items()])
+    bad = rows.where(~accepted).select(*LINE_KEYS, F.explode(_rejected_array(checked)).alias("cell"))
     return bad.select(F.lit(feed).alias("feed"), *LINE_KEYS, "cell.column_name", "cell.raw", "cell.rule")
 
 
 def parse_rejects(feeds: FeedSet, contract: FeedContract | None = None) -> DataFrame:
     """Every non-missing raw cell that its column's parsing rule cannot read."""
     contract = contract or feeds.contract()
-    frames = []
-    for feed in FEEDS:
-        cols = [c for c, _ in contract.checked(feed)]
-        lines = distinct_lines(feeds.feed(feed).select(*LINE_KEYS, *cols))
-        frames.append(_rejected_cells(feed, lines, contract))
-    return _union(frames)
+    cells = _union([_rejected_cells(feed, feeds.feed(feed), contract) for feed in FEEDS])
+    # Copies of a line are told apart from other lines here, where few cells are left.
+    return cells.dropDuplicates(["feed", "file_name", "line_no", "column_name"])
 
 
 def duplicate_months(feeds: FeedSet) -> DataFrame:

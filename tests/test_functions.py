@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthcast.functions import (
+    any_missing,
     epoch_seconds,
     from_epoch_seconds,
     is_missing,
@@ -16,6 +17,8 @@ from monthcast.functions import (
     parse_iso_day,
     parse_named_month,
     parse_period_day,
+    row_accepted,
+    rule_accepts,
     shift_months,
 )
 
@@ -137,3 +140,16 @@ def test_epoch_and_shifts(spark):
     assert by[dt.date(9999, 12, 1)]["s"] == 253399622400
     assert by[dt.date(1979, 1, 1)]["prev"] == dt.date(1978, 12, 1)
     assert by[dt.date(2020, 5, 1)]["label"] == "2020-05"
+
+
+def test_rows_tested_as_one_text_agree_with_their_cells(spark):
+    # Cells made up for the test; some hold the separator that a row's text uses.
+    cells = [None, "", " NA ", "NA x", "\x1fNA\x1f", "5", " 5", "5.", "-1.204", "101.25", "98", "1..2", "12345678901234567890", "null\n", "x"]
+    rows = [(a, b, "7.5") for a in cells for b in cells]
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    each = F.array("a", "b", "c")
+    assert df.where(~any_missing(["a", "b", "c"]).eqNullSafe(F.exists(each, is_missing))).isEmpty()
+    for rule in ("decimal", "dotted_integer", "index_value", "year"):
+        accepted = row_accepted(rule, ["a", "b", "c"])
+        assert df.where(accepted & ~F.forall(each, lambda c: rule_accepts(rule, c))).isEmpty()
+        assert df.where(accepted.isNull()).isEmpty()

@@ -42,3 +42,12 @@ def test_scans_read_only_needed_columns(spark):
     plan = plan_of(clean.prepare_target(ctx.fs))
     assert "ReadSchema: struct<series_id:bigint,file_name:string,line_no:int,Anio:string,Mes:string,Precio_leche:string>" in plan
     assert "header" not in plan.split("ReadSchema")[-1].split("\n")[0]
+
+
+def test_unreadable_cells_are_found_before_anything_is_shuffled(spark):
+    from monthcast.operators import quality
+
+    ctx = jobs.Context(spark, data_dir("sf0.001"))
+    plan = plan_of(quality.parse_rejects(ctx.fs, ctx.contract))
+    # A plan lists each step above those that feed it.
+    assert plan.index("Exchange") < plan.index("Generate")
