@@ -7,7 +7,8 @@
 3. The shared shingles have one global order, rare ones first.  Two similar sets must
    have a shingle in common within a short beginning of each, so sets that are tied by
    such shingles form a group, and no link leads out of a group.
-4. The sets of a group are stored in a prefix tree.  Sets walk the tree counting their
+4. Within a group, the shingles that many sets have settle most pairs by matrix products.
+   The sets they leave unsure are stored in a prefix tree.  Sets walk the tree counting their
    overlap with all sets below a node at once, and leave a branch as soon as the
    lengths that remain can't reach the threshold, or all sets below are known to be in
    their component.
@@ -36,6 +37,7 @@ GROUP_SETS = 4096
 NODES_AT_ONCE = 128
 MATRIX_ELEMENTS = 4096
 LISTED_AT_ONCE = 1 << 21
+ROWS_AT_ONCE = 256
 
 _U = np.uint64
 
@@ -45,6 +47,54 @@ def least_overlap(a, b):
     return -(-SHARE[0] * (a + b) // sum(SHARE))
 
 
+def _frequent(counts: np.ndarray, numbers: np.ndarray, owners: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The column of every element, -1 for rare ones, in a matrix of which of the ``n`` sets have which frequent element."""
+    frequent = np.argsort(-counts, kind="stable")[:MATRIX_ELEMENTS]
+    frequent = frequent[counts[frequent] > n // 16]
+    column = np.full(len(counts), -1)
+    column[frequent] = np.arange(len(frequent))
+    matrix = np.zeros((n, len(frequent)), dtype=np.float32)
+    inside = column[numbers] >= 0
+    matrix[owners[inside], column[numbers[inside]]] = 1
+    return column, matrix
+
+
+def settle(sequences: list[np.ndarray], sizes: np.ndarray, labels: np.ndarray) -> tuple[list[tuple[int, int]], np.ndarray, np.ndarray]:
+    """Links that frequent elements alone prove, the components then, and the sets that may have further links.
+
+    Variants of one text differ in few elements, so most of them are tied to the fullest set
+    at once.  Only sets outside its component are then compared with all others: two sets in
+    different components can't both be in it.
+    """
+    n = len(sequences)
+    owners = np.repeat(np.arange(n), [len(s) for s in sequences])
+    _, numbers, counts = np.unique(np.concatenate(sequences), return_inverse=True, return_counts=True)
+    column, matrix = _frequent(counts, numbers, owners, n)
+    # An element that only one set has is in no overlap.
+    rare = np.bincount(owners[(column[numbers] < 0) & (counts[numbers] > 1)], minlength=n)
+    labels, links, open_ = labels.copy(), [], np.zeros(n, dtype=bool)
+    hub = int(matrix.sum(axis=1).argmax())
+    rows, waiting = np.array([hub]), None
+    while len(rows):
+        shared = (matrix[rows] @ matrix.T).astype(np.int64)
+        needed = least_overlap(sizes[rows][:, None], sizes)
+        for row, near in zip(rows.tolist(), shared >= needed):
+            others = np.flatnonzero(near & (labels != labels[row]))
+            if len(others):
+                met, which = np.unique(labels[others], return_index=True)
+                links += [(row, int(i)) for i in others[which]]
+                labels[np.isin(labels, met)] = labels[row]
+        if waiting is None:
+            waiting = np.arange(n)
+        else:
+            unsure = (shared + np.minimum(rare[rows][:, None], rare) >= needed) & (labels[rows][:, None] != labels)
+            open_[rows] |= unsure.any(axis=1)
+            open_ |= unsure.any(axis=0)
+        waiting = waiting[labels[waiting] != labels[hub]]
+        rows, waiting = waiting[:ROWS_AT_ONCE], waiting[ROWS_AT_ONCE:]
+    return links, labels, np.flatnonzero(open_)
+
+
 class PrefixTree:
     """Sets as sequences in one global order; equal beginnings are stored once.
 
@@ -93,13 +143,7 @@ class PrefixTree:
         self.holders = owners[np.argsort(numbers, kind="stable")]
         self.counts = np.bincount(numbers, minlength=n_elements)
         self.starts = np.cumsum(self.counts) - self.counts
-        frequent = np.argsort(-self.counts, kind="stable")[:MATRIX_ELEMENTS]
-        frequent = frequent[self.counts[frequent] > n // 16]
-        self.column = np.full(n_elements, -1)
-        self.column[frequent] = np.arange(len(frequent))
-        self.matrix = np.zeros((n, len(frequent)), dtype=np.float32)
-        inside = self.column[numbers] >= 0
-        self.matrix[owners[inside], self.column[numbers[inside]]] = 1
+        self.column, self.matrix = _frequent(self.counts, numbers, owners, n)
 
     def _overlaps(self, walkers: np.ndarray, nodes: list[int]) -> np.ndarray:
         """How many of each node's own elements each walking set has."""
@@ -162,6 +206,17 @@ class PrefixTree:
         return links
 
 
+def linked_sets(sequences: list[np.ndarray], sizes: np.ndarray, labels: np.ndarray) -> list[tuple[int, int]]:
+    """Links that join the components of similar sets; only sets that frequent elements leave unsure go into a prefix tree."""
+    if len(sequences) < 2:
+        return []
+    links, labels, left = settle(sequences, sizes, labels)
+    if len(left):
+        found = PrefixTree([sequences[i] for i in left], sizes[left]).link(labels[left])
+        links += [(int(left[a]), int(left[b])) for a, b in found]
+    return links
+
+
 def _deal(docs: DataFrame, shares: int) -> DataFrame:
     """Shingles of pieces of the corpus, packed per hash share, and a row that describes each piece's texts."""
 
@@ -272,7 +327,7 @@ def _linked(table: pa.Table) -> pa.Table:
     sets = [np.frombuffer(s, dtype=np.int64) for s in table.column("shared").to_pylist()]
     codes = table.column("code").to_numpy()
     _, labels = np.unique(table.column("label").to_numpy(), return_inverse=True)
-    links = PrefixTree(sets, table.column("n_shingles").to_numpy()).link(labels) if len(sets) > 1 else []
+    links = linked_sets(sets, table.column("n_shingles").to_numpy(), labels)
     return pa.table([pa.array([codes[a] for a, _ in links], pa.int64()), pa.array([codes[b] for _, b in links], pa.int64())], names=["a", "b"])
 
 

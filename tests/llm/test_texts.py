@@ -105,6 +105,13 @@ def test_large_groups_of_variants_are_linked_quickly():
     assert time.perf_counter() - begin < 20
 
 
+def test_variants_of_one_text_rarely_need_a_tree():
+    sets = made_up_variants(np.random.default_rng(3), 1500, 400, 0.35)
+    links, labels, left = near_texts.settle(sets, np.full(len(sets), 400), np.arange(len(sets)))
+    assert len(links) == len(sets) - len(set(labels.tolist())) > 0
+    assert len(left) < len(sets) // 10
+
+
 @pytest.mark.parametrize("nodes,columns,listed", [(1, 0, 1), (3, 5, 40), (128, 4096, 1 << 21)])
 def test_links_join_exactly_the_similar_sets(monkeypatch, nodes, columns, listed):
     for name, value in (("NODES_AT_ONCE", nodes), ("MATRIX_ELEMENTS", columns), ("LISTED_AT_ONCE", listed)):
@@ -112,7 +119,7 @@ def test_links_join_exactly_the_similar_sets(monkeypatch, nodes, columns, listed
     draw = np.random.default_rng(4)
     sets = [s for size in (4, 30, 60) for s in made_up_variants(draw, 40, size, 0.4)]
     sets = [np.array(s) for s in sorted({tuple(s.tolist()) for s in sets})]
-    expected, found = ({i: i for i in range(len(sets))} for _ in range(2))
+    expected, found, settled = ({i: i for i in range(len(sets))} for _ in range(3))
 
     def join(roots, i, j):
         low, high = sorted((roots[i], roots[j]))
@@ -125,6 +132,10 @@ def test_links_join_exactly_the_similar_sets(monkeypatch, nodes, columns, listed
                 join(expected, i, j)
     for i, j in near_texts.PrefixTree(sets, np.array([len(s) for s in sets])).link(np.arange(len(sets))):
         join(found, i, j)
+    monkeypatch.setattr(near_texts, "ROWS_AT_ONCE", nodes)
+    for i, j in near_texts.linked_sets(sets, np.array([len(s) for s in sets]), np.arange(len(sets))):
+        join(settled, i, j)
+    assert settled == expected
     assert found == expected and len(set(found.values())) < len(sets)
 
 
