@@ -1,5 +1,7 @@
 """The per-series model arithmetic against closed forms and brute force."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -122,3 +124,19 @@ def test_grid_scores_equal_explicit_fits_without_forming_more_terms_than_rows(mo
 
     monkeypatch.setattr(K, "poly_terms", small_terms)
     assert np.allclose(K.grid_scores(x, y, folds, ks, degrees, alphas), expected, rtol=1e-6)
+
+
+def test_scoring_compares_rows_in_small_arrays():
+    """Distances of all rows to all others at once don't fit the processor's cache, and take over twice the time."""
+    draw = np.random.default_rng(8)
+    x, y = np.round(draw.normal(size=(299, 60)), 1), np.round(draw.normal(size=299), 1)
+    tracemalloc.start()
+    K.mutual_information(x, y)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5_000_000
+    distances = np.maximum(np.abs(x[:, None] - x[None]), np.abs(y[:, None] - y[None])[:, :, None])
+    distances[np.arange(299), np.arange(299)] = np.inf
+    radii = np.sort(distances, axis=0)[2]
+    assert np.array_equal(K.pairwise_radii(x, y), radii)
+    assert np.array_equal(K.pairwise_closer(x, radii), (np.abs(x[:, None] - x[None]) < radii).sum(axis=0))
